@@ -78,7 +78,7 @@ def clean_file_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     cleaned = F.regexp_replace(F.regexp_replace(F.col(line), "^\uFEFF", ""), "\r$", "")
     return (
         lines.withColumn(line, cleaned)
-        .filter((F.trim(F.col(line)) != "") & ~F.col(line).startswith("#"))
+        .filter(~F.col(line).rlike(r"^\s*$") & ~F.col(line).startswith("#"))
     )
 
 

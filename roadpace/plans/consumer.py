@@ -11,7 +11,7 @@ from ..operators import polls as pl
 from ..operators import readings as rd
 from ..operators import windows as win
 from ..sources import tables
-from . import common
+from . import common, sql_parts
 
 EVENT_GROUP = "jam-monitor"
 REALTIME_GROUP = "realtime-avg"
@@ -94,3 +94,31 @@ def replay_route_report(spark: SparkSession, base: str) -> DataFrame:
     return win.dense_route_average(sensors, bounds, by=keys).select(
         "member_id", "flush_no", "window_start", "route_avg"
     )
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+
+_DELIVERED = """dp AS (SELECT DISTINCT * FROM consumer_polls),
+dlv AS (SELECT poll_id, group_id, member_id, polled_at, topic, "partition",
+               unnest(range(first_offset, last_offset + 1)) AS "offset" FROM dp)"""
+
+REPOLLED_OFFSETS_SQL = f"""WITH {_DELIVERED}
+SELECT group_id, topic, "partition", "offset", count(DISTINCT poll_id) AS times,
+       min(polled_at) AS first_poll_at, max(polled_at) AS last_poll_at
+FROM dlv GROUP BY ALL HAVING count(DISTINCT poll_id) >= 2"""
+
+RESUME_AFTER_STOP_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS},
+c AS (SELECT topic, "partition", arg_max(committed_offset, (committed_at, committed_offset)) AS resume
+      FROM offset_commits WHERE group_id = 'jam-monitor' GROUP BY ALL)
+SELECT r.topic, r."partition", r."offset", r."timestamp", r.value
+FROM dr r JOIN c USING (topic, "partition") WHERE r."offset" >= c.resume"""
+
+REALTIME_POLL_AVERAGE_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS}, {_DELIVERED},
+d AS (SELECT l.poll_id, l.polled_at, r.value FROM dlv l JOIN dr r USING (topic, "partition", "offset")
+      WHERE l.group_id = 'realtime-avg'),
+f AS (SELECT *, string_split(value, ';') AS fs FROM d WHERE value IS NOT NULL),
+g AS (SELECT *, CASE WHEN len(fs) > 2 THEN fs[3:] ELSE []::VARCHAR[] END AS rest0 FROM f WHERE len(fs) >= 2),
+h AS (SELECT *, CASE WHEN rest0 = [''] THEN []::VARCHAR[] ELSE rest0 END AS rest FROM g),
+ok AS (SELECT * FROM h WHERE len(list_filter(rest, lambda x: NOT regexp_full_match(x, '{sql_parts.NUMBER_SQL}'))) = 0),
+s AS (SELECT poll_id, polled_at, fs[2] AS sensor_id, CAST(unnest(rest) AS DOUBLE) AS speed FROM ok)
+SELECT poll_id, polled_at, sensor_id, avg(speed) AS avg_speed, count(*) AS n_speeds FROM s GROUP BY ALL"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import wire
 from ..operators import quality
 from ..operators import readings as rd
-from . import common
+from . import common, sql_parts
 
 PARSED_COLUMNS = ["ts", "sensor_id", "speeds", "status"]
 
@@ -162,3 +162,81 @@ def append_audit(spark: SparkSession, base: str, out: str) -> None:
 
 def is_ok(status: str = "status"):
     return F.col(status) == wire.STATUS_OK
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+
+PARSE_READINGS_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS}, {sql_parts.parse_cte("p", "dr")}
+SELECT topic, "partition", "offset", ts, sensor_id, speeds, status FROM p"""
+
+PARSE_READINGS_INT_IDS_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS}, {sql_parts.parse_cte("p", "dr", int_ids=True)}
+SELECT topic, "partition", "offset", ts, sensor_id, speeds, status FROM p"""
+
+INGEST_SENSOR_RECORDS_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS}, {sql_parts.parse_cte("p", "dr")}
+SELECT topic, "partition", "offset", "timestamp" AS record_ts, ts, sensor_id, speeds, status FROM p"""
+
+ASSIGN_EVENT_TIME_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS},
+s AS (SELECT topic, "partition", "offset", "timestamp" AS record_ts,
+             {sql_parts.instant_expr("split_part(value, ';', 1)")} AS event_ts FROM dr)
+SELECT *, CAST(trunc((epoch_us(record_ts) - epoch_us(event_ts)) / 1000) AS BIGINT) AS lag_ms FROM s"""
+
+INGEST_LINE_FILES_SQL = f"""WITH dl AS (SELECT DISTINCT file_path, line_no, line FROM line_files),
+cl AS (SELECT file_path, line_no, regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\\r$', '') AS line FROM dl),
+kept AS (SELECT * FROM cl WHERE NOT regexp_full_match(line, '\\s*') AND NOT starts_with(line, '#')),
+{sql_parts.parse_cte("p", "kept", value="line")}
+SELECT file_path, line_no, ts, sensor_id, speeds, status FROM p"""
+
+INGEST_TYPED_READINGS_SQL = f"""WITH {sql_parts.DISTINCT_TYPED}
+SELECT reading_id, sensor_id, ts, speeds, arrived_at,
+  CASE WHEN sensor_id IS NULL OR ts IS NULL OR speeds IS NULL OR len(list_filter(speeds, lambda x: x IS NULL)) > 0 THEN 'malformed'
+       WHEN len(speeds) = 0 THEN 'empty'
+       WHEN len(list_filter(speeds, lambda x: x <= 0 OR isnan(x))) > 0 THEN 'non_positive'
+       ELSE 'ok' END AS status
+FROM dt"""
+
+DEDUPE_REDELIVERED_RECORDS_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS} SELECT * FROM dr"""
+
+DROP_EMPTY_READINGS_SQL = f"""WITH {sql_parts.DISTINCT_TYPED}
+SELECT reading_id, sensor_id, ts, speeds FROM dt WHERE speeds IS NOT NULL AND len(speeds) > 0"""
+
+KEEP_ALL_POSITIVE_READINGS_SQL = f"""WITH {sql_parts.DISTINCT_TYPED}
+SELECT reading_id, sensor_id, ts, speeds FROM dt
+WHERE speeds IS NOT NULL AND len(speeds) > 0 AND len(list_filter(speeds, lambda x: x IS NULL OR isnan(x) OR x <= 0)) = 0"""
+
+EXPLODE_SPEEDS_SQL = f"""WITH {sql_parts.DISTINCT_TYPED}
+SELECT reading_id, CAST(generate_subscripts(speeds, 1) - 1 AS INTEGER) AS pos, ts, sensor_id, unnest(speeds) AS speed
+FROM dt WHERE speeds IS NOT NULL AND len(speeds) > 0"""
+
+SPEEDS_TO_KMH_SQL = f"""WITH {sql_parts.DISTINCT_TYPED}
+SELECT reading_id, sensor_id, ts, list_transform(speeds, lambda x: x * 3.6) AS speeds_kmh FROM dt"""
+
+QUARANTINE_MALFORMED_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS},
+f AS (SELECT *, string_split(value, ';') AS fs FROM dr),
+r AS (SELECT *, CASE WHEN len(fs) > 2 THEN fs[3:] ELSE []::VARCHAR[] END AS rest0 FROM f),
+r2 AS (SELECT *, CASE WHEN rest0 = [''] THEN []::VARCHAR[] ELSE rest0 END AS rest FROM r)
+SELECT topic, "partition", "offset", "timestamp", value, reason FROM (
+  SELECT *, CASE WHEN value IS NULL THEN 'null_value'
+                 WHEN len(fs) < 2 THEN 'too_few_fields'
+                 WHEN ({sql_parts.instant_expr("fs[1]")}) IS NULL THEN 'bad_instant'
+                 WHEN len(list_filter(rest, lambda x: NOT regexp_full_match(x, '{sql_parts.NUMBER_SQL}'))) > 0 THEN 'bad_speed'
+            END AS reason FROM r2)
+WHERE reason IS NOT NULL"""
+
+STATUS_COUNTS_BY_SENSOR_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS}, {sql_parts.parse_cte("p", "dr")}
+SELECT make_timestamp(epoch_us("timestamp") - epoch_us("timestamp") % 3600000000) AS hour,
+       CASE WHEN contains(value, ';') THEN split_part(value, ';', 2) END AS sensor_id, status, count(*) AS n
+FROM p GROUP BY ALL"""
+
+SKEW_CHECK_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS},
+s AS (SELECT topic, "partition", "offset", {sql_parts.instant_expr("split_part(value, ';', 1)")} AS event_ts,
+             "timestamp" AS record_ts FROM dr WHERE value IS NOT NULL)
+SELECT *, CAST(trunc((epoch_us(record_ts) - epoch_us(event_ts)) / 1000) AS BIGINT) AS skew_ms FROM s
+WHERE event_ts IS NOT NULL AND epoch_us(record_ts) - epoch_us(event_ts) > 5000000"""
+
+RECORD_AUDIT_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS},
+f AS (SELECT *, string_split(value, ';') AS fs FROM dr WHERE value IS NOT NULL)
+SELECT topic, "partition", "offset", key, value FROM f
+WHERE len(fs) >= 3
+  AND len(list_filter(fs[3:], lambda x: x <> '')) > 0
+  AND len(list_filter(fs[3:], lambda x: NOT regexp_full_match(x, '{sql_parts.NUMBER_SQL}')
+                              OR TRY_CAST(x AS DOUBLE) <= 0 OR isnan(TRY_CAST(x AS DOUBLE)))) = 0"""

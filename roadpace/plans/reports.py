@@ -16,7 +16,7 @@ from ..functions.timecols import WINDOW
 from ..operators import readings as rd
 from ..operators import reports as text_reports
 from ..operators import windows as win
-from . import common, ingest
+from . import common, ingest, sql_parts
 
 
 def _typed_samples(spark: SparkSession, base: str) -> DataFrame:
@@ -205,3 +205,89 @@ def route_report_lines(spark: SparkSession, base: str) -> DataFrame:
     common.open_tables(spark)
     route = win.route_average(win.tumbling_average(_typed_samples(spark, base)))
     return text_reports.route_lines(route).select("window_start", "line")
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+
+_TYPED = f"{sql_parts.DISTINCT_TYPED}, {sql_parts.VALID_TYPED}, {sql_parts.TYPED_SAMPLES}"
+_SENSOR_WINDOWS = f"""sw AS (
+  SELECT {sql_parts.window_cols()}, sensor_id, avg(speed) AS avg_speed FROM ts_samples GROUP BY ALL
+)"""
+
+COLLECT_WINDOW_SPEEDS_SQL = f"""WITH {_TYPED}
+SELECT {sql_parts.window_cols()}, sensor_id, list_sort(list(speed)) AS speeds, count(*) AS n FROM ts_samples GROUP BY ALL"""
+
+SENSOR_AVERAGE_SQL = f"""WITH {_TYPED}
+SELECT sensor_id, avg(speed) AS avg_speed, count(*) AS n_samples, count(DISTINCT reading_id) AS n_readings
+FROM ts_samples GROUP BY ALL"""
+
+TUMBLING_SENSOR_AVERAGE_SQL = f"""WITH {_TYPED}, {_SENSOR_WINDOWS} SELECT * FROM sw"""
+
+TYPED_ROUTE_SPEED_REPORT_SQL = f"""WITH {_TYPED}, {_SENSOR_WINDOWS} {sql_parts.route_of("sw")}"""
+
+ROUTE_AVERAGE_BY_ROUTE_SQL = f"""WITH {_TYPED}, {_SENSOR_WINDOWS}
+SELECT s.route_code, window_start, window_end, avg(avg_speed) AS route_avg, count(*) AS n_sensors
+FROM sw JOIN sensor_sites s ON s.sensor_id = CAST(sw.sensor_id AS VARCHAR) GROUP BY ALL"""
+
+AVERAGES_BY_WINDOW_SQL = f"""WITH {_TYPED}, {_SENSOR_WINDOWS}
+SELECT window_start, map_from_entries(list((CAST(sensor_id AS VARCHAR), avg_speed))) AS averages FROM sw GROUP BY ALL"""
+
+TIME_BOUNDS_SQL = f"""WITH {sql_parts.DISTINCT_TYPED}, {sql_parts.VALID_TYPED}
+SELECT min(ts) AS t0, max(ts) AS t1, count(*) AS n_readings FROM vt"""
+
+_ANCHORED = f"""b AS (SELECT min(ts) AS t0, max(ts) AS t1 FROM vt),
+n AS (SELECT t0, greatest(1, CAST(ceil((epoch_us(t1) - epoch_us(t0)) / 30000000.0) AS BIGINT)) AS n FROM b),
+tagged AS (
+  SELECT s.*, n.t0, (epoch_us(s.ts) - epoch_us(n.t0)) // 30000000 AS k FROM ts_samples s, n
+  WHERE (epoch_us(s.ts) - epoch_us(n.t0)) % 30000000 <> 0 AND epoch_us(s.ts) > epoch_us(n.t0)
+),
+anch AS (SELECT t0, k, sensor_id, avg(speed) AS avg_speed FROM tagged GROUP BY ALL)"""
+
+ANCHORED_SENSOR_AVERAGE_SQL = f"""WITH {_TYPED}, {_ANCHORED}
+SELECT make_timestamp(epoch_us(t0) + k * 30000000) AS window_start, sensor_id, avg_speed FROM anch"""
+
+DENSE_ROUTE_AVERAGE_SQL = f"""WITH {_TYPED}, {_ANCHORED},
+ks AS (SELECT t0, unnest(range(n)) AS k FROM n),
+r AS (SELECT k, avg(avg_speed) AS route_avg, count(*) AS n_sensors FROM anch GROUP BY k)
+SELECT make_timestamp(epoch_us(ks.t0) + ks.k * 30000000) AS window_start,
+       coalesce(r.route_avg, 0.0) AS route_avg, coalesce(r.n_sensors, 0) AS n_sensors
+FROM ks LEFT JOIN r USING (k)"""
+
+DENSE_ROUTE_AVERAGE_BY_ROUTE_SQL = f"""WITH {_TYPED},
+rs AS (SELECT s.*, x.route_code FROM ts_samples s JOIN sensor_sites x ON x.sensor_id = CAST(s.sensor_id AS VARCHAR)),
+b AS (SELECT route_code, min(ts) AS t0, max(ts) AS t1 FROM rs GROUP BY ALL),
+n AS (SELECT route_code, t0, greatest(1, CAST(ceil((epoch_us(t1) - epoch_us(t0)) / 30000000.0) AS BIGINT)) AS n FROM b),
+tagged AS (
+  SELECT s.*, n.t0, (epoch_us(s.ts) - epoch_us(n.t0)) // 30000000 AS k FROM rs s JOIN n USING (route_code)
+  WHERE (epoch_us(s.ts) - epoch_us(n.t0)) % 30000000 <> 0 AND epoch_us(s.ts) > epoch_us(n.t0)
+),
+anch AS (SELECT route_code, k, sensor_id, avg(speed) AS avg_speed FROM tagged GROUP BY ALL),
+r AS (SELECT route_code, k, avg(avg_speed) AS route_avg, count(*) AS n_sensors FROM anch GROUP BY ALL),
+ks AS (SELECT route_code, t0, unnest(range(n)) AS k FROM n)
+SELECT ks.route_code, make_timestamp(epoch_us(ks.t0) + ks.k * 30000000) AS window_start,
+       coalesce(r.route_avg, 0.0) AS route_avg, coalesce(r.n_sensors, 0) AS n_sensors
+FROM ks LEFT JOIN r USING (route_code, k)"""
+
+_REPORT_SAMPLES = f"""{sql_parts.DISTINCT_RECORDS}, {sql_parts.MAIN_RECORDS}, {sql_parts.parse_cte("p", "mr", trim=True)},
+used AS (SELECT * FROM p WHERE status = 'ok' AND epoch_us("timestamp") - epoch_us(ts) <= 5000000),
+rsamples AS (SELECT ts, sensor_id, unnest(speeds) * 3.6 AS speed FROM used),
+rsw AS (SELECT {sql_parts.window_cols()}, sensor_id, avg(speed) AS avg_speed FROM rsamples GROUP BY ALL)"""
+
+ROUTE_SPEED_REPORT_SQL = f"""WITH {_REPORT_SAMPLES} {sql_parts.route_of("rsw")}"""
+
+ROUTE_SPEED_REPORT_BY_ROUTE_SQL = f"""WITH {_REPORT_SAMPLES}
+SELECT s.route_code, window_start, window_end, avg(avg_speed) AS route_avg, count(*) AS n_sensors
+FROM rsw JOIN sensor_sites s ON s.sensor_id = rsw.sensor_id GROUP BY ALL"""
+
+WINDOWED_SPEED_LISTS_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS}, {sql_parts.MAIN_RECORDS},
+{sql_parts.parse_cte("p", "mr", int_ids=True)},
+s AS (SELECT ts, sensor_id, unnest(speeds) * 3.6 AS speed FROM p WHERE status = 'ok')
+SELECT {sql_parts.window_cols()}, sensor_id, list_sort(list(speed)) AS speeds FROM s GROUP BY ALL"""
+
+FILE_ROUTE_SPEED_REPORT_SQL = f"""WITH dl AS (SELECT DISTINCT file_path, line_no, line FROM line_files),
+cl AS (SELECT file_path, line_no, regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\\r$', '') AS line FROM dl),
+kept AS (SELECT * FROM cl WHERE NOT regexp_full_match(line, '\\s*') AND NOT starts_with(line, '#')),
+{sql_parts.parse_cte("p", "kept", value="line", trim=True)},
+s AS (SELECT ts, sensor_id, unnest(speeds) * 3.6 AS speed FROM p WHERE status = 'ok'),
+fw AS (SELECT {sql_parts.window_cols()}, sensor_id, avg(speed) AS avg_speed FROM s GROUP BY ALL)
+{sql_parts.route_of("fw")}"""
