@@ -71,3 +71,55 @@ def test_split_and_restart_match_reference(spark, data_dir, tmp_path, name, tabl
     con = compare.duck(base)
     problems = compare.compare(compare.spark_rows(result), compare.duck_rows(con, sql, result.columns), result.columns)
     assert not problems, problems
+
+
+def test_buffered_stream_flushes_each_route_like_the_consumer(spark, data_dir, tmp_path):
+    """One micro-batch is one poll: each route's readings form one buffer, which
+    is flushed when it spans 30 s, into anchored open windows."""
+    import math
+    from collections import defaultdict
+
+    import duckdb
+
+    from roadpace.streaming.buffered import stream_buffered_average
+    from test_buffered_consumer import _valid
+
+    base = os.path.join(data_dir, "sf0.001")
+    got = {
+        (r.route_code, r.window_start, r.sensor_id): r.avg_speed
+        for r in stream_buffered_average(spark, base, folder=str(tmp_path / "job")).collect()
+    }
+    con = duckdb.connect()
+    sites = dict(con.execute(f"SELECT sensor_id, route_code FROM read_parquet('{base}/sensor_sites.parquet')").fetchall())
+    rows = con.execute(
+        f"SELECT DISTINCT topic, \"partition\", \"offset\", value FROM read_parquet('{base}/sensor_records.parquet') "
+        f"WHERE topic = 'speed-readings'").fetchall()
+    buffers = defaultdict(list)
+    for _, _, _, value in rows:
+        reading = _valid(value)
+        if reading and reading[1] in sites:
+            buffers[sites[reading[1]]].append(reading)
+    want = {}
+    window = 30_000_000
+    for route, buf in buffers.items():
+        t0, t1 = min(r[0] for r in buf), max(r[0] for r in buf)
+        first = buf and min(buf, key=lambda r: r[0])
+        if t1 < t0 + window or not first:
+            continue
+        n = max(1, math.ceil((t1 - t0) / window))
+        sums = defaultdict(list)
+        for ts, sensor, speeds in buf:
+            d = ts - t0
+            if d > 0 and d % window and d // window < n:
+                sums[(d // window, sensor)].extend(v * 3.6 for v in speeds)
+        for (k, sensor), vals in sums.items():
+            want[(route, k, sensor)] = sum(vals) / len(vals)
+    import datetime as dt
+    got_k = {}
+    for (route, start, sensor), value in got.items():
+        t0 = min(r[0] for r in buffers[route])
+        us = int(start.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 + start.microsecond
+        got_k[(route, (us - t0) // window, sensor)] = value
+    assert got_k.keys() == want.keys()
+    for key, value in want.items():
+        assert math.isclose(got_k[key], value, rel_tol=1e-9)
