@@ -17,13 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import timecols
+from ..session import reliable_checkpoint
 from ..functions.timecols import WINDOW
 
 POLL_KEY = ["poll_id", "partition"]
 
 
+POLL_COLUMNS = ["poll_id", "group_id", "member_id", "polled_at", "topic", "partition", "first_offset", "last_offset"]
+
+
 def distinct_polls(polls: DataFrame) -> DataFrame:
-    return polls.dropDuplicates(POLL_KEY)
+    """One row per (poll, partition); rows sharing these are copies, so a hash
+    distinct is exact."""
+    return polls.select(*POLL_COLUMNS).distinct()
 
 
 def delivered_offsets(polls: DataFrame) -> DataFrame:
@@ -120,6 +126,8 @@ def flushed_readings(valid: DataFrame, size: str | int = WINDOW) -> DataFrame:
     joined back to the readings by (member, poll).
     """
     size_us = timecols.duration_micros(size)
+    # Used twice (summary and join back): materialise once in the checkpoint folder.
+    valid = reliable_checkpoint(valid)
     summary = valid.groupBy("member_id", "poll_id").agg(
         F.unix_micros(F.min_by("ts", F.struct("partition", "offset"))).alias("first_us"),
         F.unix_micros(F.max("ts")).alias("max_us"),

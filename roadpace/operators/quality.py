@@ -25,9 +25,8 @@ def split_malformed(parsed: DataFrame, on_error: str = "reject") -> tuple[DataFr
 def quarantine(records: DataFrame) -> DataFrame:
     """Malformed broker records with their envelope and the first reason that applies."""
     parsed = rd.parse_wire(records)
-    return parsed.filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "value", "reason"
-    )
+    return rd.keep_where(parsed, F.col("reason").isNotNull(),
+                         ["topic", "partition", "offset", "timestamp", "value", "reason"])
 
 
 def skew_breaches(records: DataFrame, max_skew: str | int = "5 seconds") -> DataFrame:

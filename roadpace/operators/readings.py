@@ -61,15 +61,33 @@ def parse_wire(df: DataFrame, value: str = "value", id_type: str = "string",
         .when(wire.any_non_positive(F.col("_speeds")), F.lit(wire.STATUS_NON_POSITIVE))
         .otherwise(F.lit(wire.STATUS_OK))
     )
-    return (
-        parsed.withColumns({
-            "ts": F.when(~malformed, F.col("_ts")),
-            "sensor_id": F.when(~malformed, F.col("_id")),
-            "speeds": F.when(~malformed, F.col("_speeds")),
-            "status": status,
-        })
-        .drop("_fields", "_ts", "_id", "_speed_text", "_speeds")
-    )
+    parsed = parsed.withColumns({
+        "_out_ts": F.when(~malformed, F.col("_ts")),
+        "_out_id": F.when(~malformed, F.col("_id")),
+        "_out_speeds": F.when(~malformed, F.col("_speeds")),
+        "_out_status": status,
+    })
+    # The parsed columns leave through a one-row generator.  Filters on them
+    # (including the not-null filters Catalyst infers from join keys) then
+    # stay above it instead of being pushed below the parse, where they would
+    # inline the whole parse expression and evaluate it again per row.
+    packed = F.array(F.struct(
+        F.col("_out_ts").alias("ts"), F.col("_out_id").alias("sensor_id"), F.col("_out_speeds").alias("speeds"),
+        F.col("_out_status").alias("status"), F.col("reason").alias("reason"),
+    ))
+    return parsed.select(*[c for c in df.columns if c not in ("ts", "sensor_id", "speeds", "status", "reason")],
+                         F.inline(packed))
+
+
+def keep_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows meeting ``condition``, as a generator rather than a Filter.
+
+    A Filter over parsed columns is pushed below the parse and inlines the
+    whole parse expression into its condition; a generator keeps the parse
+    computed once per row.
+    """
+    rows = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
+    return df.select(F.inline(rows))
 
 
 def clean_file_lines(lines: DataFrame, line: str = "line") -> DataFrame:

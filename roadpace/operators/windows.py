@@ -26,9 +26,16 @@ def typed_samples(readings: DataFrame, keep: Sequence[str] = ("reading_id", "ts"
 
 
 def reading_samples(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """km/h samples of parsed wire readings whose status is ``ok``."""
-    ok = parsed.filter(F.col("status") == "ok").select(*keep, "speeds")
-    return rd.explode_speeds(ok, list(keep)).withColumn("speed", rd.to_kmh(F.col("speed")))
+    """km/h samples of parsed wire readings whose status is ``ok``.
+
+    The status test sits inside the generator rather than in a Filter: a Filter
+    on a parsed column would be pushed below the parse and inline the whole
+    parse expression into its condition, evaluating it several times per row.
+    """
+    speeds = F.when(F.col("status") == "ok", F.col("speeds"))
+    return parsed.select(*keep, F.posexplode(speeds).alias("pos", "speed")).withColumn(
+        "speed", rd.to_kmh(F.col("speed"))
+    )
 
 
 def with_window(samples: DataFrame, size: str | int = WINDOW, ts: str = "ts") -> DataFrame:

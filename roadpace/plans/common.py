@@ -18,16 +18,17 @@ def open_tables(spark: SparkSession) -> None:
     use_utc(spark)
 
 
-def records(spark: SparkSession, base: str, topic: str | None = None) -> DataFrame:
-    """Distinct broker records, optionally of one topic (the filter reaches the scan)."""
+def records(spark: SparkSession, base: str, topic: str | None = None, columns=None) -> DataFrame:
+    """Distinct broker records (key plus ``columns``, all by default), optionally
+    of one topic; the topic filter and the column list reach the Parquet scan."""
     df = tables.read_table(spark, base, "sensor_records")
     if topic is not None:
         df = df.filter(F.col("topic") == topic)
-    return tables.distinct_records(df)
+    return tables.distinct_records(df, columns)
 
 
-def typed(spark: SparkSession, base: str) -> DataFrame:
-    return tables.distinct_readings(tables.read_table(spark, base, "typed_readings"))
+def typed(spark: SparkSession, base: str, columns=None) -> DataFrame:
+    return tables.distinct_readings(tables.read_table(spark, base, "typed_readings"), columns)
 
 
 def lines(spark: SparkSession, base: str) -> DataFrame:

@@ -34,7 +34,7 @@ def resume_after_stop(spark: SparkSession, base: str, group: str = EVENT_GROUP)
     """Records at or after the group's last committed offset per partition."""
     common.open_tables(spark)
     commits = tables.read_table(spark, base, "offset_commits")
-    recs = common.records(spark, base).select("topic", "partition", "offset", "timestamp", "value")
+    recs = common.records(spark, base, columns=["topic", "partition", "offset", "timestamp", "value"])
     return pl.records_to_resume(recs, commits, group)
 
 
@@ -45,7 +45,7 @@ def realtime_poll_average(spark: SparkSession, base: str, group: str = REALTIME_
     record that cannot be split into id and numeric speeds is left out.
     """
     common.open_tables(spark)
-    recs = common.records(spark, base).select("topic", "partition", "offset", "value")
+    recs = common.records(spark, base, columns=["topic", "partition", "offset", "value"])
     delivered = pl.deliveries(_polls(spark, base, group), recs)
     fields = wire.split_fields(F.col("value"))
     speeds_text = wire.speed_fields(fields)
@@ -62,10 +62,11 @@ def realtime_poll_average(spark: SparkSession, base: str, group: str = REALTIME_
 def _buffered(spark: SparkSession, base: str) -> DataFrame:
     """Valid readings as the event-time consumer buffers them, tagged with the
     flush that emitted them."""
-    recs = common.records(spark, base).select("topic", "partition", "offset", "value")
+    recs = common.records(spark, base, columns=["topic", "partition", "offset", "value"])
     delivered = pl.deliveries(_polls(spark, base, EVENT_GROUP), recs)
-    parsed = rd.parse_wire(delivered).filter(F.col("status") == wire.STATUS_OK)
-    valid = parsed.select("member_id", "poll_id", "partition", "offset", "ts", "sensor_id", "speeds")
+    parsed = rd.parse_wire(delivered)
+    valid = rd.keep_where(parsed, F.col("status") == wire.STATUS_OK,
+                          ["member_id", "poll_id", "partition", "offset", "ts", "sensor_id", "speeds"])
     return pl.flushed_readings(valid)
 
 

@@ -21,14 +21,14 @@ PARSED_COLUMNS = ["ts", "sensor_id", "speeds", "status"]
 def parse_readings(spark: SparkSession, base: str, trim_trailing: bool = False) -> DataFrame:
     """Wire lines of broker records -> instant, exact-text id, speeds, status."""
     common.open_tables(spark)
-    recs = common.records(spark, base).select("topic", "partition", "offset", "value")
+    recs = common.records(spark, base, columns=["topic", "partition", "offset", "value"])
     return rd.parse_wire(recs, trim_trailing=trim_trailing).select("topic", "partition", "offset", *PARSED_COLUMNS)
 
 
 def parse_readings_int_ids(spark: SparkSession, base: str) -> DataFrame:
     """As :func:`parse_readings` with integer ids: ``017`` is 17, ``S17`` is malformed."""
     common.open_tables(spark)
-    recs = common.records(spark, base).select("topic", "partition", "offset", "value")
+    recs = common.records(spark, base, columns=["topic", "partition", "offset", "value"])
     return rd.parse_wire(recs, id_type="int").select("topic", "partition", "offset", *PARSED_COLUMNS)
 
 
@@ -41,7 +41,7 @@ def assign_event_time(spark: SparkSession, base: str) -> DataFrame:
 def ingest_sensor_records(spark: SparkSession, base: str) -> DataFrame:
     """Broker records landed as typed readings with a status per record."""
     common.open_tables(spark)
-    recs = common.records(spark, base).select("topic", "partition", "offset", "timestamp", "value")
+    recs = common.records(spark, base, columns=["topic", "partition", "offset", "timestamp", "value"])
     return rd.parse_wire(recs).select(
         "topic", "partition", "offset", F.col("timestamp").alias("record_ts"), *PARSED_COLUMNS
     )
@@ -89,7 +89,7 @@ def ingest_typed_readings(spark: SparkSession, base: str) -> DataFrame:
 def dedupe_redelivered_records(spark: SparkSession, base: str) -> DataFrame:
     """One row per (topic, partition, offset); producer retries at new offsets stay."""
     common.open_tables(spark)
-    return common.records(spark, base).select("topic", "partition", "offset", "timestamp", "key", "value")
+    return common.records(spark, base, columns=["topic", "partition", "offset", "timestamp", "key", "value"])
 
 
 def drop_empty_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -140,7 +140,7 @@ def quarantine_malformed(spark: SparkSession, base: str) -> DataFrame:
 def status_counts_by_sensor(spark: SparkSession, base: str) -> DataFrame:
     """Readings per hour, sensor and status: the feed's data-quality summary."""
     common.open_tables(spark)
-    recs = common.records(spark, base).select("timestamp", "value")
+    recs = common.records(spark, base, columns=["timestamp", "value"])
     return quality.status_counts(rd.parse_wire(recs))
 
 

@@ -19,8 +19,11 @@ from ..operators import windows as win
 from . import common, ingest, sql_parts
 
 
+SAMPLE_INPUT = ["sensor_id", "ts", "speeds"]
+
+
 def _typed_samples(spark: SparkSession, base: str) -> DataFrame:
-    return win.typed_samples(common.typed(spark, base))
+    return win.typed_samples(common.typed(spark, base, SAMPLE_INPUT))
 
 
 def collect_window_speeds(spark: SparkSession, base: str) -> DataFrame:
@@ -38,7 +41,7 @@ def sensor_average(spark: SparkSession, base: str) -> DataFrame:
     row per sensor and task.
     """
     common.open_tables(spark)
-    valid = rd.valid_typed(common.typed(spark, base))
+    valid = rd.valid_typed(common.typed(spark, base, SAMPLE_INPUT))
     per_reading = valid.select(
         "sensor_id",
         F.aggregate("speeds", F.lit(0.0), lambda acc, v: acc + rd.to_kmh(v)).alias("s"),
@@ -91,7 +94,7 @@ def averages_by_window(spark: SparkSession, base: str) -> DataFrame:
 def time_bounds(spark: SparkSession, base: str) -> DataFrame:
     """Earliest and latest event time of valid readings, and their count."""
     common.open_tables(spark)
-    valid = rd.valid_typed(common.typed(spark, base))
+    valid = rd.valid_typed(common.typed(spark, base, SAMPLE_INPUT))
     return valid.agg(F.min("ts").alias("t0"), F.max("ts").alias("t1"), F.count("*").alias("n_readings"))
 
 
@@ -129,7 +132,7 @@ def dense_route_average_by_route(spark: SparkSession, base: str) -> DataFrame:
 
 def report_samples(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """(km/h samples, rejects) of the batch report over broker records."""
-    recs = common.records(spark, base, common.MAIN_TOPIC).select("topic", "partition", "offset", "timestamp", "value")
+    recs = common.records(spark, base, common.MAIN_TOPIC, columns=["topic", "partition", "offset", "timestamp", "value"])
     parsed = common.report_readings(recs)
     samples = win.reading_samples(parsed, ["ts", "sensor_id"])
     rejects = parsed.filter(F.col("reason").isNotNull()).select(
@@ -173,7 +176,7 @@ def route_speed_report_by_route(spark: SparkSession, base: str) -> DataFrame:
 def windowed_speed_lists(spark: SparkSession, base: str) -> DataFrame:
     """Sorted km/h speed lists per window and integer sensor id."""
     common.open_tables(spark)
-    recs = common.records(spark, base, common.MAIN_TOPIC).select("value")
+    recs = common.records(spark, base, common.MAIN_TOPIC, columns=["value"])
     samples = win.reading_samples(rd.parse_wire(recs, id_type="int"), ["ts", "sensor_id"])
     return win.collect_window_speeds(samples).select("window_start", "window_end", "sensor_id", "speeds")
 

@@ -97,20 +97,29 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
+def _distinct(df: DataFrame, key: list[str], columns) -> DataFrame:
+    """One row per key.  Rows sharing a key are whole-row copies, so a hash
+    ``distinct`` over the key and the needed columns is exact, and prunes the
+    other columns before the shuffle."""
+    if columns is not None:
+        df = df.select(*key, *[c for c in columns if c not in key])
+    return df.distinct()
+
+
+def distinct_records(records: DataFrame, columns=None) -> DataFrame:
     """One row per (topic, partition, offset): broker redeliveries count once.
 
     Producer retries carry the same value at a new offset; they are distinct
     records and stay.
     """
-    return records.dropDuplicates(RECORD_KEY)
+    return _distinct(records, RECORD_KEY, columns)
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame, columns=None) -> DataFrame:
     """One row per (file_path, line_no): files read twice count once."""
-    return lines.dropDuplicates(LINE_KEY)
+    return _distinct(lines, LINE_KEY, columns)
 
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
+def distinct_readings(readings: DataFrame, columns=None) -> DataFrame:
     """One row per reading_id: whole-row repeats count once."""
-    return readings.dropDuplicates(READING_KEY)
+    return _distinct(readings, READING_KEY, columns)
