@@ -3,6 +3,8 @@ and the replay of the event-time consumer's buffered flushes."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,6 +99,31 @@ def replay_route_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+
+def run_replay_route_report(spark: SparkSession, base: str, out: str) -> None:
+    """Write the per-sensor anchored averages of every flush and the dense route report."""
+    common.open_tables(spark)
+    sensors, bounds = _flush_averages(spark, base)
+    sensors_path = f"{out}/sensor_averages"
+    sensors.write.mode("overwrite").parquet(sensors_path)
+    written = spark.read.parquet(sensors_path)
+    win.dense_route_average(written, bounds, by=["member_id", "flush_no"]).select(
+        "member_id", "flush_no", "window_start", "route_avg").write.mode("overwrite").parquet(f"{out}/route_averages")
+
+
+def kafka_starting_offsets(spark: SparkSession, base: str, topic: str, group: str = EVENT_GROUP) -> str:
+    """``startingOffsets`` JSON for the Kafka source that resumes ``group`` at its
+    last committed offsets.
+
+    The table has one row per partition of one topic, so it is brought to the
+    driver to build the option string; a partition never committed starts at
+    its earliest offset.
+    """
+    commits = tables.read_table(spark, base, "offset_commits").filter(F.col("topic") == topic)
+    resume = pl.resume_offsets(commits, group).collect()
+    return json.dumps({topic: {str(r["partition"]): int(r["resume_offset"]) for r in resume}})
+
+
 # ----------------------------------------------------------------- reference SQL (DuckDB)
 
 _DELIVERED = """dp AS (SELECT DISTINCT * FROM consumer_polls),

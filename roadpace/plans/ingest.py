@@ -164,6 +164,51 @@ def is_ok(status: str = "status"):
     return F.col(status) == wire.STATUS_OK
 
 
+
+# ----------------------------------------------------------------- jobs that write their tables
+
+def land_typed_readings(spark: SparkSession, base: str, out: str) -> None:
+    """Write validated typed readings, and the malformed ones to a reject table."""
+    common.open_tables(spark)
+    landed = ingest_typed_readings(spark, base)
+    landed.write.mode("overwrite").parquet(f"{out}/readings")
+    landed.filter(F.col("status") == wire.STATUS_MALFORMED).write.mode("overwrite").parquet(f"{out}/rejects")
+
+
+def write_deduplicated(spark: SparkSession, base: str, out: str) -> None:
+    """Write the broker records once per (topic, partition, offset)."""
+    dedupe_redelivered_records(spark, base).write.mode("overwrite").parquet(out)
+
+
+def run_quarantine(spark: SparkSession, base: str, out: str, on_error: str = "reject") -> None:
+    """Write malformed records with their reason to a reject table.
+
+    With ``on_error="fail"`` the job stops at the first malformed record, as a
+    pipeline that cannot parse its input does.
+    """
+    common.open_tables(spark)
+    rejects = quarantine_malformed(spark, base)
+    if on_error == "fail":
+        message = F.concat(F.lit("malformed record at offset "), F.col("offset").cast("string"),
+                           F.lit(": "), F.col("reason"))
+        rejects = rejects.filter(F.raise_error(message).isNull())
+    elif on_error != "reject":
+        raise ValueError("on_error must be 'reject' or 'fail'")
+    rejects.write.mode("overwrite").parquet(out)
+
+
+def run_skew_check(spark: SparkSession, base: str, out: str, max_skew: str = "5 seconds",
+                   on_error: str = "reject") -> None:
+    """Write skew breaches to a reject table, or fail on the first one."""
+    common.open_tables(spark)
+    breaches = skew_check(spark, base, max_skew)
+    if on_error == "fail":
+        breaches = quality.fail_on_breach(breaches)
+    elif on_error != "reject":
+        raise ValueError("on_error must be 'reject' or 'fail'")
+    breaches.write.mode("overwrite").parquet(out)
+
+
 # ----------------------------------------------------------------- reference SQL (DuckDB)
 
 PARSE_READINGS_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS}, {sql_parts.parse_cte("p", "dr")}

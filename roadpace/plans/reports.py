@@ -16,6 +16,8 @@ from ..functions.timecols import WINDOW
 from ..operators import readings as rd
 from ..operators import reports as text_reports
 from ..operators import windows as win
+from ..sources import tables
+from ..sources.files import read_line_files
 from . import common, ingest, sql_parts
 
 
@@ -210,6 +212,28 @@ def route_report_lines(spark: SparkSession, base: str) -> DataFrame:
     return text_reports.route_lines(route).select("window_start", "line")
 
 
+
+# ----------------------------------------------------------------- jobs that write their tables
+
+def run_file_route_speed_report(spark: SparkSession, files: str, out: str) -> None:
+    """The route report over text files under ``files``: rejected lines (path,
+    line number, reason), per-sensor window averages and route averages."""
+    common.open_tables(spark)
+    lines = tables.distinct_lines(read_line_files(spark, files))
+    parsed = ingest.file_readings(lines, trim_trailing=True)
+    rd.keep_where(parsed, F.col("reason").isNotNull(), ["file_path", "line_no", "line", "reason"]).write.mode(
+        "overwrite").parquet(f"{out}/rejects")
+    sensors_path = f"{out}/sensor_averages"
+    win.tumbling_average(win.reading_samples(parsed, ["ts", "sensor_id"])).write.mode("overwrite").parquet(sensors_path)
+    win.route_average(spark.read.parquet(sensors_path)).write.mode("overwrite").parquet(f"{out}/route_averages")
+
+
+def write_report_lines(spark: SparkSession, base: str, out: str) -> None:
+    """Write the sensor-average and route-average print formats to text sinks."""
+    text_reports.write_lines(sensor_average_report_lines(spark, base), f"{out}/sensor_averages")
+    text_reports.write_lines(route_report_lines(spark, base), f"{out}/route_averages")
+
+
 # ----------------------------------------------------------------- reference SQL (DuckDB)
 
 _TYPED = f"{sql_parts.DISTINCT_TYPED}, {sql_parts.VALID_TYPED}, {sql_parts.TYPED_SAMPLES}"
