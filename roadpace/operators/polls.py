@@ -53,7 +53,9 @@ def repolled_offsets(polls: DataFrame) -> DataFrame:
         delivered_offsets(distinct_polls(polls))
         .groupBy("group_id", "topic", "partition", "offset")
         .agg(
-            F.count_distinct("poll_id").alias("times"),
+            # One row per (poll, partition) and each offset once in its range,
+            # so the row count is the number of distinct polls.
+            F.count("*").alias("times"),
             F.min("polled_at").alias("first_poll_at"),
             F.max("polled_at").alias("last_poll_at"),
         )

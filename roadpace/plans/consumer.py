@@ -56,9 +56,9 @@ def realtime_poll_average(spark: SparkSession, base: str, group: str = REALTIME_
         "poll_id", "polled_at", F.get(fields, 1).alias("sensor_id"),
         F.explode(wire.to_doubles(speeds_text)).alias("speed"),
     )
-    return samples.groupBy("poll_id", "polled_at", "sensor_id").agg(
-        F.avg("speed").alias("avg_speed"), F.count("*").alias("n_speeds")
-    )
+    return samples.groupBy("poll_id", "sensor_id").agg(
+        F.min("polled_at").alias("polled_at"), F.avg("speed").alias("avg_speed"), F.count("*").alias("n_speeds")
+    ).select("poll_id", "polled_at", "sensor_id", "avg_speed", "n_speeds")
 
 
 def _buffered(spark: SparkSession, base: str) -> DataFrame:
@@ -149,4 +149,5 @@ g AS (SELECT *, CASE WHEN len(fs) > 2 THEN fs[3:] ELSE []::VARCHAR[] END AS rest
 h AS (SELECT *, CASE WHEN rest0 = [''] THEN []::VARCHAR[] ELSE rest0 END AS rest FROM g),
 ok AS (SELECT * FROM h WHERE len(list_filter(rest, lambda x: NOT regexp_full_match(x, '{sql_parts.NUMBER_SQL}'))) = 0),
 s AS (SELECT poll_id, polled_at, fs[2] AS sensor_id, CAST(unnest(rest) AS DOUBLE) AS speed FROM ok)
-SELECT poll_id, polled_at, sensor_id, avg(speed) AS avg_speed, count(*) AS n_speeds FROM s GROUP BY ALL"""
+SELECT poll_id, min(polled_at) AS polled_at, sensor_id, avg(speed) AS avg_speed, count(*) AS n_speeds
+FROM s GROUP BY poll_id, sensor_id"""

@@ -222,3 +222,20 @@ def test_anchored_open_windows_and_dense_route(spark):
     assert dense == {w(0): (45.0, 2), w(30): (0.0, 0), w(60): (0.0, 0), w(90): (36.0, 1)}
     left = {(r.window_start, r.sensor_id) for r in win.anchored_average(s, bounds, closed="left").collect()}
     assert (w(0), 1) in left and (w(30), 1) in left
+
+
+def test_automatic_buckets_do_not_change_results(spark, data_dir):
+    """Tiny per-task targets give every sensor many short buckets with context
+    copies; the statistics must equal those from one large bucket."""
+    import os
+
+    from roadpace.plans import monitor
+
+    samples = monitor.typed_monitor_samples(spark, os.path.join(data_dir, "sf0.001"))
+    small = rolling.explode_rolling(rolling.rolling_per_ms(samples, ["reading_id"], samples_per_task=20))
+    large = rolling.rolling_spread(samples, ["reading_id"], bucket="24 hours")
+    a = {(r.reading_id, r.pos): (r.avg_speed, r.min_speed, r.max_speed) for r in small.collect()}
+    b = {(r.reading_id, r.pos): (r.avg_speed, r.min_speed, r.max_speed) for r in large.collect()}
+    assert a.keys() == b.keys() and len(a) > 1000
+    for key, values in a.items():
+        assert all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip(values, b[key]))
