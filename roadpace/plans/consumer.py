@@ -124,7 +124,7 @@ def kafka_starting_offsets(spark: SparkSession, base: str, topic: str, group: st
     return json.dumps({topic: {str(r["partition"]): int(r["resume_offset"]) for r in resume}})
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------- the same results in DuckDB SQL (for tests)
 
 _DELIVERED = """dp AS (SELECT DISTINCT * FROM consumer_polls),
 dlv AS (SELECT poll_id, group_id, member_id, polled_at, topic, "partition",

@@ -209,7 +209,7 @@ def run_skew_check(spark: SparkSession, base: str, out: str, max_skew: str = "5
     breaches.write.mode("overwrite").parquet(out)
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------- the same results in DuckDB SQL (for tests)
 
 PARSE_READINGS_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS}, {sql_parts.parse_cte("p", "dr")}
 SELECT topic, "partition", "offset", ts, sensor_id, speeds, status FROM p"""

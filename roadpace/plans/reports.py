@@ -234,7 +234,7 @@ def write_report_lines(spark: SparkSession, base: str, out: str) -> None:
     text_reports.write_lines(route_report_lines(spark, base), f"{out}/route_averages")
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------- the same results in DuckDB SQL (for tests)
 
 _TYPED = f"{sql_parts.DISTINCT_TYPED}, {sql_parts.VALID_TYPED}, {sql_parts.TYPED_SAMPLES}"
 _SENSOR_WINDOWS = f"""sw AS (

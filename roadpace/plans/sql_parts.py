@@ -1,6 +1,6 @@
-"""DuckDB building blocks for the reference SQL of the jobs.
+"""DuckDB building blocks for the SQL statements of the jobs' results.
 
-The reference SQL restates each job's result in plain SQL over the same
+This SQL restates each job's result in plain SQL over the same
 tables, so tests can check the Spark plans against an independent engine.
 These helpers produce the common CTEs: wire-line parsing, typed validity and
 the sample explode.

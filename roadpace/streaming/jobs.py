@@ -295,7 +295,7 @@ def stream_processing_time_average(spark: SparkSession, base: str, interval: str
 
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------- the same results in DuckDB SQL (for tests)
 # The final tables of the streams, stated over the whole input: the watermark
 # of a row is a running maximum over the arrival order.
 

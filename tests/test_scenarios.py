@@ -31,8 +31,9 @@ def rolling_rows(spark, rows, spread=False):
     return out.orderBy("ts", "seq", "pos").collect()
 
 
-# Wire records from the reference's Beam tests.
-BEAM_VALUES = [
+# Four made-up broker values: two valid readings of sensor 1, one with a
+# negative and a zero speed, one empty.
+SMALL_FEED = [
     "2024-01-01T00:00:00.000Z;1;32.2;12.20;12.2",
     "2024-01-02T12:30:00.000Z;7;-12.2;99.20;0.00",
     "2024-03-12T12:30:00.000Z;7;",
@@ -40,20 +41,20 @@ BEAM_VALUES = [
 ]
 
 
-def beam_records(spark):
-    rows = [(i + 1, v) for i, v in enumerate(BEAM_VALUES)]
+def small_feed(spark):
+    rows = [(i + 1, v) for i, v in enumerate(SMALL_FEED)]
     return spark.createDataFrame(rows, "seq long, value string")
 
 
-def test_beam_filter_keeps_two_of_four(spark):
-    parsed = rd.parse_wire(beam_records(spark)).orderBy("seq").collect()
+def test_filter_keeps_two_of_four(spark):
+    parsed = rd.parse_wire(small_feed(spark)).orderBy("seq").collect()
     assert [r.status for r in parsed] == ["ok", "non_positive", "empty", "ok"]
     assert parsed[0].ts == dt.datetime(2024, 1, 1)
     assert parsed[1].ts == dt.datetime(2024, 1, 2, 12, 30)
 
 
-def test_beam_explode_gives_nine_samples_unfiltered(spark):
-    parsed = rd.parse_wire(beam_records(spark))
+def test_explode_gives_nine_samples_unfiltered(spark):
+    parsed = rd.parse_wire(small_feed(spark))
     samples = rd.explode_speeds(parsed.select("sensor_id", "speeds"), ["sensor_id"]).collect()
     got = sorted((r.sensor_id, r.speed) for r in samples)
     assert got == sorted([("1", 32.2)] * 3 + [("1", 12.2)] * 3 + [("7", -12.2), ("7", 99.2), ("7", 0.0)])
@@ -67,8 +68,8 @@ def test_kmh_and_average(spark):
     assert {r.sensor_id: r.avg_speed for r in avgs} == {1: 2.5, 2: 2.5, 3: 2.5, 4: 2.5}
 
 
-def test_beam_records_route_report(spark):
-    parsed = rd.parse_wire(beam_records(spark), trim_trailing=True)
+def test_small_feed_route_report(spark):
+    parsed = rd.parse_wire(small_feed(spark), trim_trailing=True)
     samples = win.reading_samples(parsed, ["ts", "sensor_id"])
     sensors = win.tumbling_average(samples).collect()
     route = win.route_average(win.tumbling_average(samples)).collect()
@@ -77,6 +78,7 @@ def test_beam_records_route_report(spark):
     assert math.isclose(sensors[0].avg_speed, 79.92) and math.isclose(route[0].route_avg, 79.92)
 
 
+# Made-up wire lines covering each way a line can be odd; "T" stands for a valid instant.
 @pytest.mark.parametrize("line,status,int_status", [
     ("T;1;1.0;2.0", "ok", "ok"),
     ("T;1;", "empty", "empty"),
@@ -119,7 +121,7 @@ def test_nanosecond_instants_truncate_to_microseconds(spark):
     assert rd.parse_wire(df).first().ts == dt.datetime(2024, 1, 1, 0, 0, 0, 123456)
 
 
-# Scenarios from the reference's continuous-query tests, with fixed timestamps.
+# Continuous-monitor scenarios with fixed timestamps.
 
 def test_steady_then_faster(spark):
     rows = [(t, 1, [1, 1, 1]) for t in range(30)] + [(30, 1, [2, 2, 2])]

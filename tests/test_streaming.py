@@ -53,7 +53,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,table,finishes", CASES, ids=[c[0] for c in CASES])
-def test_split_and_restart_match_reference(spark, data_dir, tmp_path, name, table, finishes):
+def test_split_and_restart_match_duckdb_sql(spark, data_dir, tmp_path, name, table, finishes):
     base = os.path.join(data_dir, "sf0.001")
     src = tmp_path / "in"
     src.mkdir()
