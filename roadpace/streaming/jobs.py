@@ -60,6 +60,8 @@ def _tumbling_job(spark, name, stream, prepare, order, sensor_type, lists=False,
     windows = ClosedWindows(sink, sensor_type, lists=lists)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return  # a no-data batch moves no watermark and closes nothing
         batch = prepare(batch).persist()
         if extra is not None:
             extra(batch, batch_id, sink)
@@ -159,6 +161,8 @@ def _rolling_job(spark, name, stream, prepare, order, sample_cols, sample_schema
     emitter = RollingEmitter(sink, sample_schema, sample_order, with_spread)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch = prepare(batch).persist()
         stamped, before, after = clock.stamp(batch, batch_id, order, "ts", F.col("_used"))
         kept = stamped.filter(F.col("_used") & ~wm.late_for_sample(F.col("ts"), F.col("watermark")))
@@ -222,6 +226,9 @@ def ingest_sensor_records_stream(spark: SparkSession, base: str, folder: str | N
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        if batch.isEmpty():
+            batch.unpersist()
+            return
         sink.write(batch.select("topic", "partition", "offset", *PARSED_COLUMNS), "readings", batch_id)
         _write_rejects(batch, batch_id, sink)
         batch.unpersist()
@@ -250,6 +257,9 @@ def ingest_line_files_stream(spark: SparkSession, base: str, folder: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        if batch.isEmpty():
+            batch.unpersist()
+            return
         sink.write(batch.select("file_path", "line_no", *PARSED_COLUMNS), "readings", batch_id)
         rejects = batch.filter(F.col("status") == wire.STATUS_MALFORMED).select("file_path", "line_no", "line", "reason")
         sink.write(rejects, "rejects", batch_id)
@@ -280,6 +290,8 @@ def stream_processing_time_average(spark: SparkSession, base: str, interval: str
         F.get(fields, 1).alias("sensor_id"), F.explode(wire.to_doubles(speeds_text)).alias("speed"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         out = batch.groupBy("sensor_id").agg(F.avg("speed").alias("avg_speed"), F.count("*").alias("n_speeds"))
         out = out.select(F.lit(batch_id).cast("long").alias("fetch_no"), F.current_timestamp().alias("fetched_at"),
                          "sensor_id", "avg_speed", "n_speeds")
