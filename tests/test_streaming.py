@@ -34,9 +34,15 @@ def split_table(base, name, folder, pieces):
 
 
 def stage(paths, upto):
-    for path, part in paths[:upto]:
+    """Write the first ``upto`` files; the file source picks files up in order
+    of modification time, so each file gets a distinct, increasing one."""
+    import time
+
+    start = int(time.time()) - 3600
+    for i, (path, part) in enumerate(paths[:upto]):
         if not os.path.exists(path):
             pq.write_table(part, path)
+            os.utime(path, (start + i, start + i))
 
 
 CASES = [
