@@ -33,22 +33,15 @@ def parse_instant(text: Column) -> Column:
     """ISO-8601 UTC instant text -> timestamp, finer than microseconds truncated.
 
     Null when the text is not such an instant, including impossible dates and
-    times.  The seconds part is read with an explicit ``+00:00`` offset so the
-    result does not depend on the session time zone.
+    times.  The pattern check fixes the layout, so the seconds part is a
+    19-character prefix, read by a cast with an explicit ``Z`` (independent of
+    the session time zone), and the fraction digits sit between position 21
+    and the final ``Z``.
     """
-    well_formed = text.rlike(ISO_INSTANT)
-    seconds = F.try_to_timestamp(
-        F.concat(F.substring(text, 1, 19), F.lit("+00:00")),
-        F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"),
-    )
-    fraction = F.regexp_extract(text, r"\.([0-9]+)Z$", 1)
-    micros = F.when(fraction == "", F.lit(0)).otherwise(
-        F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("long")
-    )
-    return F.when(
-        well_formed & seconds.isNotNull(),
-        F.timestamp_micros(F.unix_micros(seconds) + micros),
-    )
+    seconds = F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp")
+    digits = F.substring(text, 21, F.length(text) - 21)
+    micros = F.when(F.length(text) > 20, F.rpad(F.substring(digits, 1, 6), 6, "0").try_cast("long")).otherwise(F.lit(0))
+    return F.when(text.rlike(ISO_INSTANT), F.timestamp_micros(F.unix_micros(seconds) + micros))
 
 
 def is_number(field: Column) -> Column:
