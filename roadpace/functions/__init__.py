@@ -10,13 +10,14 @@ from .wire import (
     STATUS_NON_POSITIVE,
     STATUS_OK,
     all_positive,
-    any_bad_number,
+    any_non_positive_dense,
+    speed_list_ok,
+    speed_part,
+    speed_texts,
     any_non_positive,
     int_id,
     parse_instant,
-    speed_fields,
     split_fields,
-    to_doubles,
     trim_trailing_separators,
 )
 
@@ -28,7 +29,10 @@ __all__ = [
     "STATUS_NON_POSITIVE",
     "STATUS_OK",
     "all_positive",
-    "any_bad_number",
+    "any_non_positive_dense",
+    "speed_list_ok",
+    "speed_part",
+    "speed_texts",
     "any_non_positive",
     "double_text",
     "duration_micros",
@@ -39,9 +43,7 @@ __all__ = [
     "lag_ms",
     "parse_instant",
     "plus_micros",
-    "speed_fields",
     "split_fields",
-    "to_doubles",
     "trim_trailing_separators",
     "truncate_ms",
     "two_decimals",

@@ -13,15 +13,21 @@ from pyspark.sql import functions as F
 
 # An ISO-8601 UTC instant: date, 'T', time with seconds, optional 1-9 digit
 # fraction, 'Z'.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
 # A decimal number as the JVM's double parser reads it: optional sign, digits
 # with an optional point (or a point and digits), optional exponent; NaN and
 # Infinity are numbers too.
-DECIMAL_NUMBER = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
+NUMBER = r"[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)"
+DECIMAL_NUMBER = rf"^{NUMBER}\z"
+
+# The speed part of a line (everything after the second ';'): empty, or
+# numbers separated by ';'.  ``\z`` is the very end: ``$`` would also accept
+# a trailing line terminator.
+SPEED_LIST = rf"^(?:{NUMBER}(?:;{NUMBER})*)?\z"
 
 # An integer sensor id: optional sign and ASCII digits (range is checked apart).
-INT_ID = r"^[+-]?[0-9]+$"
+INT_ID = r"^[+-]?[0-9]+\z"
 
 STATUS_OK = "ok"
 STATUS_EMPTY = "empty"
@@ -58,20 +64,18 @@ def split_fields(line: Column) -> Column:
     return F.split(line, ";", -1)
 
 
-def speed_fields(fields: Column) -> Column:
-    """Fields from the third on; a lone empty field after the id is no speed."""
-    rest = F.when(F.size(fields) > 2, F.slice(fields, 3, F.size(fields) - 2)).otherwise(
-        F.array().cast("array<string>")
-    )
-    return F.when((F.size(rest) == 1) & (F.get(rest, 0) == ""), F.array().cast("array<string>")).otherwise(rest)
+def speed_part(line: Column) -> Column:
+    """Text after the second ';' ("" when there is none, or only an empty field)."""
+    return F.regexp_extract(line, r"(?s)^[^;]*;[^;]*;(.*)\z", 1)
 
 
-def any_bad_number(fields: Column) -> Column:
-    return F.exists(fields, lambda x: ~x.rlike(DECIMAL_NUMBER))
+def speed_list_ok(part: Column) -> Column:
+    """Every speed field of the speed part is a number (one regex per line)."""
+    return part.rlike(SPEED_LIST)
 
 
-def to_doubles(fields: Column) -> Column:
-    return F.transform(fields, lambda x: x.try_cast("double"))
+def speed_texts(part: Column) -> Column:
+    return F.when(part == "", F.array().cast("array<string>")).otherwise(F.split(part, ";", -1))
 
 
 def int_id(text: Column) -> Column:
@@ -88,6 +92,12 @@ def any_non_positive(speeds: Column) -> Column:
     return F.exists(speeds, lambda v: (v <= 0) | F.isnan(v))
 
 
+def any_non_positive_dense(speeds: Column) -> Column:
+    """:func:`any_non_positive` for lists without nulls, with array functions that
+    compile to JVM code (NaN sorts above every number and equals itself)."""
+    return (F.array_min(speeds) <= 0) | F.array_contains(speeds, F.lit(float("nan")))
+
+
 def all_positive(speeds: Column) -> Column:
     """Non-null, non-empty list whose elements are all non-null, not NaN and > 0."""
     return (

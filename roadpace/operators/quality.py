@@ -65,14 +65,11 @@ def accepted_by_consumer(value_col: str = "value"):
     """The event-time consumer's acceptance test: at least three fields, some
     field from the third on non-empty, and every one of them a number > 0 (NaN
     is not; the instant is not checked)."""
-    fields = F.split(F.col(value_col), ";", -1)
-    rest = F.when(F.size(fields) > 2, F.slice(fields, 3, F.size(fields) - 2)).otherwise(F.array().cast("array<string>"))
-    return (
-        F.col(value_col).isNotNull()
-        & (F.size(fields) >= 3)
-        & F.exists(rest, lambda x: x != "")
-        & F.forall(rest, lambda x: x.rlike(wire.DECIMAL_NUMBER) & (x.try_cast("double") > 0) & ~F.isnan(x.try_cast("double")))
-    )
+    value = F.col(value_col)
+    part = wire.speed_part(value)
+    speeds = wire.speed_texts(part).cast("array<double>")
+    numeric = value.isNotNull() & (part != "") & wire.speed_list_ok(part)
+    return F.when(numeric, ~wire.any_non_positive_dense(speeds)).otherwise(F.lit(False))
 
 
 def record_audit(records: DataFrame) -> DataFrame:

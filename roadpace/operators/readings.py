@@ -34,16 +34,14 @@ def parse_wire(df: DataFrame, value: str = "value", id_type: str = "string",
     line = F.col(value)
     if trim_trailing:
         line = wire.trim_trailing_separators(line)
-    fields = wire.split_fields(line)
-    parsed = df.withColumn("_fields", fields)
+    parsed = df.withColumns({"_fields": wire.split_fields(line), "_part": wire.speed_part(line)})
     f = F.col("_fields")
-    speeds_text = wire.speed_fields(f)
     id_text = F.get(f, 1)
     sensor = wire.int_id(id_text) if id_type == "int" else id_text
     parsed = parsed.withColumns({
         "_ts": wire.parse_instant(F.get(f, 0)),
         "_id": sensor,
-        "_speed_text": speeds_text,
+        "_speeds_ok": wire.speed_list_ok(F.col("_part")),
     })
     reason = (
         F.when(F.col(value).isNull(), F.lit(REASON_NULL_VALUE))
@@ -52,19 +50,21 @@ def parse_wire(df: DataFrame, value: str = "value", id_type: str = "string",
     )
     if id_type == "int":
         reason = reason.when(F.col("_id").isNull(), F.lit(REASON_BAD_ID))
-    reason = reason.when(wire.any_bad_number(F.col("_speed_text")), F.lit(REASON_BAD_SPEED))
-    parsed = parsed.withColumn("reason", reason).withColumn("_speeds", wire.to_doubles(F.col("_speed_text")))
+    reason = reason.when(~F.col("_speeds_ok"), F.lit(REASON_BAD_SPEED))
+    parsed = parsed.withColumn("reason", reason)
     malformed = F.col("reason").isNotNull()
+    # Validated text only: one array cast, no per-element expression.
+    parsed = parsed.withColumn("_speeds", F.when(~malformed, wire.speed_texts(F.col("_part")).cast("array<double>")))
     status = (
         F.when(malformed, F.lit(wire.STATUS_MALFORMED))
         .when(F.size("_speeds") == 0, F.lit(wire.STATUS_EMPTY))
-        .when(wire.any_non_positive(F.col("_speeds")), F.lit(wire.STATUS_NON_POSITIVE))
+        .when(wire.any_non_positive_dense(F.col("_speeds")), F.lit(wire.STATUS_NON_POSITIVE))
         .otherwise(F.lit(wire.STATUS_OK))
     )
     parsed = parsed.withColumns({
         "_out_ts": F.when(~malformed, F.col("_ts")),
         "_out_id": F.when(~malformed, F.col("_id")),
-        "_out_speeds": F.when(~malformed, F.col("_speeds")),
+        "_out_speeds": F.col("_speeds"),
         "_out_status": status,
     })
     # The parsed columns leave through a one-row generator.  Filters on them

@@ -49,18 +49,23 @@ def realtime_poll_average(spark: SparkSession, base: str, group: str = REALTIME_
     common.open_tables(spark)
     recs = common.records(spark, base, columns=["topic", "partition", "offset", "value"])
     delivered = pl.deliveries(_polls(spark, base, group), recs)
-    fields = wire.split_fields(F.col("value"))
-    speeds_text = wire.speed_fields(fields)
-    usable = F.col("value").isNotNull() & (F.size(fields) >= 2) & ~wire.any_bad_number(speeds_text)
-    samples = delivered.filter(usable).select(
-        "poll_id", "polled_at", F.get(fields, 1).alias("sensor_id"),
-        F.explode(wire.to_doubles(speeds_text)).alias("speed"),
-    )
+    samples = delivered.select("poll_id", "polled_at", *raw_speeds(F.col("value")))
     return samples.groupBy("poll_id", "sensor_id").agg(
         F.min("polled_at").alias("polled_at"), F.avg("speed").alias("avg_speed"), F.count("*").alias("n_speeds")
     ).select("poll_id", "polled_at", "sensor_id", "avg_speed", "n_speeds")
 
 
+def raw_speeds(value):
+    """(sensor_id, speed) per speed of a line, unvalidated beyond the split: a
+    record with a null value, fewer than two fields or a non-numeric speed field
+    gives no rows; negatives, zeros and NaN are kept."""
+    fields = wire.split_fields(value)
+    part = wire.speed_part(value)
+    usable = value.isNotNull() & (F.size(fields) >= 2) & wire.speed_list_ok(part)
+    speeds = F.when(usable, wire.speed_texts(part).cast("array<double>"))
+    return [F.get(fields, 1).alias("sensor_id"), F.explode(speeds).alias("speed")]
+
+
 def _buffered(spark: SparkSession, base: str) -> DataFrame:
     """Valid readings as the event-time consumer buffers them, tagged with the
     flush that emitted them."""

@@ -22,6 +22,7 @@ from ..functions import timecols, wire
 from ..operators import readings as rd
 from ..operators import watermark as wm
 from ..plans import common, sql_parts
+from ..plans.consumer import raw_speeds
 from ..sources import tables
 from .clock import EventClock
 from .emitters import ClosedWindows, RollingEmitter
@@ -283,11 +284,7 @@ def stream_processing_time_average(spark: SparkSession, base: str, interval: str
     """
     sink = StreamSink(spark, "stream_processing_time_average", folder)
     stream = stream_table(spark, base, "sensor_records", max_files)
-    fields = wire.split_fields(F.col("value"))
-    speeds_text = wire.speed_fields(fields)
-    usable = F.col("value").isNotNull() & (F.size(fields) >= 2) & ~wire.any_bad_number(speeds_text)
-    samples = stream.filter(usable).select(
-        F.get(fields, 1).alias("sensor_id"), F.explode(wire.to_doubles(speeds_text)).alias("speed"))
+    samples = stream.select(*raw_speeds(F.col("value")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

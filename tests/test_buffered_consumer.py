@@ -1,7 +1,9 @@
 """The buffered event-time consumer jobs against a poll-by-poll Python model."""
 
+import datetime as dt
 import math
 import os
+import re
 from collections import defaultdict
 
 import duckdb
@@ -10,14 +12,16 @@ import pytest
 from roadpace import plans
 from roadpace.functions.wire import DECIMAL_NUMBER, ISO_INSTANT
 
-import re
-import datetime as dt
-
 WINDOW_US = 30_000_000
 
 
+def _full(pattern, text):
+    """Full match of a JVM pattern written as ``^...\\z`` with Python's ``re``."""
+    return re.fullmatch(pattern[1:-2], text) is not None
+
+
 def _instant_us(text):
-    if not re.match(ISO_INSTANT, text):
+    if not _full(ISO_INSTANT, text):
         return None
     try:
         base = dt.datetime.strptime(text[:19], "%Y-%m-%dT%H:%M:%S").replace(tzinfo=dt.timezone.utc)
@@ -38,7 +42,7 @@ def _valid(value):
     rest = fields[2:]
     if rest == [""]:
         rest = []
-    if ts is None or any(not re.match(DECIMAL_NUMBER, x) for x in rest) or not rest:
+    if ts is None or any(not _full(DECIMAL_NUMBER, x) for x in rest) or not rest:
         return None
     speeds = [float(x) for x in rest]
     if any(math.isnan(v) or v <= 0 for v in speeds):
