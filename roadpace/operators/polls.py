@@ -129,7 +129,7 @@ def flushed_readings(valid: DataFrame, size: str | int = WINDOW) -> DataFrame:
     """
     size_us = timecols.duration_micros(size)
     # Used twice (summary and join back): materialise once in the checkpoint folder.
-    valid = reliable_checkpoint(valid)
+    valid = reliable_checkpoint(valid, "buffered-deliveries")
     summary = valid.groupBy("member_id", "poll_id").agg(
         F.unix_micros(F.min_by("ts", F.struct("partition", "offset"))).alias("first_us"),
         F.unix_micros(F.max("ts")).alias("max_us"),

@@ -64,11 +64,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
-
-    Used where a job reads an expensive intermediate more than once; the files
-    sit in the shared checkpoint folder, so losing an executor does not lose them.
+def reliable_checkpoint(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Materialise ``df`` as Parquet in a fresh folder under the session's
+    checkpoint folder and return a DataFrame reading it back.
+
+    Used where a job reads an expensive intermediate more than once: the
+    intermediate is computed once, its lineage is cut, and the files sit in
+    the shared checkpoint folder, so losing an executor does not lose them.
+    Readers of the copy scan only the columns they use.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
