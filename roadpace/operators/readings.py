@@ -90,6 +90,20 @@ def keep_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFram
     return df.select(F.inline(rows))
 
 
+def as_readings(df: DataFrame, ts: str = "ts", sensor_id: str = "sensor_id", speeds: str = "speeds",
+                seq: str | None = None, id_type: str = "int") -> DataFrame:
+    """Adapt any batch or streaming table of already typed readings to the
+    reading layout ``(seq, ts, sensor_id, speeds)`` without parsing text."""
+    cols = [
+        F.col(ts).cast("timestamp").alias("ts"),
+        F.col(sensor_id).cast("int" if id_type == "int" else "string").alias("sensor_id"),
+        F.col(speeds).cast("array<double>").alias("speeds"),
+    ]
+    if seq is not None:
+        cols.insert(0, F.col(seq).cast("long").alias("seq"))
+    return df.select(*cols)
+
+
 def clean_file_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Strip a leading byte-order mark and a trailing carriage return, then drop
     blank lines and ``#`` comments."""

@@ -1,0 +1,49 @@
+"""Seeded sensor readings for load tests and demos.
+
+Each reading draws a sensor, whether it is empty, and its speeds from hashes
+of (seed, reading number, speed position), so the same arguments always give
+the same table, on any cluster and after any retry.  Speeds are uniform in
+``[lo, hi)`` m/s with two decimals and are negated with ``p_negative``; a
+reading is empty with ``p_empty``.  Reading ``i`` is stamped ``start + i * gap``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions import timecols
+
+
+def _unit(*parts) -> F.Column:
+    """A deterministic draw in [0, 1) from a hash of the given columns."""
+    return F.pmod(F.xxhash64(*parts), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+
+
+def generate_readings(spark: SparkSession, n: int, sensors: int = 2, values: int = 3, lo: float = 0.0,
+                      hi: float = 20.0, gap: str = "1500 milliseconds", p_negative: float = 0.1,
+                      p_empty: float = 0.08, seed: int = 0,
+                      start: dt.datetime = dt.datetime(2026, 5, 4, 6, 0, tzinfo=dt.timezone.utc),
+                      partitions: int | None = None) -> DataFrame:
+    """``n`` readings ``(seq, ts, sensor_id, speeds)`` with speeds in m/s."""
+    gap_us = timecols.duration_micros(gap)
+    start_us = int(start.timestamp() * 1_000_000)
+    seq = F.col("id")
+    s = F.lit(seed)
+    positions = F.sequence(F.lit(0), F.lit(values - 1))
+
+    def speed(i):
+        magnitude = F.round(F.lit(lo) + (F.lit(hi) - F.lit(lo)) * _unit(s, seq, i, F.lit("v")), 2)
+        sign = F.when(_unit(s, seq, i, F.lit("n")) < F.lit(p_negative), F.lit(-1.0)).otherwise(F.lit(1.0))
+        return sign * magnitude
+
+    empty = _unit(s, seq, F.lit("e")) < F.lit(p_empty)
+    base = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
+    return base.select(
+        seq.alias("seq"),
+        F.timestamp_micros(F.lit(start_us) + seq * F.lit(gap_us)).alias("ts"),
+        F.pmod(F.xxhash64(s, seq, F.lit("s")), F.lit(sensors)).cast("int").alias("sensor_id"),
+        F.when(empty, F.array().cast("array<double>")).otherwise(F.transform(positions, speed)).alias("speeds"),
+    )

@@ -241,3 +241,28 @@ def test_automatic_buckets_do_not_change_results(spark, data_dir):
     assert a.keys() == b.keys() and len(a) > 1000
     for key, values in a.items():
         assert all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip(values, b[key]))
+
+
+def test_generated_readings_are_seeded_and_shaped(spark):
+    from roadpace.sources.generator import generate_readings
+
+    a = generate_readings(spark, 2000, sensors=10, values=3, lo=0, hi=100, p_negative=0.3, p_empty=0.1, seed=7)
+    b = generate_readings(spark, 2000, sensors=10, values=3, lo=0, hi=100, p_negative=0.3, p_empty=0.1, seed=7)
+    rows = a.orderBy("seq").collect()
+    assert rows == b.orderBy("seq").collect()
+    assert {r.sensor_id for r in rows} == set(range(10))
+    empty = sum(1 for r in rows if not r.speeds)
+    assert 120 < empty < 280
+    speeds = [v for r in rows for v in r.speeds]
+    negative = sum(1 for v in speeds if v < 0) / len(speeds)
+    assert 0.25 < negative < 0.35
+    assert all(abs(v) < 100 and round(v, 2) == v for v in speeds)
+    assert all(len(r.speeds) in (0, 3) for r in rows)
+    parsed = rd.parse_wire(rd.encode_readings(a, 2).select("line"), value="line", id_type="int")
+    assert parsed.filter("status = 'malformed'").count() == 0
+
+
+def test_as_readings_adapts_typed_tables(spark):
+    df = spark.createDataFrame([(5, T0, "17", [1, 2])], "n long, at timestamp, sid string, v array<int>")
+    row = rd.as_readings(df, ts="at", sensor_id="sid", speeds="v", seq="n").first()
+    assert (row.seq, row.sensor_id, row.speeds) == (5, 17, [1.0, 2.0])
