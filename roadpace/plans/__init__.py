@@ -27,6 +27,7 @@ from .ingest import (
     status_counts_by_sensor,
 )
 from .monitor import (
+    alert_episodes,
     alert_report_lines,
     instant_route_average,
     latest_rolling_average,
@@ -63,6 +64,7 @@ from .storage import (
 )
 
 __all__ = [
+    "alert_episodes",
     "alert_report_lines",
     "anchored_sensor_average",
     "assign_event_time",
