@@ -50,10 +50,6 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT), F.timestamp_micros(F.unix_micros(seconds) + micros))
 
 
-def is_number(field: Column) -> Column:
-    return field.rlike(DECIMAL_NUMBER)
-
-
 def trim_trailing_separators(line: Column) -> Column:
     """Drop trailing ';' as a splitter that discards trailing empty fields does."""
     return F.regexp_replace(line, ";+$", "")

@@ -20,9 +20,6 @@ from ..functions import timecols
 from ..session import reliable_checkpoint
 from ..functions.timecols import WINDOW
 
-POLL_KEY = ["poll_id", "partition"]
-
-
 POLL_COLUMNS = ["poll_id", "group_id", "member_id", "polled_at", "topic", "partition", "first_offset", "last_offset"]
 
 
@@ -136,7 +133,3 @@ def flushed_readings(valid: DataFrame, size: str | int = WINDOW) -> DataFrame:
     )
     flushes = summary.groupBy("member_id").applyInPandas(_assign_flushes(size_us), _FLUSH_SCHEMA)
     return valid.join(flushes, ["member_id", "poll_id"])
-
-
-def flush_bounds(buffered: DataFrame) -> DataFrame:
-    return buffered.groupBy("member_id", "flush_no").agg(F.min("ts").alias("t0"), F.max("ts").alias("t1"))

@@ -160,11 +160,6 @@ def append_audit(spark: SparkSession, base: str, out: str) -> None:
     record_audit(spark, base).write.mode("append").parquet(out)
 
 
-def is_ok(status: str = "status"):
-    return F.col(status) == wire.STATUS_OK
-
-
-
 # ----------------------------------------------------------------- jobs that write their tables
 
 def land_typed_readings(spark: SparkSession, base: str, out: str) -> None:
