@@ -82,3 +82,26 @@ def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], sink: Stre
         .start()
     )
     query.awaitTermination()
+
+
+def start(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, fmt: str = "parquet",
+          mode: str = "append", wait: bool = False):
+    """Start a streaming DataFrame into a file sink with a checkpoint.
+
+    The checkpoint records source offsets and state, so a restart resumes where
+    the previous run committed and the sink never holds a batch twice.
+    ``trigger`` is a ``DataStreamWriter.trigger`` keyword set, e.g.
+    ``{"processingTime": "30 seconds"}`` or ``{"availableNow": True}``.
+    """
+    use_utc(df.sparkSession)
+    writer = (
+        df.writeStream.format(fmt)
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode(mode)
+        .trigger(**(trigger or {"availableNow": True}))
+    )
+    query = writer.start()
+    if wait:
+        query.awaitTermination()
+    return query

@@ -129,3 +129,23 @@ def test_buffered_stream_flushes_each_route_like_the_consumer(spark, data_dir, t
     assert got_k.keys() == want.keys()
     for key, value in want.items():
         assert math.isclose(got_k[key], value, rel_tol=1e-9)
+
+
+def test_start_resumes_without_repeating_rows(spark, data_dir, tmp_path):
+    """A parsed record stream written with ``start`` twice over growing input
+    holds each record exactly once."""
+    from roadpace.operators import readings as rd
+    from roadpace.streaming.runner import start, stream_table
+
+    base = os.path.join(data_dir, "sf0.001")
+    src = tmp_path / "in"
+    src.mkdir()
+    paths = split_table(base, "sensor_records", str(src), 3)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stage(paths, 1)
+    start(rd.parse_wire(stream_table(spark, str(src), "sensor_records")), out, ck, wait=True)
+    stage(paths, 3)
+    start(rd.parse_wire(stream_table(spark, str(src), "sensor_records")), out, ck, wait=True)
+    written = spark.read.parquet(out)
+    expected = sum(part.num_rows for _, part in paths)
+    assert written.count() == expected
