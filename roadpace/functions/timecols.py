@@ -41,14 +41,17 @@ def floor_to(ts: Column, size_micros: int) -> Column:
 
 
 def window_start(ts: Column, size: str | int = WINDOW) -> Column:
+    """Start of the epoch-aligned window of ``size`` holding ``ts``."""
     return floor_to(ts, duration_micros(size))
 
 
 def plus_micros(ts: Column, micros: int | Column) -> Column:
+    """``ts`` shifted by a number of microseconds."""
     return F.timestamp_micros(F.unix_micros(ts) + micros)
 
 
 def truncate_ms(ts: Column) -> Column:
+    """``ts`` truncated to the millisecond."""
     return floor_to(ts, MICROS_PER_MS)
 
 

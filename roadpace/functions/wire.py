@@ -71,6 +71,7 @@ def speed_list_ok(part: Column) -> Column:
 
 
 def speed_texts(part: Column) -> Column:
+    """The speed part split into its fields; an empty part has none."""
     return F.when(part == "", F.array().cast("array<string>")).otherwise(F.split(part, ";", -1))
 
 

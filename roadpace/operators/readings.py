@@ -152,6 +152,7 @@ def is_valid_typed(readings_id: str = "sensor_id", ts: str = "ts", speeds: str =
 
 
 def valid_typed(readings: DataFrame) -> DataFrame:
+    """Typed readings usable for averages (see :func:`is_valid_typed`)."""
     return readings.filter(is_valid_typed())
 
 
@@ -177,6 +178,7 @@ def explode_speeds(readings: DataFrame, keep: list[str] | None = None) -> DataFr
 
 
 def to_kmh(speed: Column) -> Column:
+    """A speed in m/s as km/h."""
     return speed * F.lit(KMH_PER_MS)
 
 

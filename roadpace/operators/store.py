@@ -76,5 +76,6 @@ def write_store_batch(averages: DataFrame, path: str, batch_id: int) -> None:
 
 
 def next_batch_id(store: DataFrame) -> int:
+    """The batch id a new merge into ``store`` takes: one past the highest so far."""
     row = store.agg(F.max("batch_id")).first()
     return int(row[0]) + 1 if row and row[0] is not None else 1

@@ -39,6 +39,7 @@ def reading_samples(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def with_window(samples: DataFrame, size: str | int = WINDOW, ts: str = "ts") -> DataFrame:
+    """Add the epoch-aligned ``[window_start, window_end)`` holding each row's ``ts``."""
     size_us = timecols.duration_micros(size)
     start = timecols.floor_to(F.col(ts), size_us)
     return samples.withColumns({"window_start": start, "window_end": timecols.plus_micros(start, size_us)})

@@ -15,6 +15,7 @@ MAX_SKEW = "5 seconds"
 
 
 def open_tables(spark: SparkSession) -> None:
+    """Prepare a session for the jobs: event times are UTC instants."""
     use_utc(spark)
 
 
@@ -28,14 +29,17 @@ def records(spark: SparkSession, base: str, topic: str | None = None, columns=No
 
 
 def typed(spark: SparkSession, base: str, columns=None) -> DataFrame:
+    """Distinct typed readings (reading_id plus ``columns``, all by default)."""
     return tables.distinct_readings(tables.read_table(spark, base, "typed_readings"), columns)
 
 
 def lines(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct file lines: a file read twice counts once."""
     return tables.distinct_lines(tables.read_table(spark, base, "line_files"))
 
 
 def sites(spark: SparkSession, base: str) -> DataFrame:
+    """The sensor register's id-to-route mapping."""
     return tables.read_table(spark, base, "sensor_sites").select("sensor_id", "route_code")
 
 

@@ -70,6 +70,7 @@ def ingest_line_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def land_line_files(spark: SparkSession, base: str, out: str) -> None:
+    """Write file lines as typed readings, and malformed lines with their raw text and reason to a reject table."""
     common.open_tables(spark)
     parsed = file_readings(common.lines(spark, base)).cache()
     good, rejects = quality.split_malformed(parsed)
@@ -93,16 +94,19 @@ def dedupe_redelivered_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_empty_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Typed readings that carry at least one speed (a null element still counts as one)."""
     common.open_tables(spark)
     return rd.drop_empty(common.typed(spark, base)).select("reading_id", "sensor_id", "ts", "speeds")
 
 
 def keep_all_positive_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Typed readings whose speeds are all present, not NaN and above zero; one bad speed drops the reading."""
     common.open_tables(spark)
     return rd.keep_all_positive(common.typed(spark, base)).select("reading_id", "sensor_id", "ts", "speeds")
 
 
 def explode_speeds(spark: SparkSession, base: str) -> DataFrame:
+    """One row per speed of each typed reading, with its position, as stored and unvalidated."""
     common.open_tables(spark)
     readings = common.typed(spark, base).select("reading_id", "ts", "sensor_id", "speeds")
     return rd.explode_speeds(readings, ["reading_id", "ts", "sensor_id"]).select(
@@ -111,6 +115,7 @@ def explode_speeds(spark: SparkSession, base: str) -> DataFrame:
 
 
 def speeds_to_kmh(spark: SparkSession, base: str) -> DataFrame:
+    """Each typed reading with its speeds converted from m/s to km/h, order and nulls kept."""
     common.open_tables(spark)
     return common.typed(spark, base).select(
         "reading_id", "sensor_id", "ts", rd.speeds_to_kmh(F.col("speeds")).alias("speeds_kmh")
@@ -157,6 +162,7 @@ def record_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def append_audit(spark: SparkSession, base: str, out: str) -> None:
+    """Append the envelopes of accepted records to a durable audit table."""
     record_audit(spark, base).write.mode("append").parquet(out)
 
 

@@ -184,6 +184,7 @@ def windowed_speed_lists(spark: SparkSession, base: str) -> DataFrame:
 
 
 def file_samples(spark: SparkSession, base: str) -> DataFrame:
+    """km/h samples of the valid lines of the text files (trailing ';' trimmed)."""
     parsed = ingest.file_readings(common.lines(spark, base), trim_trailing=True)
     return win.reading_samples(parsed, ["ts", "sensor_id"])
 

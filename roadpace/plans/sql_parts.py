@@ -75,6 +75,7 @@ TYPED_SAMPLES = """ts_samples AS (
 
 
 def window_cols(ts: str = "ts", size_us: int = 30_000_000) -> str:
+    """DuckDB: epoch-aligned window start and end of ``ts``."""
     start = f"make_timestamp(epoch_us({ts}) - (epoch_us({ts}) % {size_us} + {size_us}) % {size_us})"
     return f"{start} AS window_start, {start} + INTERVAL {size_us} MICROSECONDS AS window_end"
 
@@ -91,4 +92,5 @@ def instant_expr(text: str) -> str:
 
 
 def route_of(sensor_avgs: str) -> str:
+    """DuckDB: route average and sensor count per window of a sensor-average relation."""
     return f"SELECT window_start, window_end, avg(avg_speed) AS route_avg, count(*) AS n_sensors FROM {sensor_avgs} GROUP BY ALL"

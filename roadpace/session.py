@@ -18,6 +18,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", app: str = "roadpace", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
+    """A session configured for the jobs: UTC, adaptive execution with skew-join handling, UI off."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app)

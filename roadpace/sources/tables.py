@@ -89,6 +89,7 @@ READING_KEY = ["reading_id"]
 
 
 def table_path(base: str, name: str) -> str:
+    """Location of one table of the feed under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

@@ -37,11 +37,13 @@ RECORD_ORDER = ["timestamp", "partition", "offset"]
 
 
 def typed_stream(spark: SparkSession, base: str, max_files: int | None) -> DataFrame:
+    """Typed readings as a stream, repeated reading ids dropped with bounded state."""
     stream = stream_table(spark, base, "typed_readings", max_files)
     return stream.withWatermark("arrived_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(tables.READING_KEY)
 
 
 def record_stream(spark: SparkSession, base: str, max_files: int | None, topic: str | None = common.MAIN_TOPIC) -> DataFrame:
+    """Broker records as a stream (one topic by default), redeliveries dropped with bounded state."""
     stream = stream_table(spark, base, "sensor_records", max_files)
     if topic is not None:
         stream = stream.filter(F.col("topic") == topic)
