@@ -1,51 +1 @@
-"""Column-level building blocks: wire parsing, time arithmetic, text rendering."""
-
-from .text import double_text, iso_millis, two_decimals
-from .timecols import duration_micros, epoch_ms, floor_to, lag_ms, plus_micros, truncate_ms, window_start
-from .wire import (
-    DECIMAL_NUMBER,
-    ISO_INSTANT,
-    STATUS_EMPTY,
-    STATUS_MALFORMED,
-    STATUS_NON_POSITIVE,
-    STATUS_OK,
-    all_positive,
-    any_non_positive_dense,
-    speed_list_ok,
-    speed_part,
-    speed_texts,
-    any_non_positive,
-    int_id,
-    parse_instant,
-    split_fields,
-    trim_trailing_separators,
-)
-
-__all__ = [
-    "DECIMAL_NUMBER",
-    "ISO_INSTANT",
-    "STATUS_EMPTY",
-    "STATUS_MALFORMED",
-    "STATUS_NON_POSITIVE",
-    "STATUS_OK",
-    "all_positive",
-    "any_non_positive_dense",
-    "speed_list_ok",
-    "speed_part",
-    "speed_texts",
-    "any_non_positive",
-    "double_text",
-    "duration_micros",
-    "epoch_ms",
-    "floor_to",
-    "int_id",
-    "iso_millis",
-    "lag_ms",
-    "parse_instant",
-    "plus_micros",
-    "split_fields",
-    "trim_trailing_separators",
-    "truncate_ms",
-    "two_decimals",
-    "window_start",
-]
+"""Column expressions shared by the operators."""

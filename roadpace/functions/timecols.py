@@ -19,14 +19,15 @@ def duration_micros(duration: str | int | float) -> int:
     if isinstance(duration, (int, float)):
         return int(round(duration * MICROS_PER_SECOND))
     amount, _, unit = duration.strip().partition(" ")
-    unit = unit.strip().lower().rstrip("s") or "second"
+    unit = unit.strip().lower()
+    unit = unit if unit == "ms" else unit.rstrip("s") or "second"
     scale = {
         "microsecond": 1,
         "millisecond": 1_000,
-        "m": 1_000,
+        "ms": 1_000,
         "second": MICROS_PER_SECOND,
-        "": MICROS_PER_SECOND,
         "minute": 60 * MICROS_PER_SECOND,
+        "m": 60 * MICROS_PER_SECOND,
         "min": 60 * MICROS_PER_SECOND,
         "hour": 3600 * MICROS_PER_SECOND,
         "h": 3600 * MICROS_PER_SECOND,

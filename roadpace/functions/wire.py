@@ -24,7 +24,8 @@ DECIMAL_NUMBER = rf"^{NUMBER}\z"
 # The speed part of a line (everything after the second ';'): empty, or
 # numbers separated by ';'.  ``\z`` is the very end: ``$`` would also accept
 # a trailing line terminator.
-SPEED_LIST = rf"^(?:{NUMBER}(?:;{NUMBER})*)?\z"
+# The repeated group is possessive: it never goes back, so a long list needs no deep stack.
+SPEED_LIST = rf"^(?:{NUMBER}(?:;{NUMBER})*+)?\z"
 
 # An integer sensor id: optional sign and ASCII digits (range is checked apart).
 INT_ID = r"^[+-]?[0-9]+\z"

@@ -107,7 +107,7 @@ def as_readings(df: DataFrame, ts: str = "ts", sensor_id: str = "sensor_id", spe
 def clean_file_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Strip a leading byte-order mark and a trailing carriage return, then drop
     blank lines and ``#`` comments."""
-    cleaned = F.regexp_replace(F.regexp_replace(F.col(line), "^\uFEFF", ""), "\r$", "")
+    cleaned = F.regexp_replace(F.regexp_replace(F.col(line), "^\uFEFF", ""), r"\r\z", "")
     return (
         lines.withColumn(line, cleaned)
         .filter(~F.col(line).rlike(r"^\s*$") & ~F.col(line).startswith("#"))

@@ -1,4 +1,4 @@
-"""Sources and sinks: table readers, text files, broker envelopes, generators."""
+"""Sources and sinks: table readers, text files, broker envelopes."""
 
 from .tables import (
     LINE_KEY,

@@ -29,6 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions import timecols, wire
 from ..operators import readings as rd
 from ..plans import common
+from ..sources import tables
 from .jobs import record_stream
 from .runner import StreamSink
 
@@ -109,7 +110,7 @@ def stream_buffered_average(spark: SparkSession, base: str, folder: str | None =
                             max_files: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Per-route buffered, anchored 30 s sensor averages, flushed as polls arrive."""
     sink = StreamSink(spark, "stream_buffered_average", folder)
-    readings = buffered_readings(record_stream(spark, base, max_files), common.sites(spark, base))
+    readings = buffered_readings(record_stream(spark, base, max_files).dropDuplicates(tables.RECORD_KEY), common.sites(spark, base))
     step = buffer_step(WINDOW_US, [f.name for f in OUTPUT.fields])
     flushed = readings.groupBy("route_code").applyInPandasWithState(
         step, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout

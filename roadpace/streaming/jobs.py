@@ -1,7 +1,7 @@
 """Streaming jobs.
 
-Each job reads a table's files as a stream, de-duplicates repeated deliveries
-with streaming state, and hands every micro-batch to a handler that applies
+Each job reads a table's files as a stream and hands every micro-batch, less what
+earlier ones delivered, to a handler that applies
 the per-record watermark, stores what later batches need and emits what can
 no longer change.  ``finish=True`` declares the input complete after the run
 and emits the rest (the open windows, the newest samples), as a stream that
@@ -28,26 +28,27 @@ from .clock import EventClock
 from .emitters import ClosedWindows, RollingEmitter
 from .runner import StreamSink, run, stream_table
 
-# Copies of a delivery carry the same arrival time; state for a key is kept
-# this long past the stream's arrival-time watermark.
-DEDUP_DELAY = "10 minutes"
 DELAY = "5 seconds"
 TYPED_ORDER = ["arrived_at", "reading_id"]
 RECORD_ORDER = ["timestamp", "partition", "offset"]
 
 
 def typed_stream(spark: SparkSession, base: str, max_files: int | None) -> DataFrame:
-    """Typed readings as a stream, repeated reading ids dropped with bounded state."""
-    stream = stream_table(spark, base, "typed_readings", max_files)
-    return stream.withWatermark("arrived_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(tables.READING_KEY)
+    """Typed readings as a stream, repeats included."""
+    return stream_table(spark, base, "typed_readings", max_files)
 
 
 def record_stream(spark: SparkSession, base: str, max_files: int | None, topic: str | None = common.MAIN_TOPIC) -> DataFrame:
-    """Broker records as a stream (one topic by default), redeliveries dropped with bounded state."""
+    """Broker records as a stream (one topic by default), redeliveries included."""
     stream = stream_table(spark, base, "sensor_records", max_files)
     if topic is not None:
         stream = stream.filter(F.col("topic") == topic)
-    return stream.withWatermark("timestamp", DEDUP_DELAY).dropDuplicatesWithinWatermark(tables.RECORD_KEY)
+    return stream
+
+
+def _key(stream: DataFrame) -> list[str]:
+    """What names one delivery: the reading id, or the record's place in the broker's log."""
+    return tables.READING_KEY if "reading_id" in stream.columns else tables.RECORD_KEY
 
 
 def _window_end(ts: str = "ts"):
@@ -75,8 +76,9 @@ def _tumbling_job(spark, name, stream, prepare, order, sensor_type, lists=False,
         windows.close(batch_id, before, after)
         batch.unpersist()
 
-    run(stream, handle, sink)
+    run(stream, handle, sink, key=_key(stream))
     if finish:
+        sink.finished = True
         windows.close("final", clock.last_watermark(), None)
     return sink, windows
 
@@ -175,8 +177,9 @@ def _rolling_job(spark, name, stream, prepare, order, sample_cols, sample_schema
         emitter.emit(batch_id, before, after)
         batch.unpersist()
 
-    run(stream, handle, sink)
+    run(stream, handle, sink, key=_key(stream))
     if finish:
+        sink.finished = True
         emitter.emit("final", clock.last_watermark(), None)
     return sink, emitter
 
@@ -236,7 +239,7 @@ def ingest_sensor_records_stream(spark: SparkSession, base: str, folder: str | N
         _write_rejects(batch, batch_id, sink)
         batch.unpersist()
 
-    run(stream, handle, sink)
+    run(stream, handle, sink, key=_key(stream))
     schema = T.StructType([
         T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()), T.StructField("ts", T.TimestampType()),
@@ -251,11 +254,11 @@ def ingest_line_files_stream(spark: SparkSession, base: str, folder: str | None
     """Newly landed wire-line files processed once each, across stops and restarts.
 
     The file source records processed files in the checkpoint; a line that
-    reappears (a file landed twice) is dropped by streaming state on
+    reappears (a file landed twice) is dropped by its
     (file_path, line_no).
     """
     sink = StreamSink(spark, "ingest_line_files_stream", folder)
-    stream = stream_table(spark, base, "line_files", max_files).dropDuplicates(tables.LINE_KEY)
+    stream = stream_table(spark, base, "line_files", max_files)
     parsed = rd.parse_wire(rd.clean_file_lines(stream), value="line")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -268,7 +271,7 @@ def ingest_line_files_stream(spark: SparkSession, base: str, folder: str | None
         sink.write(rejects, "rejects", batch_id)
         batch.unpersist()
 
-    run(parsed, handle, sink)
+    run(parsed, handle, sink, key=tables.LINE_KEY)
     schema = T.StructType([
         T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType()),
         T.StructField("ts", T.TimestampType()), T.StructField("sensor_id", T.StringType()),
@@ -367,7 +370,7 @@ spread AS (
   GROUP BY ALL
 )
 SELECT reading_id, CAST(pos AS INTEGER) AS pos, make_timestamp(t * 1000) AS ts, sensor_id,
-       min_speed, max_speed, max_speed - min_speed AS speed_difference FROM spread WHERE max_speed - min_speed > 20"""
+       min_speed, max_speed, max_speed - min_speed AS speed_difference FROM spread WHERE max_speed - min_speed > 20 AND NOT isnan(max_speed - min_speed)"""
 
 TRAFFIC_JAM_MONITOR_STREAM_SQL = f"""WITH {_RECORD_USED}, {sql_parts.parse_cte("p", "mr", int_ids=True)},
 w AS (SELECT *, max(CASE WHEN status = 'ok' THEN ts END) OVER (ORDER BY "timestamp", "partition", "offset"
@@ -388,7 +391,7 @@ spread AS (
   GROUP BY ALL
 )
 SELECT "partition", "offset", CAST(pos AS INTEGER) AS pos, make_timestamp(t * 1000) AS ts, sensor_id,
-       min_speed, max_speed, max_speed - min_speed AS speed_difference FROM spread WHERE max_speed - min_speed > 20"""
+       min_speed, max_speed, max_speed - min_speed AS speed_difference FROM spread WHERE max_speed - min_speed > 20 AND NOT isnan(max_speed - min_speed)"""
 
 INGEST_SENSOR_RECORDS_STREAM_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS}, {sql_parts.parse_cte("p", "dr")}
 SELECT topic, "partition", "offset", ts, sensor_id, speeds, status FROM p"""

@@ -37,6 +37,9 @@ class StreamSink:
         self.spark = spark
         self.folder = folder or run_folder(spark, name)
         self.checkpoint = f"{self.folder}/checkpoint"
+        #: Whether the input was declared complete in this run.  What an earlier run
+        #: emitted as its end is not read otherwise: its open windows go on.
+        self.finished = False
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
@@ -61,7 +64,8 @@ class StreamSink:
         full = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
         if not self.exists(table):
             return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).option("basePath", self.path(table)).parquet(self.path(table))
+        rows = self.spark.read.schema(full).option("basePath", self.path(table)).parquet(self.path(table))
+        return rows if self.finished else rows.filter("batch <> 'final'")
 
     def before(self, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
         """Rows written by batches earlier than ``batch_id``, ignoring any leftover
@@ -70,10 +74,33 @@ class StreamSink:
         return df.filter(F.col("batch").cast("long") < F.lit(batch_id))
 
 
+def first_deliveries(batch: DataFrame, batch_id: int, sink: StreamSink, key: list[str]) -> DataFrame:
+    """The rows of a micro-batch whose ``key`` no earlier batch delivered, one for each key.
+
+    However late a row comes, it is kept.  Keys are stored by range of their last
+    column, a number, or by a hash of the first where that is text, and only the ranges that the
+    batch touches are read back.
+    """
+    text = isinstance(batch.schema[key[0]].dataType, T.StringType) and len(key) == 2
+    part = F.pmod(F.xxhash64(key[0]), F.lit(1024)) if text else F.floor(F.col(key[-1]) / 100_000)
+    keys = batch.select(*key, part.cast("long").alias("part")).distinct()
+    parts = [r.part for r in keys.select("part").distinct().collect()]
+    schema = T.StructType([batch.schema[k] for k in key] + [T.StructField("part", T.LongType())])
+    earlier = sink.before("delivered", schema, batch_id).filter(F.col("part").isin(parts)).select(*key)
+    sink.write(keys.join(earlier, key, "left_anti"), "delivered", batch_id, ["part"])
+    return batch.dropDuplicates(key).join(earlier, key, "left_anti").select(batch.columns)
+
+
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], sink: StreamSink,
-        trigger: dict | None = None) -> None:
-    """Run a ``foreachBatch`` query to completion (``availableNow`` by default)."""
+        trigger: dict | None = None, key: list[str] | None = None) -> None:
+    """Run a ``foreachBatch`` query to completion (``availableNow`` by default).
+
+    With ``key``, the handler gets each delivery once, whatever the order of arrival.
+    """
     use_utc(sink.spark)
+    if key:
+        handle_all = handler
+        handler = lambda batch, batch_id: None if batch.isEmpty() else handle_all(first_deliveries(batch, batch_id, sink, key), batch_id)
     trigger = trigger or {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(handler)

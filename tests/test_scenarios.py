@@ -11,7 +11,7 @@ from roadpace.operators import rolling
 from roadpace.operators import windows as win
 
 UTC = dt.timezone.utc
-T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
+T0 = dt.datetime(2031, 6, 9, tzinfo=UTC)
 
 
 def readings_df(spark, rows):
@@ -31,51 +31,52 @@ def rolling_rows(spark, rows, spread=False):
     return out.orderBy("ts", "seq", "pos").collect()
 
 
-# Four made-up broker values: two valid readings of sensor 1, one with a
-# negative and a zero speed, one empty.
-SMALL_FEED = [
-    "2024-01-01T00:00:00.000Z;1;32.2;12.20;12.2",
-    "2024-01-02T12:30:00.000Z;7;-12.2;99.20;0.00",
-    "2024-03-12T12:30:00.000Z;7;",
-    "2024-01-01T00:00:00.000Z;1;32.2;12.20;32.2",
+# Made-up broker values: sensor 41 reports twice in one window and once in the next,
+# sensor 52 once with a speed that isn't positive and once without speeds.
+ROAD_FEED = [
+    "2031-06-09T08:00:05.250Z;41;25.5",
+    "2031-06-09T08:00:11Z;52;14.0;0",
+    "2031-06-09T08:00:29.999Z;41;18.5;22",
+    "2031-06-09T08:00:30Z;52;",
+    "2031-06-09T08:00:41Z;41;9.25;10.75",
 ]
 
 
-def small_feed(spark):
-    rows = [(i + 1, v) for i, v in enumerate(SMALL_FEED)]
-    return spark.createDataFrame(rows, "seq long, value string")
+def road_feed(spark):
+    return spark.createDataFrame(list(enumerate(ROAD_FEED)), "seq long, value string")
 
 
-def test_filter_keeps_two_of_four(spark):
-    parsed = rd.parse_wire(small_feed(spark)).orderBy("seq").collect()
-    assert [r.status for r in parsed] == ["ok", "non_positive", "empty", "ok"]
-    assert parsed[0].ts == dt.datetime(2024, 1, 1)
-    assert parsed[1].ts == dt.datetime(2024, 1, 2, 12, 30)
+def test_each_record_gets_its_status(spark):
+    parsed = rd.parse_wire(road_feed(spark)).orderBy("seq").collect()
+    assert [r.status for r in parsed] == ["ok", "non_positive", "ok", "empty", "ok"]
+    assert parsed[0].ts == dt.datetime(2031, 6, 9, 8, 0, 5, 250_000)
 
 
-def test_explode_gives_nine_samples_unfiltered(spark):
-    parsed = rd.parse_wire(small_feed(spark))
-    samples = rd.explode_speeds(parsed.select("sensor_id", "speeds"), ["sensor_id"]).collect()
-    got = sorted((r.sensor_id, r.speed) for r in samples)
-    assert got == sorted([("1", 32.2)] * 3 + [("1", 12.2)] * 3 + [("7", -12.2), ("7", 99.2), ("7", 0.0)])
+def test_explode_validates_nothing(spark):
+    samples = rd.explode_speeds(rd.parse_wire(road_feed(spark)).select("sensor_id", "speeds"), ["sensor_id"])
+    assert sorted((r.sensor_id, r.speed) for r in samples.collect()) == [
+        ("41", 9.25), ("41", 10.75), ("41", 18.5), ("41", 22.0), ("41", 25.5), ("52", 0.0), ("52", 14.0)]
 
 
-def test_kmh_and_average(spark):
-    df = spark.createDataFrame([(k, float(v)) for k in range(1, 5) for v in range(1, 5)], "sensor_id int, speed double")
-    assert [r.k for r in df.filter("sensor_id = 1").select(rd.to_kmh(F.col("speed")).alias("k")).orderBy("k").collect()] == [
-        3.6, 7.2, 10.8, 14.4]
-    avgs = df.withColumn("reading_id", F.lit(1)).transform(win.sensor_average).collect()
-    assert {r.sensor_id: r.avg_speed for r in avgs} == {1: 2.5, 2: 2.5, 3: 2.5, 4: 2.5}
+def test_windows_of_the_road_feed(spark):
+    samples = win.reading_samples(rd.parse_wire(road_feed(spark), trim_trailing=True), ["ts", "sensor_id"])
+    got = {r.window_start: r.avg_speed for r in win.tumbling_average(samples).collect()}
+    start = dt.datetime(2031, 6, 9, 8)
+    expected = {start: 3.6 * (25.5 + 18.5 + 22) / 3, start + dt.timedelta(seconds=30): 3.6 * (9.25 + 10.75) / 2}
+    assert got.keys() == expected.keys() and all(math.isclose(got[k], v) for k, v in expected.items())
+    assert {r.window_start: r.n_sensors for r in win.route_average(win.tumbling_average(samples)).collect()} == dict.fromkeys(expected, 1)
 
 
-def test_small_feed_route_report(spark):
-    parsed = rd.parse_wire(small_feed(spark), trim_trailing=True)
-    samples = win.reading_samples(parsed, ["ts", "sensor_id"])
-    sensors = win.tumbling_average(samples).collect()
-    route = win.route_average(win.tumbling_average(samples)).collect()
-    assert len(sensors) == 1 and len(route) == 1
-    assert sensors[0].window_start == dt.datetime(2024, 1, 1)
-    assert math.isclose(sensors[0].avg_speed, 79.92) and math.isclose(route[0].route_avg, 79.92)
+def test_a_very_long_list_of_speeds(spark):
+    stamp = "2031-06-09T08:00:00Z;41;"
+    lines = [(0, stamp + ";".join(["12.5"] * 50_000)), (1, stamp + ";".join(["12.5"] * 50_000) + ";x")]
+    parsed = rd.parse_wire(spark.createDataFrame(lines, "seq long, value string")).orderBy("seq")
+    assert [r.status for r in parsed.select("status").collect()] == ["ok", "malformed"]
+
+
+def test_one_carriage_return_is_removed(spark):
+    lines = spark.createDataFrame([("a;b\r",), ("a;b\r\r",)], "line string")
+    assert sorted(r.line for r in rd.clean_file_lines(lines).collect()) == ["a;b", "a;b\r"]
 
 
 # Made-up wire lines covering each way a line can be odd; "T" stands for a valid instant.
@@ -96,74 +97,66 @@ def test_small_feed_route_report(spark):
     ("T;017;Infinity", "ok", "ok"),
     ("T; 17;1", "ok", "malformed"),
     ("T;2147483648;1", "ok", "malformed"),
-    ("2024-01-01T00:00:00Z;1;12,5", "malformed", "malformed"),
-    ("2024-02-30T00:00:00Z;1;1", "malformed", "malformed"),
-    ("2024-01-01 00:00:00;1;1", "malformed", "malformed"),
-    ("2024-01-01;1;1", "malformed", "malformed"),
-    ("2024-01-01T00:00;1;1", "malformed", "malformed"),
+    ("2031-06-09T00:00:00Z;1;12,5", "malformed", "malformed"),
+    ("2031-02-30T00:00:00Z;1;1", "malformed", "malformed"),
+    ("2031-06-09 00:00:00;1;1", "malformed", "malformed"),
+    ("2031-06-09;1;1", "malformed", "malformed"),
+    ("2031-06-09T00:00;1;1", "malformed", "malformed"),
 ])
 def test_odd_lines(spark, line, status, int_status):
-    value = line.replace("T;", "2024-01-01T00:00:00.123456789Z;", 1) if line.startswith("T;") else line
+    value = line.replace("T;", "2031-06-09T00:00:00.123456789Z;", 1) if line.startswith("T;") else line
     df = spark.createDataFrame([(value,)], "value string")
     assert rd.parse_wire(df).first().status == status
     assert rd.parse_wire(df, id_type="int").first().status == int_status
 
 
 def test_trim_trailing_accepts_a_trailing_separator(spark):
-    df = spark.createDataFrame([("2024-01-01T00:00:00.5Z;1;1.0;",)], "value string")
+    df = spark.createDataFrame([("2031-06-09T00:00:00.5Z;1;1.0;",)], "value string")
     row = rd.parse_wire(df, trim_trailing=True).first()
     assert row.status == "ok" and row.speeds == [1.0]
-    assert row.ts == dt.datetime(2024, 1, 1, 0, 0, 0, 500000)
+    assert row.ts == dt.datetime(2031, 6, 9, 0, 0, 0, 500000)
 
 
 def test_nanosecond_instants_truncate_to_microseconds(spark):
-    df = spark.createDataFrame([("2024-01-01T00:00:00.123456789Z;1;1",)], "value string")
-    assert rd.parse_wire(df).first().ts == dt.datetime(2024, 1, 1, 0, 0, 0, 123456)
-
-
-# Continuous-monitor scenarios with fixed timestamps.
-
-def test_steady_then_faster(spark):
-    rows = [(t, 1, [1, 1, 1]) for t in range(30)] + [(30, 1, [2, 2, 2])]
-    got = [r.avg_speed for r in rolling_rows(spark, rows)]
-    assert all(math.isclose(v, 3.6) for v in got[:90])
-    assert [round(v, 6) for v in got[90:]] == [3.640909, 3.680899, 3.72]
-    assert not any(r.speed_difference > 20 for r in rolling_rows(spark, rows, spread=True))
+    df = spark.createDataFrame([("2031-06-09T00:00:00.123456789Z;1;1",)], "value string")
+    assert rd.parse_wire(df).first().ts == dt.datetime(2031, 6, 9, 0, 0, 0, 123456)
 
 
-def test_expiry_after_thirty_seconds(spark):
-    got = [round(r.avg_speed, 6) for r in rolling_rows(spark, [(0, 1, [1, 1, 1]), (30, 1, [2, 2, 2])])]
-    assert got == [3.6, 3.6, 3.6, 7.2, 7.2, 7.2]
+def expected_rolling(rows):
+    """Sample by sample: the mean of a sensor's speeds in km/h over the last 30 s, and the range of these means."""
+    means, out = [], []
+    seen = [(t, sensor, 3.6 * v) for t, sensor, speeds in rows if speeds and min(speeds) > 0 for v in speeds]
+    for i, (t, sensor, _) in enumerate(seen):
+        recent = [v for u, s, v in seen[: i + 1] if s == sensor and t - u < 30]
+        means.append((t, sensor, sum(recent) / len(recent)))
+        near = [m for u, s, m in means if s == sensor and t - u < 30]
+        out.append((sensor, means[-1][2], max(near) - min(near)))
+    return out
 
 
-def test_just_before_expiry(spark):
-    got = [round(r.avg_speed, 6) for r in rolling_rows(spark, [(0, 1, [1, 1, 1]), (29.999, 1, [2, 2, 2])])]
-    assert got == [3.6, 3.6, 3.6, 4.5, 5.04, 5.4]
+# Made-up traffic: what each sensor sees, as (second, sensor, speeds in m/s).
+TRAFFIC = {
+    "a queue builds up and dissolves": [(4 * i, 41, [24 - abs(12 - i) % 13 * 1.5, 23]) for i in range(25)],
+    "one slow lorry leaves the window": [(0, 41, [7.5]), (12.5, 41, [26, 27]), (29.999, 41, [25]), (30, 41, [25]), (42.5, 41, [24])],
+    "two sensors, one of them jammed": [(3 * i, 41 + 11 * (i % 2), [21.5 if i % 2 else 30 - 2 * i]) for i in range(14)],
+    "readings without use in between": [(5 * i, 41, [[16.5, 17], [], [-3, 18], [0]][i % 4]) for i in range(16)],
+}
 
 
-def test_filter_drops_empty_and_partly_negative(spark):
-    rows = [(t, 1, s) for t in range(32) for s in ([], [-1, 1, 1], [1, 1, 1])]
-    got = rolling_rows(spark, rows)
-    assert len(got) == 96 and all(math.isclose(r.avg_speed, 3.6) for r in got)
+@pytest.mark.parametrize("name", TRAFFIC)
+def test_rolling_statistics_sample_by_sample(spark, name):
+    got = rolling_rows(spark, TRAFFIC[name], spread=True)
+    expected = expected_rolling(TRAFFIC[name])
+    assert len(got) == len(expected)
+    for row, (sensor, mean, spread) in zip(got, expected):
+        assert row.sensor_id == sensor and math.isclose(row.avg_speed, mean)
+        assert math.isclose(row.speed_difference, spread, abs_tol=1e-9)
 
 
-def test_speed_change_alerts_on_alternating_speeds(spark):
-    rows = [(t, 1, s) for t in range(32) for s in ([1], [20])]
-    got = rolling_rows(spark, rows, spread=True)
-    assert len(got) == 64
-    assert [round(r.avg_speed, 6) for r in got[:4]] == [3.6, 37.8, 26.4, 37.8]
-    alerts = [r for r in got if r.speed_difference > 20]
-    assert len(alerts) == 59
-    assert (round(alerts[0].min_speed, 6), round(alerts[0].max_speed, 6), round(alerts[0].speed_difference, 6)) == (
-        3.6, 37.8, 34.2)
-
-
-def test_separate_sensors_never_alert(spark):
-    rows = [(t, sensor, s) for t in range(32) for sensor, s in ((1, [1]), (2, [20]))]
-    got = rolling_rows(spark, rows, spread=True)
-    assert sorted({(r.sensor_id, round(r.avg_speed, 6)) for r in got}) == [(1, 3.6), (2, 72.0)]
-    assert sum(1 for r in got if r.sensor_id == 1) == 32
-    assert not any(r.speed_difference > 20 for r in got)
+def test_infinite_speeds_raise_no_alert(spark):
+    got = rolling_rows(spark, [(0, 41, [math.inf]), (2, 41, [20])], spread=True)
+    assert all(math.isnan(r.speed_difference) for r in got)
+    assert rolling.speed_change_alerts(spark.createDataFrame(got)).count() == 0
 
 
 def test_threshold_is_strict(spark):
@@ -203,7 +196,7 @@ BOUNDARY = [(0, 1, [10]), (10, 1, [20]), (20, 2, [5]), (30, 1, [30]), (95, 1, [1
 
 
 def w(seconds):
-    return dt.datetime(2024, 1, 1) + dt.timedelta(seconds=seconds)
+    return dt.datetime(2031, 6, 9) + dt.timedelta(seconds=seconds)
 
 
 def test_tumbling_and_route_boundaries(spark):
@@ -243,25 +236,6 @@ def test_automatic_buckets_do_not_change_results(spark, data_dir):
         assert all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip(values, b[key]))
 
 
-def test_generated_readings_are_seeded_and_shaped(spark):
-    from roadpace.sources.generator import generate_readings
-
-    a = generate_readings(spark, 2000, sensors=10, values=3, lo=0, hi=100, p_negative=0.3, p_empty=0.1, seed=7)
-    b = generate_readings(spark, 2000, sensors=10, values=3, lo=0, hi=100, p_negative=0.3, p_empty=0.1, seed=7)
-    rows = a.orderBy("seq").collect()
-    assert rows == b.orderBy("seq").collect()
-    assert {r.sensor_id for r in rows} == set(range(10))
-    empty = sum(1 for r in rows if not r.speeds)
-    assert 120 < empty < 280
-    speeds = [v for r in rows for v in r.speeds]
-    negative = sum(1 for v in speeds if v < 0) / len(speeds)
-    assert 0.25 < negative < 0.35
-    assert all(abs(v) < 100 and round(v, 2) == v for v in speeds)
-    assert all(len(r.speeds) in (0, 3) for r in rows)
-    parsed = rd.parse_wire(rd.encode_readings(a, 2).select("line"), value="line", id_type="int")
-    assert parsed.filter("status = 'malformed'").count() == 0
-
-
 def test_as_readings_adapts_typed_tables(spark):
     df = spark.createDataFrame([(5, T0, "17", [1, 2])], "n long, at timestamp, sid string, v array<int>")
     row = rd.as_readings(df, ts="at", sensor_id="sid", speeds="v", seq="n").first()

@@ -4,6 +4,7 @@ stop without losing or repeating rows."""
 import os
 
 import pyarrow as pa
+import pyarrow.compute
 import pyarrow.parquet as pq
 import pytest
 
@@ -149,3 +150,31 @@ def test_start_resumes_without_repeating_rows(spark, data_dir, tmp_path):
     written = spark.read.parquet(out)
     expected = sum(part.num_rows for _, part in paths)
     assert written.count() == expected
+
+
+def test_rows_behind_the_newest_ones_are_kept(spark, data_dir, tmp_path):
+    """Each broker partition in two files, the newer half first: nothing is lost or repeated across a restart."""
+    table = pq.read_table(os.path.join(data_dir, "sf0.001", "sensor_records.parquet")).sort_by([("timestamp", "descending")])
+    src = tmp_path / "in"
+    src.mkdir()
+    half = table.num_rows // 2
+    parts = [t.filter(pa.compute.equal(t["partition"], p)) for t in (table.slice(0, half), table.slice(half)) for p in pa.compute.unique(table["partition"]).to_pylist()]
+    paths = [(str(src / f"sensor_records-{i}.parquet"), part) for i, part in enumerate(parts)]
+    folder = str(tmp_path / "job")
+    for upto in (len(paths) // 2, len(paths)):
+        stage(paths, upto)
+        got = jobs.ingest_sensor_records_stream(spark, str(src), folder=folder, max_files=1)
+    keys = [(r.topic, r.partition, r.offset) for r in got.select("topic", "partition", "offset").collect()]
+    assert len(keys) == len(set(keys))
+    assert set(keys) == set(zip(*(table[c].to_pylist() for c in ("topic", "partition", "offset"))))
+
+
+def test_resuming_a_finished_stream_repeats_no_window(spark, data_dir, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    paths = split_table(os.path.join(data_dir, "sf0.001"), "typed_readings", str(src), 3)
+    for upto, finish in ((1, True), (2, False), (3, True)):
+        stage(paths, upto)
+        rows = jobs.stream_tumbling_average(spark, str(src), folder=str(tmp_path / "job"), max_files=1, finish=finish).collect()
+        keys = [(r.window_start, r.sensor_id) for r in rows]
+        assert keys and len(keys) == len(set(keys))

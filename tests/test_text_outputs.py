@@ -114,3 +114,11 @@ def test_double_text_follows_the_jvm_format(spark):
     df = spark.createDataFrame([(72.0,), (37.800000000000004,), (1e7,), (0.001,), (123.5,)], "x double")
     got = [r.t for r in df.select(text.double_text(F.col("x")).alias("t")).collect()]
     assert got == ["72.0", "37.800000000000004", "1.0E7", "0.001", "123.5"]
+
+
+def test_two_decimals_of_large_numbers(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    values = [sign * (whole + k / 1000) for whole in (0, 99, 10_000_000, 123_456_789_012) for k in range(5, 1000, 70) for sign in (1, -1)]
+    got = spark.createDataFrame([(v,) for v in values], "x double").select("x", text.two_decimals(F.col("x")).alias("t")).collect()
+    assert all(r.t == str(Decimal(r.x).quantize(Decimal("0.01"), ROUND_HALF_UP)) for r in got)
