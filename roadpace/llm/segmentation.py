@@ -9,10 +9,13 @@ only on the set's total weight, so sets are kept whole until theirs is the large
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,15 +50,19 @@ class Pieces:
                 self.bytes[int(piece[1:-1], 16)] = i
             elif not (model.is_control(i) or model.is_unknown(i) or SPACE in piece[1:]):
                 pieces.append((piece, i))
+        # In UTF-8 an ASCII character is one byte, so its byte can serve as its piece.
+        known = {piece for piece, _ in pieces}
+        spelled = [(chr(b), int(self.bytes[b])) for b in range(1, 128) if chr(b) not in known]
         self.lengths = np.ones(size + 1, np.int64)
         for piece, i in pieces:
             self.lengths[i] = len(piece)
         self.longest = int(self.lengths.max())
-        hashes, ids = zip(*sorted((self.hash(piece), i) for piece, i in pieces))
+        hashes, ids = zip(*sorted((self.hash(piece), i) for piece, i in pieces + spelled))
         self.hashes, self.ids = np.array(hashes, np.uint64), np.array(ids)
         self.marked = np.zeros(1 << 20, bool)
         self.marked[self.hashes >> np.uint64(44)] = True
         self.weights = np.append(1.0 / (np.arange(size) + 1.0), 1.0 / size**2)
+        self.weights[self.bytes] = 1.0 / size**2
 
     @staticmethod
     def hash(piece: str) -> int:
@@ -258,7 +265,7 @@ def sample(lattice: Lattice, texts: list[str], seeds: np.ndarray, k: int) -> Ite
     cut = [words_of(t) if t else [] for t in texts]
     lattice.add(set().union(*cut))
     sizes = np.array([len(c) for c in cut])
-    begins = np.fromiter((b for c in cut for b in map(lattice.begins.__getitem__, c)), np.int64, sizes.sum())
+    begins = np.fromiter(map(lattice.begins.__getitem__, chain.from_iterable(cut)), np.int64, sizes.sum())
     ends = np.cumsum(sizes)
     order = np.arange(len(begins)) - np.repeat(ends - sizes, sizes)
     searches = {int(i): _Search(mixed(seeds[i : i + 1])) for i in np.flatnonzero(sizes)}
@@ -328,6 +335,12 @@ def in_bytes(pieces: Pieces, ids: np.ndarray, text: str) -> np.ndarray:
     return out
 
 
+@functools.cache
+def shared_lattice(model: str) -> Lattice:
+    """One lattice for all tasks of a worker process, with the words that earlier tasks met."""
+    return Lattice(Pieces(model))
+
+
 def encode(documents: DataFrame, model: str, k: int = SAMPLES, seed: int = 0) -> DataFrame:
     """``k`` different segmentations of every text of ``documents`` (``doc_id``, ``text``), or all if there are fewer.
 
@@ -339,7 +352,7 @@ def encode(documents: DataFrame, model: str, k: int = SAMPLES, seed: int = 0) ->
     key: Column = F.xxhash64(F.lit(seed), F.col("doc_id"))
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(Pieces(model))
+        lattice = shared_lattice(model)
         for batch in batches:
             for part in slices(batch, 1, 2 << 20):
                 doc_ids, texts = part.column(0), [t or "" for t in part.column(1).to_pylist()]
@@ -357,7 +370,7 @@ def encode(documents: DataFrame, model: str, k: int = SAMPLES, seed: int = 0) ->
 def decode(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` with the ``text`` that its ``ids`` spell; a column of that name is replaced, null ids give null."""
     @F.pandas_udf("string")
-    def text(batches: Iterator) -> Iterator:
+    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         from sentencepiece import SentencePieceProcessor
 
         processor = SentencePieceProcessor(model_file=model)

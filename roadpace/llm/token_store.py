@@ -14,6 +14,7 @@ ids; a line feed.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -29,7 +30,7 @@ from roadpace.session import reliable_checkpoint, run_folder
 MAGIC = b"TOKIDS1\0"
 TOKENIZER = "byte_bpe_50k.json"
 #: Ids after which a file ends with the document at hand; distinct words whose ids a worker remembers; characters encoded at once.
-FILE_IDS, REMEMBERED, AT_ONCE = 8 << 20, 1_000_000, 1 << 20
+FILE_IDS, REMEMBERED, AT_ONCE = 8 << 20, 2_000_000, 1 << 20
 
 
 class EliasFano:
@@ -150,6 +151,12 @@ class Encoder:
         return [b"" if s == [] else next(first) + (b"".join(map(word, s[1:])) if s else b"") for s in split]
 
 
+@functools.cache
+def shared_encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a worker process, with the words that earlier tasks met."""
+    return Encoder(path)
+
+
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int = 0, file_ids: int = FILE_IDS) -> None:
     """Writes the ids of every text of ``documents`` (``doc_id``, ``text``) into the new folder ``path``.
 
@@ -158,7 +165,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     ``end_id`` follows each document.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         end, width = np.array([end_id], encoder.dtype).tobytes(), encoder.dtype.itemsize
         doc_ids, ids, held = [], [], 0
         file = lambda: pa.RecordBatch.from_pydict({"content": pa.array([pack(doc_ids, ids, width)], pa.binary())})
