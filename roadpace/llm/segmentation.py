@@ -94,7 +94,7 @@ class Lattice:
     which piece an edge stands for.
     """
 
-    MOST_EDGES = 16 << 20
+    MOST_EDGES = 8 << 20
 
     def __init__(self, pieces: Pieces):
         self.pieces, self.begins = pieces, {}
@@ -354,7 +354,7 @@ def encode(documents: DataFrame, model: str, k: int = SAMPLES, seed: int = 0) ->
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = shared_lattice(model)
         for batch in batches:
-            for part in slices(batch, 1, 2 << 20):
+            for part in slices(batch, 1, 1 << 20):
                 doc_ids, texts = part.column(0), [t or "" for t in part.column(1).to_pylist()]
                 found = list(sample(lattice, texts, part.column(2).to_numpy().view(np.uint64), k))
                 found += [(i, 0, np.zeros(0, np.int32), 0.0, 1.0) for i, t in enumerate(texts) if not t]
