@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import compare
 from roadpace import plans
 from roadpace.operators import store as st
-from roadpace.plans import consumer, ingest, reports, storage
+from roadpace.plans import consumer, ingest, monitor, reports, storage
 from roadpace.sources import tables
 from roadpace.sources.files import read_line_files
 
@@ -110,3 +110,13 @@ def test_replay_job_and_resume_offsets(spark, base, tmp_path):
     firsts = {r.partition: r.first for r in resumed.groupBy("partition").agg(F.min("offset").alias("first")).collect()}
     for partition, first in firsts.items():
         assert offsets["speed-readings"][str(partition)] <= first
+
+
+def test_monitor_job_writes_averages_store_and_alerts(spark, base, tmp_path):
+    out = str(tmp_path / "monitor")
+    monitor.run_traffic_jam_monitor(spark, base, out)
+    rolled = spark.read.parquet(f"{out}/rolling")
+    same(plans.traffic_jam_monitor(spark, base), rolled.filter("speed_difference > 20 and not isnan(speed_difference)"))
+    latest = spark.read.parquet(f"{out}/latest")
+    assert latest.count() == rolled.select("ts", "sensor_id").distinct().count() > 0
+    assert spark.read.text(f"{out}/alerts").count() == plans.traffic_jam_monitor(spark, base).count()

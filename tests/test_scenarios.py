@@ -171,12 +171,12 @@ def test_threshold_is_strict(spark):
 
 def test_same_millisecond_and_instant_route(spark):
     s = samples_of(readings_df(spark, [(0, 1, [1, 2]), (0, 2, [10]), (1, 1, [3])]))
-    per_ms = rolling.rolling_per_ms(s, ["seq"], with_spread=False)
-    got = [round(r.avg_speed, 6) for r in rolling.explode_rolling(per_ms, False).orderBy("ts", "seq", "pos").collect()]
+    averages = rolling.rolling_average(s, ["seq"])
+    got = [round(r.avg_speed, 6) for r in averages.orderBy("ts", "seq", "pos").collect()]
     assert got == [3.6, 5.4, 36.0, 7.2]
-    latest = sorted((r.ts, r.sensor_id, round(r.avg_speed, 6)) for r in rolling.latest_average(per_ms).collect())
+    latest = sorted((r.ts, r.sensor_id, round(r.avg_speed, 6)) for r in rolling.latest_average(averages, ["seq"]).collect())
     assert [x[2] for x in latest] == [5.4, 36.0, 7.2]
-    route = sorted((r.ts, round(r.route_avg, 6)) for r in rolling.instant_route_average(rolling.latest_average(per_ms)).collect())
+    route = sorted((r.ts, round(r.route_avg, 6)) for r in rolling.instant_route_average(rolling.latest_average(averages, ["seq"])).collect())
     assert [x[1] for x in route] == [20.7, 7.2]
 
 
@@ -219,15 +219,15 @@ def test_anchored_open_windows_and_dense_route(spark):
     assert (w(0), 1) in left and (w(30), 1) in left
 
 
-def test_automatic_buckets_do_not_change_results(spark, data_dir):
-    """Tiny per-task targets give every sensor many short buckets with context
-    copies; the statistics must equal those from one large bucket."""
+def test_bucket_length_does_not_change_results(spark, data_dir):
+    """Buckets as short as the look-back copy every sample as context; the
+    statistics must equal those from one large bucket."""
     import os
 
     from roadpace.plans import monitor
 
     samples = monitor.typed_monitor_samples(spark, os.path.join(data_dir, "sf0.001"))
-    small = rolling.explode_rolling(rolling.rolling_per_ms(samples, ["reading_id"], samples_per_task=20))
+    small = rolling.rolling_spread(samples, ["reading_id"], bucket="1 minute")
     large = rolling.rolling_spread(samples, ["reading_id"], bucket="24 hours")
     a = {(r.reading_id, r.pos): (r.avg_speed, r.min_speed, r.max_speed) for r in small.collect()}
     b = {(r.reading_id, r.pos): (r.avg_speed, r.min_speed, r.max_speed) for r in large.collect()}
