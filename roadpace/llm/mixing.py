@@ -17,7 +17,7 @@ from roadpace.session import reliable_checkpoint
 
 BLOCK_WORDS, SHARD_BLOCKS, MOST_REPEATS = 512, 4096, 3
 #: Documents whose places are summed in one task, and draws that one row expands into.
-RUN_DOCUMENTS, RUN_DRAWS = 20_000, 65_536
+RUN_DOCUMENTS, RUN_DRAWS = 20_000, 8_192
 SHUFFLE_ROUNDS = 24
 
 
@@ -78,14 +78,15 @@ def draws(sources: DataFrame, seed: int = 0) -> DataFrame:
     The short block at the end of a source comes last in every pass, so only the
     very last draw has to be cut for the total to be exact.
     """
-    runs = sources.filter("draws > 0").withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("draws") - 1, F.lit(RUN_DRAWS).cast("long"))))
-    slots = runs.repartition("source_no", "_from").withColumn("slot", F.explode(F.sequence("_from", F.least(F.col("_from") + RUN_DRAWS - 1, F.col("draws") - 1))))
     shards = F.greatest(F.lit(1), F.ceil(F.sum("draws").over(Window.partitionBy()) / SHARD_BLOCKS))
-    counted = sources.select("source_no", shards.alias("shards"))
+    runs = sources.withColumn("shards", shards).filter("draws > 0").withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("draws") - 1, F.lit(RUN_DRAWS).cast("long"))))
+    # Few small rows stand for much work: with a stated number of partitions Spark doesn't merge them into one task.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = runs.repartition(tasks, "source_no", "_from").withColumn("slot", F.explode(F.sequence("_from", F.least(F.col("_from") + RUN_DRAWS - 1, F.col("draws") - 1))))
     index = F.col("slot") % F.col("blocks")
     key = F.xxhash64(F.lit(seed), "source_no", "pass")
     return (
-        slots.join(counted, "source_no").withColumn("pass", F.floor(F.col("slot") / F.col("blocks")))
+        slots.withColumn("pass", F.floor(F.col("slot") / F.col("blocks")))
         .select(
             "source_no", "pass",
             F.when(index < F.col("full_blocks"), permuted(index, F.col("full_blocks"), key)).otherwise(index).alias("block"),
