@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,8 @@ from ..session import reliable_checkpoint
 from ..functions.timecols import WINDOW
 
 POLL_COLUMNS = ["poll_id", "group_id", "member_id", "polled_at", "topic", "partition", "first_offset", "last_offset"]
+#: Offsets whose polls are compared in one task.
+OFFSET_SPAN = 100_000
 
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
@@ -44,10 +46,35 @@ def deliveries(polls: DataFrame, records: DataFrame, record_cols: Sequence[str]
     return delivered_offsets(polls).join(recs, ["topic", "partition", "offset"])
 
 
+def overlapping_ranges(polls: DataFrame, span: int = OFFSET_SPAN) -> DataFrame:
+    """The polls' offset ranges cut down to where another poll of the group may have returned the same offsets.
+
+    Ranges are cut at every ``span`` offsets, so a partition's polls spread over many
+    tasks.  In order of its first offset, a range meets earlier ones up to the
+    highest offset these reach, and later ones from where the next one begins.
+    """
+    number = F.explode(F.sequence(F.floor(F.col("first_offset") / span), F.floor(F.col("last_offset") / span)))
+    cut = polls.filter("first_offset <= last_offset").withColumn("_span", number).withColumns({
+        "first_offset": F.greatest("first_offset", F.col("_span") * span),
+        "last_offset": F.least("last_offset", (F.col("_span") + 1) * span - 1),
+    })
+    order = Window.partitionBy("group_id", "topic", "partition", "_span").orderBy("first_offset", "last_offset", "poll_id")
+    met = cut.withColumns({
+        "_reached": F.max("last_offset").over(order.rowsBetween(Window.unboundedPreceding, -1)),
+        "_next": F.lead("first_offset").over(order),
+    })
+    earlier = F.coalesce(F.col("_reached") >= F.col("first_offset"), F.lit(False))
+    later = F.coalesce(F.col("_next") <= F.col("last_offset"), F.lit(False))
+    return met.filter(earlier | later).withColumns({
+        "first_offset": F.when(earlier, F.col("first_offset")).otherwise(F.col("_next")),
+        "last_offset": F.when(later, F.col("last_offset")).otherwise(F.least("last_offset", "_reached")),
+    }).drop("_span", "_reached", "_next")
+
+
 def repolled_offsets(polls: DataFrame) -> DataFrame:
     """Offsets a group received in two or more distinct polls."""
     return (
-        delivered_offsets(distinct_polls(polls))
+        delivered_offsets(overlapping_ranges(distinct_polls(polls)))
         .groupBy("group_id", "topic", "partition", "offset")
         .agg(
             # One row per (poll, partition) and each offset once in its range,
@@ -70,6 +97,13 @@ def resume_offsets(commits: DataFrame, group: str) -> DataFrame:
     )
 
 
+def progress(records: DataFrame, group: str, member: str) -> DataFrame:
+    """The commits that say a group has processed ``records``: per topic and partition, the offset behind the last one."""
+    return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
+        F.lit(group).alias("group_id"), F.lit(member).alias("member_id"), "topic", "partition", "committed_offset",
+        F.current_timestamp().alias("committed_at"))
+
+
 def records_to_resume(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Records a group must read on restart: at or after its resume offset."""
     resume = resume_offsets(commits, group)

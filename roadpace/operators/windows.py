@@ -18,6 +18,9 @@ from ..functions import timecols
 from ..functions.timecols import WINDOW
 from . import readings as rd
 
+#: Windows that one row expands into: a day of 30 seconds each.
+RUN_WINDOWS = 2880
+
 
 def typed_samples(readings: DataFrame, keep: Sequence[str] = ("reading_id", "ts", "sensor_id")) -> DataFrame:
     """km/h samples of the valid typed readings, one row per speed with ``pos``."""
@@ -149,9 +152,12 @@ def dense_route_average(sensor_averages: DataFrame, bounds: DataFrame, size: str
     averages.
     """
     size_us = timecols.duration_micros(size)
-    windows = bounds.filter(F.col("t0").isNotNull()).select(
-        *by, "t0", F.explode(F.sequence(F.lit(0).cast("long"), window_count(size_us=size_us) - 1)).alias("k")
-    ).withColumn("window_start", timecols.plus_micros(F.col("t0"), F.col("k") * F.lit(size_us)))
+    # In two steps, so that a far-off timestamp makes many rows rather than one huge array.
+    runs = bounds.filter(F.col("t0").isNotNull()).select(*by, "t0", window_count(size_us=size_us).alias("_n")).withColumn(
+        "_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(RUN_WINDOWS).cast("long"))))
+    last = F.least(F.col("_from") + RUN_WINDOWS - 1, F.col("_n") - 1)
+    windows = runs.select(*by, "t0", F.explode(F.sequence("_from", last)).alias("k")).withColumn(
+        "window_start", timecols.plus_micros(F.col("t0"), F.col("k") * F.lit(size_us)))
     route = route_average(sensor_averages, by=by, keys=("k",))
     return (
         windows.join(route, [*by, "k"], "left")

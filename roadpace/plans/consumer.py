@@ -40,6 +40,16 @@ def resume_after_stop(spark: SparkSession, base: str, group: str = EVENT_GROUP)
     return pl.records_to_resume(recs, commits, group)
 
 
+def run_resume_after_stop(spark: SparkSession, base: str, out: str, group: str = EVENT_GROUP, member: str = "batch") -> None:
+    """Write the records a restarted group has still to read, then commit its progress.
+
+    The commits, rows like those of the table ``offset_commits``, come last: a stop in
+    between makes the next run repeat records, never miss any.
+    """
+    resume_after_stop(spark, base, group).write.mode("overwrite").parquet(f"{out}/records")
+    pl.progress(spark.read.parquet(f"{out}/records"), group, member).write.mode("append").parquet(f"{out}/commits")
+
+
 def realtime_poll_average(spark: SparkSession, base: str, group: str = REALTIME_GROUP) -> DataFrame:
     """Per poll and sensor, the mean raw m/s speed of the poll's records.
 
@@ -120,13 +130,14 @@ def kafka_starting_offsets(spark: SparkSession, base: str, topic: str, group: st
     """``startingOffsets`` JSON for the Kafka source that resumes ``group`` at its
     last committed offsets.
 
-    The table has one row per partition of one topic, so it is brought to the
-    driver to build the option string; a partition never committed starts at
-    its earliest offset.
+    The source wants every partition named, so one that the group never committed is
+    given -2, its earliest offset.  There is one row per partition of one topic, so they
+    are brought to the driver to build the option string.
     """
+    seen = tables.read_table(spark, base, "sensor_records").filter(F.col("topic") == topic).select("partition").distinct()
     commits = tables.read_table(spark, base, "offset_commits").filter(F.col("topic") == topic)
-    resume = pl.resume_offsets(commits, group).collect()
-    return json.dumps({topic: {str(r["partition"]): int(r["resume_offset"]) for r in resume}})
+    resume = seen.join(pl.resume_offsets(commits, group), "partition", "full").select("partition", F.coalesce("resume_offset", F.lit(-2)).alias("start"))
+    return json.dumps({topic: {str(r["partition"]): r["start"] for r in resume.sort("partition").collect()}})
 
 
 # ----------------------------------------------------------------- the same results in DuckDB SQL (for tests)

@@ -16,6 +16,7 @@ from ..functions.timecols import WINDOW
 from ..operators import readings as rd
 from ..operators import reports as text_reports
 from ..operators import windows as win
+from ..session import reliable_checkpoint
 from ..sources import tables
 from ..sources.files import read_line_files
 from . import common, ingest, sql_parts
@@ -123,7 +124,8 @@ def dense_route_average_by_route(spark: SparkSession, base: str) -> DataFrame:
     common.open_tables(spark)
     samples = _typed_samples(spark, base)
     routed = _route_of_int_sensor(samples, common.sites(spark, base))
-    bounds = win.time_bounds(routed, by=["route_code"])
+    # Written down, its size is known: Spark broadcasts it while it is small and leaves the samples where they are.
+    bounds = reliable_checkpoint(win.time_bounds(routed, by=["route_code"]), "route-bounds")
     sensors = win.anchored_average(routed, bounds, by=["route_code"])
     return win.dense_route_average(sensors, bounds, by=["route_code"]).select(
         "route_code", "window_start", "route_avg", "n_sensors"
@@ -158,9 +160,7 @@ def run_route_speed_report(spark: SparkSession, base: str, out: str) -> None:
     common.open_tables(spark)
     samples, rejects = report_samples(spark, base)
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    sensors_path = f"{out}/sensor_averages"
-    win.tumbling_average(samples).write.mode("overwrite").parquet(sensors_path)
-    sensors = spark.read.parquet(sensors_path)
+    sensors = _write_sensor_averages(samples, out)
     win.route_average(sensors).write.mode("overwrite").parquet(f"{out}/route_averages")
 
 
@@ -216,6 +216,27 @@ def route_report_lines(spark: SparkSession, base: str) -> DataFrame:
 
 # ----------------------------------------------------------------- jobs that write their tables
 
+def _write_sensor_averages(samples: DataFrame, out: str) -> DataFrame:
+    """Write the per-sensor window averages, and read them back for what builds on them."""
+    path = f"{out}/sensor_averages"
+    win.tumbling_average(samples).write.mode("overwrite").parquet(path)
+    return samples.sparkSession.read.parquet(path)
+
+
+def run_typed_route_speed_report(spark: SparkSession, base: str, out: str) -> None:
+    """Per-sensor window averages and route averages of the typed readings."""
+    common.open_tables(spark)
+    win.route_average(_write_sensor_averages(_typed_samples(spark, base), out)).write.mode("overwrite").parquet(f"{out}/route_averages")
+
+
+def run_route_speed_report_by_route(spark: SparkSession, base: str, out: str) -> None:
+    """Per-sensor window averages of the broker records, and the averages of every registered route."""
+    common.open_tables(spark)
+    sensors = _write_sensor_averages(report_samples(spark, base)[0], out)
+    routed = sensors.join(common.sites(spark, base), "sensor_id")
+    win.route_average(routed, by=["route_code"]).write.mode("overwrite").parquet(f"{out}/route_averages")
+
+
 def run_file_route_speed_report(spark: SparkSession, files: str, out: str) -> None:
     """The route report over text files under ``files``: rejected lines (path,
     line number, reason), per-sensor window averages and route averages."""
@@ -224,9 +245,8 @@ def run_file_route_speed_report(spark: SparkSession, files: str, out: str) -> No
     parsed = ingest.file_readings(lines, trim_trailing=True)
     rd.keep_where(parsed, F.col("reason").isNotNull(), ["file_path", "line_no", "line", "reason"]).write.mode(
         "overwrite").parquet(f"{out}/rejects")
-    sensors_path = f"{out}/sensor_averages"
-    win.tumbling_average(win.reading_samples(parsed, ["ts", "sensor_id"])).write.mode("overwrite").parquet(sensors_path)
-    win.route_average(spark.read.parquet(sensors_path)).write.mode("overwrite").parquet(f"{out}/route_averages")
+    sensors = _write_sensor_averages(win.reading_samples(parsed, ["ts", "sensor_id"]), out)
+    win.route_average(sensors).write.mode("overwrite").parquet(f"{out}/route_averages")
 
 
 def write_report_lines(spark: SparkSession, base: str, out: str) -> None:

@@ -30,7 +30,7 @@ class EventClock:
 
     def high_before(self, batch_id: int) -> int | None:
         """Greatest event time committed by earlier batches (one aggregate value)."""
-        row = self.sink.before("clock", CLOCK_SCHEMA, batch_id).agg(F.max("max_event_us")).first()
+        row = self.sink.snapshot("clock", CLOCK_SCHEMA, batch_id).first()
         return row[0] if row else None
 
     def stamp(self, batch: DataFrame, batch_id: int, order: list[str], event: str,
@@ -51,5 +51,5 @@ class EventClock:
         return stamped, before, after
 
     def last_watermark(self) -> int | None:
-        row = self.sink.read("clock", CLOCK_SCHEMA).agg(F.max("max_event_us")).first()
+        row = self.sink.snapshot("clock", CLOCK_SCHEMA).first()
         return row[0] - self.delay_us if row and row[0] is not None else None

@@ -1,16 +1,16 @@
 """What a streaming job keeps between micro-batches and when it emits.
 
-* :class:`ClosedWindows` keeps per-batch partial aggregates of each
-  (window, sensor) and emits a window once the watermark has passed its end;
+* :class:`ClosedWindows` keeps the sums of each open (window, sensor)
+  and emits a window once the watermark has passed its end;
   late readings of a closed window were already dropped, so an emitted window
   is final and is emitted exactly once.
-* :class:`RollingEmitter` keeps the kept samples and emits a sample's rolling
+* :class:`RollingEmitter` keeps the latest samples and emits a sample's rolling
   statistics once no later sample can precede it, i.e. once its millisecond is
   below the watermark; it recomputes over just the emitted span plus the
   look-back, with the batch operator of :mod:`roadpace.operators.rolling`.
 
-Both store their state as Parquet under the job's sink, partitioned by hour so
-each batch reads only the hours it touches.
+Both write their whole state with every batch, as Parquet under the job's sink, and
+read only what the batch before wrote.
 """
 
 from __future__ import annotations
@@ -27,26 +27,11 @@ from ..operators import reports, rolling
 from ..operators import windows as win
 from .runner import StreamSink
 
-HOUR_US = 3_600_000_000
-
-
-def _hour_no(ts: str):
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(HOUR_US)).cast("long")
-
-
-def _upto(batch_id: int | str):
-    numeric = F.col("batch").cast("long")
-    if batch_id == "final":
-        return numeric.isNotNull()
-    return numeric <= F.lit(int(batch_id))
-
-
 class ClosedWindows:
     """Per-sensor window averages (or sorted speed lists) emitted once closed."""
 
     def __init__(self, sink: StreamSink, sensor_type: T.DataType, size: str | int = WINDOW, lists: bool = False):
         self.sink = sink
-        self.size_us = timecols.duration_micros(size)
         self.size = size
         self.lists = lists
         fields = [
@@ -58,39 +43,39 @@ class ClosedWindows:
         ]
         if lists:
             fields.append(T.StructField("speeds", T.ArrayType(T.DoubleType())))
-        fields.append(T.StructField("hour_no", T.LongType()))
+        fields.append(T.StructField("open", T.BooleanType()))
         self.schema = T.StructType(fields)
 
-    def add(self, samples: DataFrame, batch_id: int) -> None:
+    def advance(self, samples: DataFrame, batch_id: int, before_us: int | None, after_us: int | None) -> None:
+        """Take in a batch's samples and emit the windows that end up to the watermark ``after_us``.
+
+        Every batch writes the windows it knows, those it closes apart from those still
+        open, and reads the open ones of the batch before it.
+        """
+        keys = ["window_start", "window_end", "sensor_id"]
         aggs = [F.sum("speed").alias("s"), F.count("*").alias("n")]
+        merge = [F.sum("s").alias("s"), F.sum("n").alias("n")]
         if self.lists:
             aggs.append(F.collect_list("speed").alias("speeds"))
-        partials = (
-            win.with_window(samples, self.size)
-            .groupBy("window_start", "window_end", "sensor_id")
-            .agg(*aggs)
-            .withColumn("hour_no", _hour_no("window_start"))
-        )
-        self.sink.write(partials, "partials", batch_id, ["hour_no"])
-
-    def close(self, batch_id: int | str, after_us: int | None, upto_us: int | None) -> None:
-        """Emit windows whose end lies in ``(after_us, upto_us]`` (None: unbounded)."""
-        if upto_us is not None and after_us is not None and upto_us <= after_us:
-            return
-        parts = self.sink.read("partials", self.schema).filter(_upto(batch_id))
-        end_us = F.unix_micros("window_end")
-        if after_us is not None:
-            parts = parts.filter((end_us > after_us) & (F.col("hour_no") >= (after_us - self.size_us) // HOUR_US))
-        if upto_us is not None:
-            parts = parts.filter((end_us <= upto_us) & (F.col("hour_no") <= upto_us // HOUR_US))
-        aggs = [(F.sum("s") / F.sum("n")).alias("avg_speed")]
+            merge.append(F.flatten(F.collect_list("speeds")).alias("speeds"))
+        new = win.with_window(samples, self.size).groupBy(*keys).agg(*aggs)
+        held = self.sink.snapshot("windows", self.schema, batch_id).filter("open").drop("open")
+        is_open = F.lit(True) if after_us is None else F.unix_micros("window_end") > after_us
+        self.sink.write(held.unionByName(new).groupBy(*keys).agg(*merge).withColumn("open", is_open), "windows", batch_id, ["open"])
+        if after_us is not None and (before_us is None or after_us > before_us):
+            self._emit(self.sink.batch("windows", self.schema, batch_id).filter("not open"), batch_id)
+
+    def finish(self) -> None:
+        """Emit the windows still open, as the input has ended."""
+        self._emit(self.sink.snapshot("windows", self.schema).filter("open"), "final")
+
+    def _emit(self, windows: DataFrame, batch_id: int | str) -> None:
+        columns = [F.col(c) for c in ("window_start", "window_end", "sensor_id")] + [(F.col("s") / F.col("n")).alias("avg_speed")]
         if self.lists:
-            aggs.append(F.sort_array(F.flatten(F.collect_list("speeds"))).alias("speeds"))
-        sensors = parts.groupBy("window_start", "window_end", "sensor_id").agg(*aggs)
-        self.sink.write(sensors, "sensor_windows", batch_id)
+            columns.append(F.sort_array("speeds").alias("speeds"))
+        self.sink.write(windows.select(*columns), "sensor_windows", batch_id)
         if not self.lists:
-            emitted = self.sink.read("sensor_windows", self.sensor_schema()).filter(F.col("batch") == str(batch_id))
-            self.sink.write(win.route_average(emitted), "route_windows", batch_id)
+            self.sink.write(win.route_average(self.sink.batch("sensor_windows", self.sensor_schema(), batch_id)), "route_windows", batch_id)
 
     def sensor_schema(self) -> T.StructType:
         fields = [f for f in self.schema.fields if f.name in ("window_start", "window_end", "sensor_id")]
@@ -121,26 +106,37 @@ class RollingEmitter:
         self.bucket = bucket
         self.threshold = threshold
         self.lookback_us = timecols.duration_micros(size) * (2 if with_spread else 1)
-        self.schema = T.StructType(list(sample_schema.fields) + [T.StructField("hour_no", T.LongType())])
+        self.schema = sample_schema
         self.carry = [f.name for f in sample_schema.fields if f.name not in ("ts", "sensor_id", "pos", "speed")]
 
-    def add(self, samples: DataFrame, batch_id: int) -> None:
-        self.sink.write(samples.withColumn("hour_no", _hour_no("ts")), "samples", batch_id, ["hour_no"])
+    def advance(self, samples: DataFrame, batch_id: int, before_us: int | None, after_us: int | None) -> None:
+        """Take in a batch's samples and emit those that the watermark ``after_us`` has passed.
+
+        Every batch writes the samples that later ones can still need.  A sensor that has
+        been silent for longer than the look-back has none left.
+        """
+        held = self.sink.snapshot("samples", self.schema, batch_id)
+        if before_us is not None:
+            held = held.filter(F.unix_micros("ts") >= self._first_needed(before_us))
+        self.sink.write(held.unionByName(samples).repartition("sensor_id", "ts"), "samples", batch_id)
+        if after_us is not None and (before_us is None or after_us // 1000 > before_us // 1000):
+            self._emit(self.sink.batch("samples", self.schema, batch_id), batch_id, before_us, after_us)
+
+    def finish(self, watermark_us: int | None) -> None:
+        """Emit the samples that no watermark has passed, as the input has ended."""
+        self._emit(self.sink.snapshot("samples", self.schema), "final", watermark_us, None)
 
-    def emit(self, batch_id: int | str, from_us: int | None, before_us: int | None) -> None:
+    def _first_needed(self, from_us: int) -> int:
+        return from_us // 1000 * 1000 - self.lookback_us
+
+    def _emit(self, samples: DataFrame, batch_id: int | str, from_us: int | None, before_us: int | None) -> None:
         """Emit samples whose millisecond lies in ``[from, before)`` (None: unbounded)."""
         lo_ms = None if from_us is None else from_us // 1000
         hi_ms = None if before_us is None else before_us // 1000
-        if lo_ms is not None and hi_ms is not None and hi_ms <= lo_ms:
-            return
-        samples = self.sink.read("samples", self.schema).filter(_upto(batch_id))
-        t_ms = F.unix_millis("ts")
-        if lo_ms is not None:
-            start = lo_ms * 1000 - self.lookback_us
-            samples = samples.filter((F.unix_micros("ts") >= start) & (F.col("hour_no") >= start // HOUR_US))
+        if from_us is not None:
+            samples = samples.filter(F.unix_micros("ts") >= self._first_needed(from_us))
         if hi_ms is not None:
-            samples = samples.filter((t_ms < hi_ms) & (F.col("hour_no") <= (hi_ms * 1000) // HOUR_US))
-        samples = samples.drop("batch", "hour_no")
+            samples = samples.filter(F.unix_millis("ts") < hi_ms)
         if self.with_spread:
             stats = rolling.rolling_spread(samples, self.order, self.size, self.bucket, self.carry)
         else:
@@ -152,13 +148,13 @@ class RollingEmitter:
             stats = stats.filter(t_out < hi_ms)
         self.sink.write(stats, "rolling", batch_id)
         if self.with_spread:
-            emitted = self.sink.read("rolling", self.rolling_schema()).filter(F.col("batch") == str(batch_id)).drop("batch")
+            emitted = self.sink.batch("rolling", self.rolling_schema(), batch_id)
             alerts = rolling.speed_change_alerts(emitted, self.threshold)
             self.sink.write(alerts, "alerts", batch_id)
             self.sink.write(reports.alert_lines(alerts).select("line"), "alert_lines", batch_id)
 
     def rolling_schema(self) -> T.StructType:
-        fields = [f for f in self.schema.fields if f.name not in ("speed", "hour_no")]
+        fields = [f for f in self.schema.fields if f.name != "speed"]
         fields.append(T.StructField("avg_speed", T.DoubleType()))
         if self.with_spread:
             fields += [

@@ -72,14 +72,13 @@ def _tumbling_job(spark, name, stream, prepare, order, sensor_type, lists=False,
         stamped, before, after = clock.stamp(batch, batch_id, order, "ts", F.col("_used"))
         kept = stamped.filter(F.col("_used") & ~wm.late_for_window(_window_end(), F.col("watermark")))
         samples = rd.explode_speeds(kept.select("ts", "sensor_id", "speeds"), ["ts", "sensor_id"])
-        windows.add(samples.withColumn("speed", rd.to_kmh(F.col("speed"))), batch_id)
-        windows.close(batch_id, before, after)
+        windows.advance(samples.withColumn("speed", rd.to_kmh(F.col("speed"))), batch_id, before, after)
         batch.unpersist()
 
     run(stream, handle, sink, key=_key(stream))
     if finish:
         sink.finished = True
-        windows.close("final", clock.last_watermark(), None)
+        windows.finish()
     return sink, windows
 
 
@@ -173,14 +172,13 @@ def _rolling_job(spark, name, stream, prepare, order, sample_cols, sample_schema
         kept = stamped.filter(F.col("_used") & ~wm.late_for_sample(F.col("ts"), F.col("watermark")))
         samples = rd.explode_speeds(kept.select(*sample_cols, "speeds"), sample_cols)
         samples = samples.withColumn("speed", rd.to_kmh(F.col("speed"))).select(*sample_schema.fieldNames())
-        emitter.add(samples, batch_id)
-        emitter.emit(batch_id, before, after)
+        emitter.advance(samples, batch_id, before, after)
         batch.unpersist()
 
     run(stream, handle, sink, key=_key(stream))
     if finish:
         sink.finished = True
-        emitter.emit("final", clock.last_watermark(), None)
+        emitter.finish(clock.last_watermark())
     return sink, emitter
 
 

@@ -11,7 +11,6 @@ by batch id, by the next batch.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +39,7 @@ class StreamSink:
         #: Whether the input was declared complete in this run.  What an earlier run
         #: emitted as its end is not read otherwise: its open windows go on.
         self.finished = False
+        self._batches: dict[str, int | None] = {}
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
@@ -50,44 +50,60 @@ class StreamSink:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path(table)}/batch={batch_id}")
 
-    def exists(self, table: str) -> bool:
-        path = self.path(table)
-        if "://" in path and not path.startswith("file:"):
-            jvm = self.spark.sparkContext._jvm
-            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-            fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            return fs.exists(hadoop_path)
-        return os.path.isdir(path.replace("file:", "", 1))
+    def folders(self, table: str, column: str) -> list[str]:
+        """The values of ``column`` that the folders of a table are named for."""
+        place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/{column}=*")
+        found = place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+        return [f.getPath().getName().removeprefix(f"{column}=") for f in found or []]
+
+    def snapshot(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """What the latest batch (earlier than ``before``) wrote to a table that each batch writes whole.
+
+        Only that batch's folder is read.  Its number is looked up once per run and then
+        remembered, so the work per batch doesn't grow with the number of batches.
+        """
+        last = self._batches.get(table)
+        if last is None or (before is not None and last >= before):
+            last = max((int(b) for b in self.folders(table, "batch") if b.isdigit() and (before is None or int(b) < before)), default=None)
+        if before is not None:
+            self._batches[table] = before
+        return self.batch(table, schema, last)
+
+    def batch(self, table: str, schema: T.StructType, batch_id: int | str | None) -> DataFrame:
+        """What one batch wrote to a table; no rows for None."""
+        if batch_id is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path(table)}/batch={batch_id}")
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """All committed batches of a table (``batch`` as a column); empty if none yet."""
         full = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
-        if not self.exists(table):
+        if not self.folders(table, "batch"):
             return self.spark.createDataFrame([], full)
         rows = self.spark.read.schema(full).option("basePath", self.path(table)).parquet(self.path(table))
         return rows if self.finished else rows.filter("batch <> 'final'")
 
-    def before(self, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
-        """Rows written by batches earlier than ``batch_id``, ignoring any leftover
-        of a failed attempt at this or a later batch."""
-        df = self.read(table, schema)
-        return df.filter(F.col("batch").cast("long") < F.lit(batch_id))
-
 
 def first_deliveries(batch: DataFrame, batch_id: int, sink: StreamSink, key: list[str]) -> DataFrame:
     """The rows of a micro-batch whose ``key`` no earlier batch delivered, one for each key.
 
     However late a row comes, it is kept.  Keys are stored by range of their last
-    column, a number, or by a hash of the first where that is text, and only the ranges that the
-    batch touches are read back.
+    column, a number, or by a hash of the first where that is text, and only the folders of ranges that the
+    batch touches are listed and read back.
     """
     text = isinstance(batch.schema[key[0]].dataType, T.StringType) and len(key) == 2
     part = F.pmod(F.xxhash64(key[0]), F.lit(1024)) if text else F.floor(F.col(key[-1]) / 100_000)
     keys = batch.select(*key, part.cast("long").alias("part")).distinct()
-    parts = [r.part for r in keys.select("part").distinct().collect()]
-    schema = T.StructType([batch.schema[k] for k in key] + [T.StructField("part", T.LongType())])
-    earlier = sink.before("delivered", schema, batch_id).filter(F.col("part").isin(parts)).select(*key)
-    sink.write(keys.join(earlier, key, "left_anti"), "delivered", batch_id, ["part"])
+    parts = {str(r.part) for r in keys.select("part").distinct().collect()}.intersection(sink.folders("delivered", "part"))
+    schema = T.StructType([batch.schema[k] for k in key] + [T.StructField("part", T.LongType()), T.StructField("batch", T.LongType())])
+    path = sink.path("delivered")
+    earlier = sink.spark.createDataFrame([], schema)
+    if parts:
+        earlier = sink.spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/part={p}" for p in sorted(parts)])
+    # A failed attempt at this batch may have left its keys.
+    earlier = earlier.filter(F.col("batch") < batch_id).select(*key)
+    new = keys.join(earlier, key, "left_anti").withColumn("batch", F.lit(batch_id))
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "batch").parquet(path)
     return batch.dropDuplicates(key).join(earlier, key, "left_anti").select(batch.columns)
 
 

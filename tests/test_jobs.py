@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import compare
 from roadpace import plans
+from roadpace.operators import polls
 from roadpace.operators import store as st
 from roadpace.plans import consumer, ingest, monitor, reports, storage
 from roadpace.sources import tables
@@ -35,6 +36,13 @@ def test_route_report_job_writes_its_three_tables(spark, base, tmp_path):
     assert spark.read.parquet(f"{out}/sensor_averages").count() > 0
 
 
+@pytest.mark.parametrize("name", ["typed_route_speed_report", "route_speed_report_by_route"])
+def test_reports_write_sensor_averages_beside_the_route(spark, base, tmp_path, name):
+    getattr(reports, f"run_{name}")(spark, base, str(tmp_path))
+    same(spark.read.parquet(str(tmp_path / "route_averages")), getattr(plans, name)(spark, base))
+    assert {"window_start", "sensor_id", "avg_speed"} <= set(spark.read.parquet(str(tmp_path / "sensor_averages")).columns)
+
+
 def test_landing_splits_readings_and_rejects(spark, base, tmp_path):
     out = str(tmp_path / "landed")
     ingest.land_sensor_records(spark, base, out)
@@ -110,6 +118,21 @@ def test_replay_job_and_resume_offsets(spark, base, tmp_path):
     firsts = {r.partition: r.first for r in resumed.groupBy("partition").agg(F.min("offset").alias("first")).collect()}
     for partition, first in firsts.items():
         assert offsets["speed-readings"][str(partition)] <= first
+    partitions = tables.read_table(spark, base, "sensor_records").filter("topic = 'speed-readings'").select("partition").distinct()
+    assert set(offsets["speed-readings"]) == {str(r.partition) for r in partitions.collect()}
+
+
+def test_a_restarted_group_commits_what_it_has_read(spark, base, tmp_path):
+    # As if the group had stopped half-way.
+    feed = str(tmp_path / "feed")
+    tables.read_table(spark, base, "sensor_records").write.parquet(f"{feed}/sensor_records.parquet")
+    half = F.floor(F.col("committed_offset") / 2)
+    tables.read_table(spark, base, "offset_commits").withColumn("committed_offset", half).write.parquet(f"{feed}/offset_commits.parquet")
+    consumer.run_resume_after_stop(spark, feed, str(tmp_path))
+    commits = spark.read.parquet(str(tmp_path / "commits"))
+    assert commits.columns == tables.OFFSET_COMMITS.fieldNames() and commits.count() > 0
+    given = tables.read_table(spark, feed, "offset_commits").union(commits)
+    assert polls.records_to_resume(spark.read.parquet(str(tmp_path / "records")), given, consumer.EVENT_GROUP).count() == 0
 
 
 def test_monitor_job_writes_averages_store_and_alerts(spark, base, tmp_path):
