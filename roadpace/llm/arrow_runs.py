@@ -10,6 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Texts are handed to Python about so many bytes at a time.
+BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows`` with the session set to hand them to Python in batches of ``BATCH_BYTES``.
+
+    Spark's own limit is 64 MB, which every running task holds several times over, outside the JVM's heap.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return rows
+
+
 def slices(batch: pa.RecordBatch, texts: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cuts a batch so that the strings in column ``texts`` of a slice add up to about ``most_bytes``; a longer one stands alone."""
     sizes = batch.column(texts).cast(pa.large_binary()).fill_null(b"")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.llm.arrow_runs import slices
+from roadpace.llm.arrow_runs import in_small_batches, slices
 
 FEATURES, LONGEST = 1 << 16, 3
 #: At most about so many documents of each language are trained on; every fifth of them sets the temperature.
@@ -74,7 +74,7 @@ def document_frequency(documents: DataFrame) -> DataFrame:
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(total[some])], ["feature", "n"])
 
-    return documents.select("text").mapInArrow(count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+    return in_small_batches(documents.select("text")).mapInArrow(count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n"))
 
 
 def scores(model: Model, texts: list[str]) -> np.ndarray:
@@ -185,7 +185,7 @@ def identify(documents: DataFrame, model: Model | None) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(pred, pa.string()), pa.array(np.where(known, p.max(axis=1), 0.0))], [*given, "lang_pred", "score"])
 
     schema = documents.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return documents.mapInArrow(predict, schema)
+    return in_small_batches(documents).mapInArrow(predict, schema)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.llm.arrow_runs import components, in_blocks, key_runs, slices
+from roadpace.llm.arrow_runs import components, in_blocks, in_small_batches, key_runs, slices
 from roadpace.llm.components import connected_components
 from roadpace.llm.shingles import mixed, shingle_sets
 from roadpace.session import reliable_checkpoint
@@ -47,7 +47,7 @@ def signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
                 signed = [minima(s).tobytes() if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()), pa.array(signed, pa.binary())], ["doc_id", "n_shingles", "set_key", "signature"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, signature binary")
+    return in_small_batches(documents.select(F.col("doc_id").cast("long"), "text")).mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
 def _meetings(rows: DataFrame, key: str, content: str) -> DataFrame:
@@ -106,7 +106,7 @@ def confirmed_links(documents: DataFrame, clusters: DataFrame, percent: int, shi
                     yield _spanning(part.column(2).to_numpy(), similar([np.frombuffer(x, np.uint64) for x in part.column(3).to_pylist()], percent))
 
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(clusters, "doc_id").select("doc_id", "cluster", "text")
-    return _meetings(texts.mapInArrow(sets, "doc_id long, cluster long, shingles binary"), "cluster", "shingles").mapInArrow(compare, "a long, b long")
+    return _meetings(in_small_batches(texts).mapInArrow(sets, "doc_id long, cluster long, shingles binary"), "cluster", "shingles").mapInArrow(compare, "a long, b long")
 
 
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.llm.arrow_runs import slices
+from roadpace.llm.arrow_runs import in_small_batches, slices
 from roadpace.llm.shingles import mixed
 
 MODEL, SAMPLES = "piece_bpe_32k.model", 2
@@ -364,7 +364,7 @@ def encode(documents: DataFrame, model: str, k: int = SAMPLES, seed: int = 0) ->
                     [doc_ids.take(pa.array(rows)), pa.array(numbers, pa.int32()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32())), pa.array(logs), pa.array(inclusion)],
                     ["doc_id", "sample", "ids", "log_probability", "inclusion"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text", key.alias("key")).mapInArrow(segment, ENCODED)
+    return in_small_batches(documents.select(F.col("doc_id").cast("long"), "text", key.alias("key"))).mapInArrow(segment, ENCODED)
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
