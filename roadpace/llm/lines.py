@@ -1,9 +1,10 @@
 """Removing lines that other documents, or the same one, already hold up to a few edits.
 
-Two lines within k edits share one of k + 1 segments unchanged.  Each line is indexed by its own
-segments and probes the index of every length up to k shorter with the substrings that such
-a segment can have become; equal keys meet in an equi-join, and an edit distance over a band
-of 2k + 1 diagonals, a bit for each, confirms them.  Only Spark's own functions are used.
+The longer a line, the more edits it may differ by.  Of k + 1 segments of a line, counted from both ends,
+one stands unchanged in any line within k edits, and has moved by no more places than there are segments before it
+on its side.  Each line is indexed by its own segments and probes the index with the substrings that such
+a segment can have become; equal keys meet in an equi-join, and an edit distance confirms them.
+Only Spark's own functions are used.
 """
 
 from __future__ import annotations
@@ -15,7 +16,10 @@ from roadpace.llm.components import connected_components
 from roadpace.llm.words import WORD_CHARACTER, bind
 from roadpace.session import reliable_checkpoint
 
-EDITS, SHORTEST = 1, 20
+#: A line may differ by one edit for every so many characters, up to a number: the keys of a line grow with its square.
+CHARACTERS_PER_EDIT, MOST_EDITS, SHORTEST = 20, 5, 20
+#: Up to so many characters Spark's own edit distance is faster; its time grows with the square of the length.
+PLAIN_CHARACTERS = 4000
 #: A table is broadcast up to so many rows, counted first; a larger one is shuffled.
 BROADCAST_ROWS = 500_000
 
@@ -25,40 +29,50 @@ def small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
 
 
-def segment_keys(line: Column, edits: int = EDITS) -> tuple[Column, Column]:
+def allowed_edits(length: Column) -> Column:
+    """How many edits a line of this length may differ by from a longer one."""
+    return F.least(F.floor(length / CHARACTERS_PER_EDIT), F.lit(MOST_EDITS)).cast("int")
+
+
+def segment_keys(line: Column) -> tuple[Column, Column]:
     """Hashes of a line's segments, and of the substrings that probe lines of equal or shorter length.
 
-    With i segments before it, a segment moves by at most i places, and no further than the edits
-    left for what follows allow.
+    Lines of similar length are cut alike, by the least length among them.  If each of the first i segments from
+    one end holds an edit and the next one none, that one moves by at most i places; were there no such
+    segment from either end, there would be more edits than allowed.
     """
-    def key(shorter: int, i: int, shift: int) -> Column:
-        n = F.length(line) - shorter
-        start = F.floor(n * i / (edits + 1)).cast("int")
-        size = F.floor(n * (i + 1) / (edits + 1)).cast("int") - start
-        return F.xxhash64(n, F.lit(i), line.substr(start + shift + 1, size))
+    def least_length(length: Column) -> Column:
+        return F.when(length < 2 * CHARACTERS_PER_EDIT, length).otherwise(length - length % 10)
+
+    def keys(least: Column, shifted: bool) -> Column:
+        def key(edits: int, i: int, shift: int, from_end: bool) -> Column:
+            size = F.floor(least / (edits + 1)).cast("int")
+            start = F.length(line) - size * (i + 1) if from_end else size * i
+            return F.hash(least, F.lit(i), F.lit(from_end), line.substr(start + shift + 1, size))
+
+        def all_keys(edits: int) -> Column:
+            places = [(i, False) for i in range(edits // 2 + 1)] + [(i, True) for i in range((edits + 1) // 2)]
+            return F.array(*[key(edits, i, shift, end) for i, end in places for shift in (range(-i, i + 1) if shifted else [0])])
+
+        return F.coalesce(*[F.when(allowed_edits(least) == edits, all_keys(edits)) for edits in range(1, MOST_EDITS + 1)])
 
-    probes = [
-        key(shorter, i, shift)
-        for shorter in range(edits + 1) for i in range(edits + 1)
-        for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)
-        if shorter or shift
-    ]
-    return F.array(*[key(0, i, 0) for i in range(edits + 1)]), F.array(*probes)
+    length = F.length(line)
+    shorter = F.filter(F.transform(F.sequence(F.lit(0), F.lit(MOST_EDITS)), lambda d: F.when(allowed_edits(length - d) >= F.greatest(d, F.lit(1)), least_length(length - d))), lambda n: n.isNotNull())
+    own = keys(least_length(length), False)
+    return own, F.array_except(F.flatten(F.transform(F.array_distinct(shorter), lambda n: keys(n, True))), own)
 
 
 def common_start(a: Column, b: Column) -> Column:
-    """How many characters two texts have in common from the start, by halving steps; texts over a million characters may have more."""
-    steps = F.transform(F.sequence(F.lit(19), F.lit(0)), lambda i: F.pow(F.lit(2), i).cast("int"))
+    """How many characters two texts have in common from the start, by halving steps; texts over a billion characters may have more."""
+    steps = F.transform(F.sequence(F.lit(29), F.lit(0)), lambda i: F.pow(F.lit(2), i).cast("int"))
     longer = lambda n, step: F.when((n + step <= F.length(a)) & (a.substr(F.lit(1), n + step) == b.substr(F.lit(1), n + step)), n + step).otherwise(n)
     return F.aggregate(steps, F.lit(0), longer)
 
 
-def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
-    """Whether at most ``edits`` characters must be put in, left out or replaced to turn one text into the other.
+def within_edits(a: Column, b: Column, allowed: Column | int, edits: int = MOST_EDITS) -> Column:
+    """Whether at most ``allowed`` characters, ``edits`` or fewer, must be put in, left out or replaced to turn one text into the other.
 
-    What both begin and end with is cut off first.  If more than one character is left of either, its two ends
-    need an edit each.
-    Bit d of vector e tells whether the first j + d - ``edits`` characters of ``a`` become the first j of ``b``
+    What both begin and end with is cut off first.  Of long texts, bit d of vector e tells whether the first j + d - ``edits`` characters of ``a`` become the first j of ``b``
     with e edits; each further character of ``b`` updates all diagonals at once.
     """
     band = (1 << (2 * edits + 1)) - 1
@@ -79,7 +93,7 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
 
             return bind(equal, vectors)
 
-        last = F.element_at(F.aggregate(F.sequence(F.lit(0), F.size(y) - 1), begin, advance), edits + 1)
+        last = F.get(F.aggregate(F.sequence(F.lit(0), F.size(y) - 1), begin, advance), allowed)
         ends = [F.when(F.size(x) - F.size(y) + edits == d, bit(d)) for d in range(2 * edits + 1)]
         return last.bitwiseAND(F.coalesce(*ends)) != 0
 
@@ -87,7 +101,7 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
         most, least = F.greatest(F.length(x), F.length(y)), F.least(F.length(x), F.length(y))
         characters = lambda t: F.split(t, "")
         return (
-            F.when(least == 0, most <= edits).when((least > 1) & F.lit(edits < 2), False)
+            F.when(least == 0, most <= allowed).when(most <= PLAIN_CHARACTERS, F.levenshtein(x, y, edits).between(0, allowed))
             .otherwise(bind(characters(x), lambda x: bind(characters(y), lambda y: compare(x, y))))
         )
 
@@ -95,7 +109,8 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
         cut = lambda t, n: t.substr(n + 1, F.length(t))
         return bind(common_start(x, y), lambda n: bind(F.reverse(cut(x, n)), lambda x: bind(F.reverse(cut(y, n)), lambda y: then(x, y))))
 
-    near = F.abs(F.length(a) - F.length(b)) <= edits
+    allowed = F.lit(allowed) if isinstance(allowed, int) else allowed
+    near = F.abs(F.length(a) - F.length(b)) <= allowed
     return F.when(near, trimmed(a, b, lambda x, y: trimmed(x, y, middles))).otherwise(False)
 
 
@@ -105,12 +120,12 @@ def lines_of(documents: DataFrame) -> DataFrame:
     return lines.filter((F.length("line") >= SHORTEST) & F.col("line").rlike(WORD_CHARACTER))
 
 
-def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
-    """``doc_id`` and ``n`` of every line of at least 20 characters that repeats an earlier one up to ``edits`` edits.
+def repeated_lines(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``n`` of every line of at least 20 characters that repeats an earlier one up to a few edits.
 
-    Lines linked by such steps form a group, of which the first by ``doc_id`` and place stays.
+    The shorter of two lines allows one edit for every 20 characters, up to five.  Lines linked by such steps form a group, of which the first by ``doc_id`` and place stays.
     """
-    own, probes = segment_keys(F.col("line"), edits)
+    own, probes = segment_keys(F.col("line"))
     lines = reliable_checkpoint(lines_of(documents).select("doc_id", "n", F.xxhash64("line").alias("id"), own.alias("own"), probes.alias("probes")), "lines")
     first = lines.groupBy("id").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.min("own").alias("own"), F.min("probes").alias("probes"), F.count("*").alias("copies"))
     first = reliable_checkpoint(first, "distinct-lines")
@@ -118,7 +133,7 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     index = first.select("id", F.explode("own").alias("key"))
     probing = index.withColumn("same", F.lit(True)).union(first.select("id", F.explode("probes").alias("key"), F.lit(False)))
     met = index.withColumnRenamed("id", "a").join(probing.withColumnRenamed("id", "b"), "key")
-    pairs = reliable_checkpoint(met.filter("a <> b and (a < b or not same)").select("a", "b").distinct(), "line-pairs")
+    pairs = reliable_checkpoint(met.filter("a <> b and (a < b or not same)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(first.select("id", "first.*"), "id")
     wanted = reliable_checkpoint(wanted, "lines-to-compare")
@@ -126,7 +141,7 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     texts = reliable_checkpoint(texts.dropDuplicates(["id"]), "line-texts")
     links = (
         pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-        .filter(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
+        .filter(within_edits(F.col("line_a"), F.col("line_b"), allowed_edits(F.least(F.length("line_a"), F.length("line_b"))))).select("a", "b")
     )
     near = connected_components(links)
     near = near.union(near.select("component", "component").distinct())
@@ -136,7 +151,7 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
         F.struct("doc_id", "n") != F.col("stays")).select("doc_id", "n")
 
 
-def without_repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
+def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without the lines that :func:`repeated_lines` finds, and how many each lost as ``n_removed``.
 
     Shorter lines and lines without a word stay.  A document whose lines all occur earlier keeps its row,
@@ -145,7 +160,7 @@ def without_repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFram
     ``n_removed`` is replaced.
     """
     given = [c for c in documents.columns if c != "n_removed"]
-    gone = reliable_checkpoint(repeated_lines(documents, edits).groupBy("doc_id").agg(F.collect_set("n").alias("_gone")), "repeated-lines")
+    gone = reliable_checkpoint(repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("n").alias("_gone")), "repeated-lines")
     lines = F.split("text", "\n")
     stays = bind(lines, lambda all_lines: F.array_join(F.transform(
         F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_gone"))), lambda n: F.get(all_lines, n)), "\n"))
@@ -157,5 +172,5 @@ def without_repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFram
 
 
 def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Every document's text without lines that repeat an earlier one up to an edit, and how many it lost."""
+    """Every document's text without lines that repeat an earlier one up to a few edits, and how many it lost."""
     return without_repeated_lines(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text"))

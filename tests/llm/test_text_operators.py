@@ -1,5 +1,6 @@
 """Operators on texts, each against a plain model of what it must return.  All texts are made up for the tests."""
 
+import random
 import re
 from collections import Counter
 
@@ -66,6 +67,31 @@ def test_edit_distance_agrees_with_the_built_in_one(spark):
         assert pairs.filter(lines.within_edits(F.col("a"), F.col("b"), edits) != (F.levenshtein("a", "b") <= edits)).count() == 0
 
 
+def test_edit_distance_of_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(lines, "PLAIN_CHARACTERS", 0)
+    test_edit_distance_agrees_with_the_built_in_one(spark)
+    long = F.repeat(F.lit("ab"), 600_000)
+    pair = spark.range(1).select(F.concat(long, F.lit("x"), long).alias("a"), F.concat(long, F.lit("y"), long).alias("b"))
+    assert pair.filter(lines.within_edits(F.col("a"), F.col("b"), 1)).count() == 1
+
+
+def test_longer_lines_may_differ_by_more_edits(spark):
+    rng = random.Random(3)
+    texts = []
+    for i in range(400):
+        line = "".join(rng.choices("abcdefgh é", k=rng.choice([20, 21, 38, 39, 40, 41, 59, 60, 79, 80, 99, 100, 101, 150, 300])))
+        texts.append(line)
+        for _ in range(rng.randint(1, 7)):
+            at = rng.randrange(len(line))
+            line = line[:at] + rng.choice(["", "z", "zz", line[at] + "z"]) + line[at + 1 :]
+        texts.append(line)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    near = docs.alias("a").join(docs.alias("b"), F.expr("a.doc_id + 1 = b.doc_id and a.doc_id % 2 = 0")).filter(
+        "least(length(a.text), length(b.text)) >= 20 and levenshtein(a.text, b.text) <= least(5, least(length(a.text), length(b.text)) div 20)")
+    expected = {r[0] for r in near.select("b.doc_id").collect()}
+    assert len(expected) > 100 and {r.doc_id for r in lines.repeated_lines(docs).collect()} == expected
+
+
 def test_lines_that_repeat_up_to_an_edit_go(spark):
     first, second = "a line that is long enough to count", "another line that nobody else has written"
     docs = spark.createDataFrame([
