@@ -16,6 +16,8 @@ from roadpace.llm import language, lines, mixing, near_duplicates, segmentation
 from roadpace.llm.words import WORD_CHARACTER
 from roadpace.session import reliable_checkpoint
 
+#: Documents with so many percent of their word runs in common are copies.
+COPY_PERCENT = 80
 #: A document is rejected if its likeliest language has a lower probability.
 LEAST_LANGUAGE_SCORE = 0.3
 
@@ -35,7 +37,7 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    copies = reliable_checkpoint(near_duplicates.near_duplicates(docs).filter("not kept").select("doc_id"), "copies")
+    copies = reliable_checkpoint(near_duplicates.near_duplicates(docs, COPY_PERCENT).filter("not kept").select("doc_id"), "copies")
     return docs.join(lines.small(copies), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -8,6 +8,7 @@ meetings, and the full sets of what remains decide.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,31 +21,37 @@ from roadpace.llm.components import connected_components
 from roadpace.llm.shingles import mixed, shingle_sets
 from roadpace.session import reliable_checkpoint
 
-SHINGLE_WORDS, BANDS, ROWS = 5, 16, 4
-#: Signatures agree in a share of their minima that lies within four standard deviations of the true similarity.
-MARGIN = 4 * (0.85 * 0.15 / (BANDS * ROWS)) ** 0.5
+SHINGLE_WORDS, ROWS = 5, 4
+#: The probability that two documents at the least similarity share no band.
+MISSED = 1e-5
 BLOCK_ROWS = 512
-_A = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-_B = mixed(np.arange(1001, BANDS * ROWS + 1001, dtype=np.uint64))
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
+def bands_for(similarity: float) -> int:
+    """How many bands two documents of this similarity need to meet in one, but for a probability of ``MISSED``."""
+    alike = similarity**ROWS
+    return math.ceil(math.log(MISSED) / math.log1p(-alike)) if alike < 1 else 1
+
+
+def minima(shingles: np.ndarray, bands: int) -> np.ndarray:
     """The smallest value of each universal hash over a set."""
-    least = np.full(len(_A), 0xFFFFFFFF, np.uint32)
+    a = mixed(np.arange(1, bands * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    b = mixed(np.arange(1001, bands * ROWS + 1001, dtype=np.uint64))
+    least = np.full(len(a), 0xFFFFFFFF, np.uint32)
     for i in range(0, len(shingles), 4096):
-        values = (_A[:, None] * shingles[None, i : i + 4096] + _B[:, None]) >> np.uint64(32)
+        values = (a[:, None] * shingles[None, i : i + 4096] + b[:, None]) >> np.uint64(32)
         np.minimum(least, values.min(axis=1).astype(np.uint32), out=least)
     return least
 
 
-def signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def signatures(documents: DataFrame, bands: int, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets, null for none) and ``signature`` of every text."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
                 sets = shingle_sets(part.column(1), shingle_words)
                 keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-                signed = [minima(s).tobytes() if len(s) else None for s in sets]
+                signed = [minima(s, bands).tobytes() if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()), pa.array(signed, pa.binary())], ["doc_id", "n_shingles", "set_key", "signature"])
 
     return in_small_batches(documents.select(F.col("doc_id").cast("long"), "text")).mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, signature binary")
@@ -64,23 +71,27 @@ def _spanning(ids: np.ndarray, linked: np.ndarray) -> pa.RecordBatch:
 
 def candidate_links(signed: DataFrame, similarity: float) -> DataFrame:
     """Links between documents that share a band and whose signatures don't rule out ``similarity``; each group is held together, not spelled out."""
+    n_bands = bands_for(similarity)
+    # Signatures agree in a share of their minima that lies within four standard deviations of the true similarity.
+    margin = 4 * (similarity * (1 - similarity) / (n_bands * ROWS)) ** 0.5
+
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = mixed(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in batches:
             if len(batch):
-                minima = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(-1, BANDS, ROWS).astype(np.uint64)
-                keys = mixed((minima * weights).sum(axis=2, dtype=np.uint64) + mixed(np.arange(BANDS, dtype=np.uint64)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), BANDS)), pa.array(keys.view(np.int64).ravel())], ["doc_id", "band"])
+                minima = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(-1, n_bands, ROWS).astype(np.uint64)
+                keys = mixed((minima * weights).sum(axis=2, dtype=np.uint64) + mixed(np.arange(n_bands, dtype=np.uint64)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), n_bands)), pa.array(keys.view(np.int64).ravel())], ["doc_id", "band"])
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least = (similarity - MARGIN) * BANDS * ROWS
+        least = (similarity - margin) * n_bands * ROWS
         for table, starts in key_runs(batches):
             ids = table.column(2).to_numpy()
             minima = np.frombuffer(b"".join(table.column(3).to_pylist()), np.uint32).reshape(len(ids), -1)
             for a, b in zip(starts[:-1], starts[1:]):
                 own = minima[a:b]
                 if b - a > 1:
-                    alike = np.zeros((b - a, b - a), np.uint8)
+                    alike = np.zeros((b - a, b - a), np.uint16)
                     for k in range(own.shape[1]):
                         alike += own[:, None, k] == own[None, :, k]
                     yield _spanning(ids[a:b], alike >= least)
@@ -134,7 +145,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, shingle_words: int
     ``doc_id`` are one node: each gets the component of them all.  Two documents at the
     least similarity meet in some band with a probability above 0.99999.
     """
-    signed = reliable_checkpoint(signatures(documents, shingle_words), "signatures")
+    signed = reliable_checkpoint(signatures(documents, bands_for(percent / 100), shingle_words), "signatures")
     first = reliable_checkpoint(signed.filter("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.min("signature").alias("signature")), "distinct-sets")
     distinct = first.select(F.col("first").alias("doc_id"), "signature")
     near = connected_components(candidate_links(distinct, percent / 100))

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadpace.llm import language, lines, near_duplicates, quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -59,6 +60,17 @@ def test_near_duplicates_match_pairwise_comparison(spark, odd):
     assert near_duplicates.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_copies_at_four_fifths_in_common_go(spark):
+    base = [f"{i}-{k}" for i in range(40) for k in range(54)]
+    texts = [" ".join(base[i * 54 : i * 54 + 54]) for i in range(40)]
+    changed = [" ".join([*t.split()[:25], "changed", *t.split()[26:]]) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts + changed)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()} == set(range(40))
+    for similarity in (0.5, 0.8, 0.85, 0.95):
+        assert (1 - similarity**near_duplicates.ROWS) ** near_duplicates.bands_for(similarity) <= 1e-5
+    assert near_duplicates.bands_for(1.0) == 1
+
+
 def test_edit_distance_agrees_with_the_built_in_one(spark):
     pairs = spark.range(2000).select(
         *[F.concat_ws("", *[F.substring(F.lit("abé"), (F.pmod(F.xxhash64("id", F.lit(k), F.lit(side if k > 6 else 0)), F.lit(4))).cast("int"), 1) for k in range(9)]).alias(name)
