@@ -23,8 +23,6 @@ from roadpace.session import reliable_checkpoint
 #: Vectors that a cell should hold, and the most centres over all labels, which bounds what each task is sent.
 CELL_VECTORS, MOST_CENTRES = 4000, 4096
 SAMPLE_PER_CENTRE, K_MEANS_ROUNDS, BLOCK_ROWS = 64, 10, 1024
-#: A pair is missed when its difference lies this many standard deviations towards another cell, at random directions.
-MARGIN = 4.0
 
 
 def unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -48,22 +46,24 @@ def k_means(rows: np.ndarray, k: int) -> np.ndarray:
 def cells(vectors: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, cell and whether it is at home there, for every cell that a vector belongs to or visits.
 
-    Two vectors at this cosine differ by its sine in some direction.  Of a vector in a
-    random direction, that is the sine over the root of the dimension along the line
-    between two centres; with a ``MARGIN`` above that root no pair can be missed.
+    If one of two vectors at this cosine is at home in another cell, the other one can be no nearer to its own centre than
+    the sine times the distance between both centres, so no pair is missed.
     """
     near = vectors @ centres.T
     home = near.argmax(axis=1)
     apart = np.sqrt(np.maximum(0.0, 2 - 2 * centres @ centres.T))
-    reach = math.sqrt(1 - cosine**2) * min(1.0, MARGIN / math.sqrt(vectors.shape[1]))
-    visits = near[np.arange(len(near)), home][:, None] - near <= reach * apart[home]
+    reach = math.sqrt(1 - min(1.0, max(0.0, cosine)) ** 2)
+    visits = near[np.arange(len(near)), home][:, None] - near <= reach * apart[home] + 1e-9
     visits[np.arange(len(near)), home] = True
     row, cell = np.nonzero(visits)
     return row, cell, home[row] == cell
 
 
-def learn_centres(distinct: DataFrame) -> dict[tuple[str, int], np.ndarray]:
-    """Centres for each label and dimension with more vectors than a cell should hold, from a bounded sample."""
+def learn_centres(distinct: DataFrame, cosine: float) -> dict[tuple[str, int], np.ndarray]:
+    """Centres for each label and dimension with more vectors than a cell should hold, from a bounded sample.
+
+    There are none where vectors would visit so many cells that comparing all pairs takes less.
+    """
     sizes = distinct.groupBy("label", "dimension").count().filter(F.col("count") > CELL_VECTORS).orderBy(F.desc("count")).limit(MOST_CENTRES // 2).collect()
     if not sizes:
         return {}
@@ -74,8 +74,11 @@ def learn_centres(distinct: DataFrame) -> dict[tuple[str, int], np.ndarray]:
 
     def fit(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("vec_id")
-        centres = k_means(unit_vectors(table.column("vector").combine_chunks()), table.column("k")[0].as_py())
-        return pa.table({"label": [key[0]], "dimension": pa.array([key[1]], pa.int32()), "centres": [centres.ravel().tolist()]})
+        rows = unit_vectors(table.column("vector").combine_chunks())
+        centres = k_means(rows, table.column("k")[0].as_py())
+        found = pa.table({"label": [key[0]], "dimension": pa.array([key[1]], pa.int32()), "centres": [centres.ravel().tolist()]})
+        compared = np.bincount(cells(rows, centres, cosine)[1]).astype(float) ** 2
+        return found if compared.sum() < len(rows) ** 2 else found.slice(0, 0)
 
     sample = distinct.join(plan, ["label", "dimension"]).filter(share < F.col("share")).select("vec_id", "vector", "label", "dimension", "k")
     found = sample.groupBy("label", "dimension").applyInArrow(fit, "label string, dimension int, centres array<double>").collect()
@@ -99,7 +102,7 @@ def near_duplicates(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
     distinct = reliable_checkpoint(
         rows.filter("key is not null and vec_id is not null").groupBy("key").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("item").alias("item"))
         .select("key", "vec_id", "copies", "item.label", "item.vector", F.size("item.vector").alias("dimension")), "distinct-vectors")
-    shared = embeddings.sparkSession.sparkContext.broadcast(learn_centres(distinct))
+    shared = embeddings.sparkSession.sparkContext.broadcast(learn_centres(distinct, cosine))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -85,10 +85,35 @@ def test_embedding_links_match_all_pairs(spark, monkeypatch):
         links = sum(1 for j, b, y in rows[:600] if i != j and x == y and np.dot(a, b) >= 0.93 * np.linalg.norm(a) * np.linalg.norm(b))
         assert got[i].n_links <= links
         found, total = found + got[i].n_links, total + links
-    assert total > 1000 and found >= 0.99 * total
+    assert total > 1000 and found == total
     assert [got[i].n_links for i in range(600, 608)] == [0] * 6 + [1, 1] and got[607].component_id == 606
 
 
+def test_cells_lose_no_link(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    for inner in (2, 4, 8):
+        vectors = rng.normal(size=(1500, inner)) @ np.linalg.qr(rng.normal(size=(64, inner)))[0].T
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        centres = embeddings.k_means(vectors, 8)
+        row, cell, home = embeddings.cells(vectors, centres, 0.93)
+        visited = np.zeros((len(vectors), len(centres)), bool)
+        visited[row, cell] = True
+        at_home = np.zeros(len(vectors), int)
+        at_home[row[home]] = cell[home]
+        a, b = np.nonzero(vectors @ vectors.T >= 0.93)
+        assert visited[a, at_home[b]].all()
+
+    monkeypatch.setattr(embeddings, "CELL_VECTORS", 50)
+    learned = []
+    learn = embeddings.learn_centres
+    monkeypatch.setattr(embeddings, "learn_centres", lambda *given: learned.append(learn(*given)) or learned[-1])
+    angles = rng.uniform(0, 2 * np.pi, 600)
+    vectors = np.stack([np.cos(angles), np.sin(angles)], axis=1) @ np.linalg.qr(rng.normal(size=(64, 2)))[0].T
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in embeddings.near_duplicates(rows).collect()}
+    assert learned[0] and [got[i] for i in range(600)] == ((vectors @ vectors.T >= 0.93).sum(axis=1) - 1).tolist()
+
+
 def test_mixture_meets_its_targets(spark):
     docs = spark.createDataFrame([(i, " ".join(["w"] * (i % 50)), [None, "a", "b", "c"][i % 4 if i % 7 else 3]) for i in range(900)] + [(900, None, "d"), (901, "one", "e")], "doc_id long, text string, source string")
     sizes = mixing.sized(docs)
