@@ -381,5 +381,6 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, base: str, model: str | None = None) -> DataFrame:
-    """Two different segmentations of every document, with their probabilities."""
-    return encode(spark.read.parquet(f"{base}/documents.parquet"), model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+    """Two different segmentations of every document, with their probabilities and the text that each decodes to."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+    return decode(encode(spark.read.parquet(f"{base}/documents.parquet"), model), model)

@@ -65,6 +65,13 @@ def test_segmentations_differ_and_decode(documents, tokenizers):
     assert {r.doc_id for r in rows} == set(texts) and all(0 < r.inclusion <= 1 for r in rows)
 
 
+def test_every_document_decodes_to_its_text(spark, data_dir, tokenizers):
+    base = f"{data_dir}/sf0.001"
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{base}/documents.parquet").collect()}
+    rows = segmentation.sampled_segmentations(spark, base, f"{tokenizers}/{segmentation.MODEL}").collect()
+    assert {r.doc_id for r in rows} == set(texts) and all(r.text == texts[r.doc_id] for r in rows)
+
+
 def test_first_segmentations_follow_their_probabilities(tokenizers):
     lattice, n = segmentation.Lattice(segmentation.Pieces(f"{tokenizers}/{segmentation.MODEL}")), 20_000
     found = [(s, log_p, inclusion) for _, s, _, log_p, inclusion in segmentation.sample(lattice, ["upon"] * n, np.arange(n, dtype=np.uint64) * np.uint64(12345), 2)]
