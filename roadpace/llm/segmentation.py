@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -25,8 +26,7 @@ from roadpace.llm.shingles import mixed
 
 MODEL, SAMPLES = "piece_bpe_32k.model", 2
 SPACE, END = "\N{LOWER ONE EIGHTH BLOCK}", "\0"
-#: Longer words are cut, so that the weight of a word's segmentations stays within double precision.
-LONGEST_WORD = 48
+RUN_OF_SPACES = re.compile(f"(?<!{SPACE}){SPACE}")
 ENCODED = "doc_id long, sample int, ids array<int>, log_probability double, inclusion double"
 
 
@@ -48,7 +48,7 @@ class Pieces:
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 self.bytes[int(piece[1:-1], 16)] = i
-            elif not (model.is_control(i) or model.is_unknown(i) or SPACE in piece[1:]):
+            elif not (model.is_control(i) or model.is_unknown(i) or SPACE in piece.lstrip(SPACE)):
                 pieces.append((piece, i))
         # In UTF-8 an ASCII character is one byte, so its byte can serve as its piece.
         known = {piece for piece, _ in pieces}
@@ -139,15 +139,16 @@ class Lattice:
         length, weight = self.pieces.lengths[piece], self.pieces.weights[piece]
 
         # The weight of all ways from a place to its word's end, from the end backwards; edges of one kind never share a place.
-        total = (codes == 0).astype(np.float64)
-        kind = (left[place] * (self.pieces.longest + 1) + length).astype(np.uint16)
-        order = np.argsort(kind, kind="stable")
-        bounds = np.flatnonzero(np.diff(kind[order], prepend=0, append=0xFFFF).astype(bool))
+        # Logarithms keep the weight of a long word within double precision.
+        total, weight = np.where(codes == 0, 0.0, -np.inf), np.log(weight)
+        kind = left[place] * (self.pieces.longest + 1) + length
+        order = np.argsort(kind.astype(np.uint16) if kind.max() < 1 << 16 else kind, kind="stable")
+        bounds = np.flatnonzero(np.diff(kind[order], prepend=-1, append=-1))
         for a, b in zip(bounds[:-1], bounds[1:]):
             own = order[a:b]
-            weight[own] *= total[place[own] + length[own]]
-            total[place[own]] += weight[own]
-        share = weight / total[place]
+            weight[own] += total[place[own] + length[own]]
+            total[place[own]] = np.logaddexp(total[place[own]], weight[own])
+        share = np.exp(weight - total[place])
 
         order = np.argsort(place + (1.0 - share) / 2)
         place, share = place[order], share[order]
@@ -205,12 +206,9 @@ def gumbel_below(location: np.ndarray, top: float, u: np.ndarray) -> np.ndarray:
 
 
 def words_of(text: str) -> list[str]:
-    """A text in the model's spelling, cut before each space and line break; no piece goes across one."""
-    text = (SPACE + text).replace(END, "\N{REPLACEMENT CHARACTER}").replace(" ", END + SPACE).replace("\n", END + "\n")
-    found = text.split(END)
-    if max(map(len, found)) > LONGEST_WORD:
-        found = [w[i : i + LONGEST_WORD] for w in found for i in range(0, len(w), LONGEST_WORD)]
-    return found
+    """A text in the model's spelling, cut before each run of spaces and each line break; no piece goes across one."""
+    text = (SPACE + text).replace(END, "\N{REPLACEMENT CHARACTER}").replace(" ", SPACE)
+    return RUN_OF_SPACES.sub(END + SPACE, text).replace("\n", END + "\n")[1:].split(END)
 
 
 class _Search:

@@ -72,6 +72,25 @@ def test_every_document_decodes_to_its_text(spark, data_dir, tokenizers):
     assert {r.doc_id for r in rows} == set(texts) and all(r.text == texts[r.doc_id] for r in rows)
 
 
+def test_all_pieces_of_a_text_are_in_reach(tokenizers):
+    pieces = segmentation.Pieces(f"{tokenizers}/{segmentation.MODEL}")
+
+    def weight(text):
+        """The weight of all segmentations, piece by piece from the end."""
+        total = [0.0] * len(text) + [1.0]
+        for i in reversed(range(len(text))):
+            for j in range(i + 1, min(len(text), i + pieces.longest) + 1):
+                piece = pieces.model.piece_to_id(text[i:j])
+                if piece != pieces.model.unk_id():
+                    total[i] += pieces.weights[piece] * total[j]
+        return total[0]
+
+    for text in ("if x:" + " " * 8 + "return", "withoutanyspace" * 5):
+        lattice = segmentation.Lattice(pieces)
+        for _, _, ids, log_p, _ in segmentation.sample(lattice, [text] * 50, np.arange(50, dtype=np.uint64), 2):
+            assert math.isclose(log_p, np.log(pieces.weights[ids]).sum() - math.log(weight(segmentation.SPACE + text.replace(" ", segmentation.SPACE))), abs_tol=0.01)
+
+
 def test_first_segmentations_follow_their_probabilities(tokenizers):
     lattice, n = segmentation.Lattice(segmentation.Pieces(f"{tokenizers}/{segmentation.MODEL}")), 20_000
     found = [(s, log_p, inclusion) for _, s, _, log_p, inclusion in segmentation.sample(lattice, ["upon"] * n, np.arange(n, dtype=np.uint64) * np.uint64(12345), 2)]
