@@ -75,3 +75,27 @@ def accepted_by_consumer(value_col: str = "value"):
 def record_audit(records: DataFrame) -> DataFrame:
     """Accepted records with their envelope, for a durable audit table."""
     return records.filter(accepted_by_consumer()).select("topic", "partition", "offset", "key", "value")
+
+
+def register_check(records: DataFrame, sites: DataFrame) -> DataFrame:
+    """Sensor ids in the feed and in the register, set against each other.
+
+    ``records`` are distinct broker records; those count whose value has an instant and an id, whatever its speeds.  One row for each id
+    on either side: its route, for an unregistered integer the registered id of equal value, its readings, those from outside its time of
+    service, and its first and last event time.
+    """
+    value, site = F.col("value"), F.struct("route_code", "installed_at", "retired_at").alias("_site")
+    stamped = records.filter(F.contains(value, F.lit(";"))).select(rd.event_time(value).alias("ts"), F.get(F.split(value, ";", 3), 1).alias("sensor_id"))
+    readings = rd.keep_where(stamped, F.col("ts").isNotNull(), ["ts", "sensor_id"])
+    registered = sites.select("sensor_id", site)
+    outside = (F.col("ts") < F.col("_site.installed_at")) | F.coalesce(F.col("ts") >= F.col("_site.retired_at"), F.lit(False))
+    seen = readings.join(registered, "sensor_id", "left").groupBy("sensor_id").agg(
+        F.count("*").alias("n_readings"), F.count(F.when(outside, 1)).alias("n_out_of_service"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    both = seen.join(registered, "sensor_id", "full")
+    digits = F.regexp_extract("sensor_id", r"^[+-]?0*([0-9]+)\z", 1)
+    plain = F.when(digits == "", None).when(F.col("sensor_id").startswith("-") & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits)
+    same = sites.select(F.col("sensor_id").alias("same_as"))
+    unregistered = F.when(F.col("_site").isNull(), plain)
+    return both.withColumn("_plain", unregistered).join(same, F.col("_plain") == F.col("same_as"), "left").select(
+        "sensor_id", "_site.route_code", "same_as", F.coalesce("n_readings", F.lit(0)).alias("n_readings"),
+        F.coalesce("n_out_of_service", F.lit(0)).alias("n_out_of_service"), "first_ts", "last_ts")

@@ -3,9 +3,11 @@ the folder that holds the feed's Parquet tables, and returns its result."""
 
 from .consumer import (
     buffered_average,
+    consumer_lag,
     realtime_poll_average,
-    repolled_offsets,
     replay_route_report,
+    repolled_offsets,
+    restart_and_commit,
     resume_after_stop,
 )
 from .ingest import (
@@ -22,6 +24,7 @@ from .ingest import (
     parse_readings_int_ids,
     quarantine_malformed,
     record_audit,
+    sensor_register_check,
     skew_check,
     speeds_to_kmh,
     status_counts_by_sensor,
@@ -30,6 +33,7 @@ from .monitor import (
     alert_episodes,
     alert_report_lines,
     instant_route_average,
+    jam_periods,
     latest_rolling_average,
     rolling_sensor_average,
     rolling_speed_spread,
@@ -47,6 +51,7 @@ from .reports import (
     route_report_lines,
     route_speed_report,
     route_speed_report_by_route,
+    route_travel_time,
     sensor_average,
     sensor_average_report_lines,
     time_bounds,
@@ -55,6 +60,7 @@ from .reports import (
     windowed_speed_lists,
 )
 from .storage import (
+    backfill_window_averages,
     current_average_store,
     late_readings,
     publish_sensor_records,
@@ -69,8 +75,10 @@ __all__ = [
     "anchored_sensor_average",
     "assign_event_time",
     "averages_by_window",
+    "backfill_window_averages",
     "buffered_average",
     "collect_window_speeds",
+    "consumer_lag",
     "current_average_store",
     "dedupe_redelivered_records",
     "dense_route_average",
@@ -83,6 +91,7 @@ __all__ = [
     "ingest_sensor_records",
     "ingest_typed_readings",
     "instant_route_average",
+    "jam_periods",
     "keep_all_positive_readings",
     "late_readings",
     "latest_rolling_average",
@@ -93,9 +102,10 @@ __all__ = [
     "realtime_poll_average",
     "record_audit",
     "refresh_route_averages",
-    "repolled_offsets",
     "replace_window_averages",
     "replay_route_report",
+    "repolled_offsets",
+    "restart_and_commit",
     "resume_after_stop",
     "rolling_sensor_average",
     "rolling_speed_spread",
@@ -103,8 +113,10 @@ __all__ = [
     "route_report_lines",
     "route_speed_report",
     "route_speed_report_by_route",
+    "route_travel_time",
     "sensor_average",
     "sensor_average_report_lines",
+    "sensor_register_check",
     "skew_check",
     "speed_change_alerts",
     "speeds_to_kmh",

@@ -11,6 +11,7 @@ from ..session import use_utc
 from ..sources import tables
 
 MAIN_TOPIC = "speed-readings"
+BACKFILL_TOPIC = "speed-readings-backfill"
 MAX_SKEW = "5 seconds"
 
 

@@ -3,6 +3,7 @@ and the replay of the event-time consumer's buffered flushes."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 
 from ..functions import wire
 from ..operators import polls as pl
+from ..operators import progress
 from ..operators import readings as rd
 from ..operators import windows as win
+from ..session import reliable_checkpoint
 from ..sources import tables
 from . import common, sql_parts
 
 EVENT_GROUP = "jam-monitor"
+#: When the groups came back after the stop.
+RESTART_AT = dt.datetime(2026, 5, 4, 10, 17, tzinfo=dt.timezone.utc)
 REALTIME_GROUP = "realtime-avg"
 
 
@@ -50,6 +55,40 @@ def run_resume_after_stop(spark: SparkSession, base: str, out: str, group: str =
     pl.progress(spark.read.parquet(f"{out}/records"), group, member).write.mode("append").parquet(f"{out}/commits")
 
 
+def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Minute by minute, how many appended records each consumer group had not yet committed."""
+    common.open_tables(spark)
+    return progress.consumer_lag(tables.read_table(spark, base, "sensor_records"), tables.read_table(spark, base, "offset_commits"))
+
+
+def restart_and_commit(spark: SparkSession, base: str, restart_at: dt.datetime = RESTART_AT) -> DataFrame:
+    """Where each group resumes at ``restart_at``, the size of its backlog, and the offset that it commits behind it."""
+    common.open_tables(spark)
+    resume = reliable_checkpoint(progress.resume_points(tables.read_table(spark, base, "offset_commits"), restart_at), "resume-points")
+    recs = tables.read_table(spark, base, "sensor_records").select("topic", "partition", "offset", "timestamp")
+    return progress.restarted(progress.backlog(recs, resume, restart_at), resume)
+
+
+def run_restart_and_commit(spark: SparkSession, base: str, commits_path: str, readings_path: str,
+                           restart_at: dt.datetime = RESTART_AT, member: str = "restart") -> None:
+    """Append every group's backlog to a table of readings, with a status each, and then its new offsets to the table of commits.
+
+    The commits are dated just before ``restart_at``, so another restart at that time finds nothing to read.  A stop in between
+    makes the next run append readings again, under the same group, topic, partition and offset; it loses none.
+    """
+    common.open_tables(spark)
+    commits = spark.read.schema(tables.OFFSET_COMMITS).parquet(commits_path)
+    resume = reliable_checkpoint(progress.resume_points(commits, restart_at), "resume-points")
+    recs = tables.read_table(spark, base, "sensor_records").drop("key")
+    waiting = reliable_checkpoint(progress.backlog(recs, resume, restart_at), "backlog")
+    rd.parse_wire(waiting).drop("value").write.mode("append").parquet(readings_path)
+    done = progress.restarted(waiting, resume).filter("n_records > 0")
+    done.select(
+        "group_id", F.lit(member).alias("member_id"), "topic", "partition", "committed_offset",
+        F.lit(restart_at - dt.timedelta(microseconds=1)).alias("committed_at"),
+    ).write.mode("append").parquet(commits_path)
+
+
 def realtime_poll_average(spark: SparkSession, base: str, group: str = REALTIME_GROUP) -> DataFrame:
     """Per poll and sensor, the mean raw m/s speed of the poll's records.
 
@@ -167,3 +206,21 @@ ok AS (SELECT * FROM h WHERE len(list_filter(rest, lambda x: NOT regexp_full_mat
 s AS (SELECT poll_id, polled_at, fs[2] AS sensor_id, CAST(unnest(rest) AS DOUBLE) AS speed FROM ok)
 SELECT poll_id, min(polled_at) AS polled_at, sensor_id, avg(speed) AS avg_speed, count(*) AS n_speeds
 FROM s GROUP BY poll_id, sensor_id"""
+
+# One lookup in the past for each minute of the grid.
+CONSUMER_LAG_SQL = """WITH r AS (SELECT topic, "partition", date_trunc('minute', "timestamp") AS m, max("offset") AS o FROM sensor_records GROUP BY ALL),
+c AS (SELECT DISTINCT group_id, topic, "partition", committed_offset, committed_at FROM offset_commits),
+e AS (SELECT group_id, topic, "partition", date_trunc('minute', committed_at) AS m FROM c
+      UNION SELECT DISTINCT c.group_id, topic, "partition", r.m FROM c JOIN r USING (topic, "partition")),
+g AS (SELECT group_id, topic, "partition", unnest(generate_series(min(m), max(m), INTERVAL 1 MINUTE)) AS minute FROM e GROUP BY group_id, topic, "partition"),
+l AS (SELECT g.*, (SELECT max(o) FROM r WHERE r.topic = g.topic AND r."partition" = g."partition" AND r.m <= g.minute) AS latest_offset,
+        (SELECT arg_max(committed_offset, (committed_at, committed_offset)) FROM c WHERE c.group_id = g.group_id AND c.topic = g.topic
+           AND c."partition" = g."partition" AND committed_at < g.minute + INTERVAL 1 MINUTE) AS committed_offset FROM g)
+SELECT *, latest_offset + 1 - committed_offset AS lag FROM l WHERE latest_offset IS NOT NULL AND committed_offset IS NOT NULL"""
+
+RESTART_AND_COMMIT_SQL = """WITH c AS (
+  SELECT group_id, topic, "partition", arg_max(committed_offset, (committed_at, committed_offset)) AS resume_offset
+  FROM offset_commits WHERE committed_at < TIMESTAMP '2026-05-04 10:17:00' GROUP BY ALL)
+SELECT group_id, c.topic, c."partition", resume_offset, count(DISTINCT r."offset") AS n_records, coalesce(max(r."offset") + 1, resume_offset) AS committed_offset
+FROM c LEFT JOIN sensor_records r ON r.topic = c.topic AND r."partition" = c."partition" AND r."offset" >= resume_offset
+  AND r."timestamp" < TIMESTAMP '2026-05-04 10:17:00' GROUP BY group_id, c.topic, c."partition", resume_offset"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import wire
 from ..operators import quality
 from ..operators import readings as rd
+from ..sources import tables
 from . import common, sql_parts
 
 PARSED_COLUMNS = ["ts", "sensor_id", "speeds", "status"]
@@ -210,6 +211,12 @@ def run_skew_check(spark: SparkSession, base: str, out: str, max_skew: str = "5
     breaches.write.mode("overwrite").parquet(out)
 
 
+def sensor_register_check(spark: SparkSession, base: str) -> DataFrame:
+    """Which readings the reports by route leave out, which sensors are silent, and which report outside their time of service."""
+    common.open_tables(spark)
+    return quality.register_check(common.records(spark, base, columns=["value"]), tables.read_table(spark, base, "sensor_sites"))
+
+
 # ----------------------------------------------------------------- the same results in DuckDB SQL (for tests)
 
 PARSE_READINGS_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS}, {sql_parts.parse_cte("p", "dr")}
@@ -286,3 +293,13 @@ WHERE len(fs) >= 3
   AND len(list_filter(fs[3:], lambda x: x <> '')) > 0
   AND len(list_filter(fs[3:], lambda x: NOT regexp_full_match(x, '{sql_parts.NUMBER_SQL}')
                               OR TRY_CAST(x AS DOUBLE) <= 0 OR isnan(TRY_CAST(x AS DOUBLE)))) = 0"""
+
+SENSOR_REGISTER_CHECK_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS},
+r AS (SELECT {sql_parts.instant_expr("string_split(value, ';')[1]")} AS ts, string_split(value, ';')[2] AS sensor_id FROM dr WHERE contains(value, ';')),
+n AS (SELECT sensor_id, count(*) AS n_readings, min(ts) AS first_ts, max(ts) AS last_ts FROM r WHERE ts IS NOT NULL GROUP BY 1),
+o AS (SELECT sensor_id, count(*) AS n FROM r JOIN sensor_sites USING (sensor_id) WHERE ts < installed_at OR ts >= retired_at GROUP BY 1),
+i AS (SELECT sensor_id FROM n UNION SELECT sensor_id FROM sensor_sites)
+SELECT i.sensor_id, s.route_code, CASE WHEN s.sensor_id IS NULL THEN t.sensor_id END AS same_as, coalesce(n_readings, 0) AS n_readings,
+       coalesce(o.n, 0) AS n_out_of_service, first_ts, last_ts
+FROM i LEFT JOIN n USING (sensor_id) LEFT JOIN o USING (sensor_id) LEFT JOIN sensor_sites s USING (sensor_id)
+LEFT JOIN sensor_sites t ON regexp_full_match(i.sensor_id, '[+-]?[0-9]+') AND t.sensor_id = CAST(TRY_CAST(i.sensor_id AS HUGEINT) AS VARCHAR)"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.timecols import WINDOW
 from ..operators import readings as rd
 from ..operators import reports as text_reports
+from ..operators import travel
 from ..operators import windows as win
 from ..session import reliable_checkpoint
 from ..sources import tables
@@ -132,6 +133,13 @@ def dense_route_average_by_route(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def route_travel_time(spark: SparkSession, base: str) -> DataFrame:
+    """Travel time and length-weighted speed along each registered route per 30-second window."""
+    common.open_tables(spark)
+    sites = tables.read_table(spark, base, "sensor_sites").select("sensor_id", "route_code", "km_marker")
+    return travel.route_travel_time(win.tumbling_average(_typed_samples(spark, base)), sites)
+
+
 # ----------------------------------------------------------------- broker records
 
 def report_samples(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -339,3 +347,16 @@ kept AS (SELECT * FROM cl WHERE NOT regexp_full_match(line, '\\s*') AND NOT star
 s AS (SELECT ts, sensor_id, unnest(speeds) * 3.6 AS speed FROM p WHERE status = 'ok'),
 fw AS (SELECT {sql_parts.window_cols()}, sensor_id, avg(speed) AS avg_speed FROM s GROUP BY ALL)
 {sql_parts.route_of("fw")}"""
+
+# Each sensor's stretch is bounded by the nearest reporting places before and behind it, found by a self-join.
+ROUTE_TRAVEL_TIME_SQL = f"""WITH {sql_parts.DISTINCT_TYPED}, {sql_parts.VALID_TYPED}, {sql_parts.TYPED_SAMPLES},
+w AS (SELECT {sql_parts.window_cols()}, sensor_id, avg(speed) AS avg_speed FROM ts_samples GROUP BY ALL),
+st AS (SELECT sensor_id, route_code, km_marker FROM sensor_sites WHERE isfinite(km_marker)),
+ends AS (SELECT route_code, min(km_marker) AS a, max(km_marker) AS b FROM st GROUP BY 1 HAVING min(km_marker) < max(km_marker)),
+p AS (SELECT route_code, window_start, window_end, a, b, km_marker AS km, avg(avg_speed) AS speed, count(*) AS n
+      FROM w JOIN st ON st.sensor_id = CAST(w.sensor_id AS VARCHAR) JOIN ends USING (route_code) GROUP BY ALL),
+c AS (SELECT p.*, coalesce((p.km + min(o.km) FILTER (o.km > p.km)) / 2, p.b) - coalesce((p.km + max(o.km) FILTER (o.km < p.km)) / 2, p.a) AS covered
+      FROM p JOIN p o USING (route_code, window_start) GROUP BY p.route_code, p.window_start, p.window_end, p.a, p.b, p.km, p.speed, p.n)
+SELECT route_code, window_start, window_end, max(b - a) AS length_km, sum(covered / speed) * 3600 AS travel_time_s,
+       CASE WHEN sum(covered / speed) = 0 THEN 'Infinity'::DOUBLE ELSE max(b - a) / sum(covered / speed) END AS route_speed, sum(n)::BIGINT AS n_sensors
+FROM c GROUP BY route_code, window_start, window_end"""
