@@ -3,13 +3,14 @@
 The longer a line, the more edits it may differ by.  Of k + 1 segments of a line, counted from both ends,
 one stands unchanged in any line within k edits, and has moved by no more places than there are segments before it
 on its side.  Each line is indexed by its own segments and probes the index with the substrings that such
-a segment can have become; equal keys meet in an equi-join, and an edit distance confirms them.
+a segment can have become; lines with equal keys meet, and an edit distance confirms them.  Tables that may be broadcast are written first, so
+that Spark knows their size.
 Only Spark's own functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpace.llm.components import connected_components
@@ -20,13 +21,8 @@ from roadpace.session import reliable_checkpoint
 CHARACTERS_PER_EDIT, MOST_EDITS, SHORTEST = 20, 5, 20
 #: Up to so many characters Spark's own edit distance is faster; its time grows with the square of the length.
 PLAIN_CHARACTERS = 4000
-#: A table is broadcast up to so many rows, counted first; a larger one is shuffled.
-BROADCAST_ROWS = 500_000
-
-
-def small(table: DataFrame) -> DataFrame:
-    """``table``, which is cheap to count, marked for broadcast if it is short enough."""
-    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
+#: Frequent letters, by whose counts most unlike lines are told apart; at most 15, whose bits fit a positive integer.
+LETTERS = " eaionrstlduhcm"
 
 
 def allowed_edits(length: Column) -> Column:
@@ -34,32 +30,45 @@ def allowed_edits(length: Column) -> Column:
     return F.least(F.floor(length / CHARACTERS_PER_EDIT), F.lit(MOST_EDITS)).cast("int")
 
 
-def segment_keys(line: Column) -> tuple[Column, Column]:
-    """Hashes of a line's segments, and of the substrings that probe lines of equal or shorter length.
+def least_length(length: Column) -> Column:
+    """The length by which a line is cut: lines of similar length, which may differ by equally many edits, are cut alike."""
+    return F.when(length < 2 * CHARACTERS_PER_EDIT, length).otherwise(length - length % CHARACTERS_PER_EDIT)
+
 
-    Lines of similar length are cut alike, by the least length among them.  If each of the first i segments from
-    one end holds an edit and the next one none, that one moves by at most i places; were there no such
-    segment from either end, there would be more edits than allowed.
+def letter_counts(line: Column) -> Column:
+    """How often the commonest letters occur, modulo four, in two bits each.
+
+    The bits are a Gray code: counts that differ by one differ in one bit, so an edit changes at most two bits in all.
     """
-    def least_length(length: Column) -> Column:
-        return F.when(length < 2 * CHARACTERS_PER_EDIT, length).otherwise(length - length % 10)
+    def code(letter: str, place: int) -> Column:
+        count = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))) % 4
+        return F.shiftleft(count.bitwiseXOR(F.shiftright(count, 1)), 2 * place)
 
-    def keys(least: Column, shifted: bool) -> Column:
-        def key(edits: int, i: int, shift: int, from_end: bool) -> Column:
-            size = F.floor(least / (edits + 1)).cast("int")
-            start = F.length(line) - size * (i + 1) if from_end else size * i
-            return F.hash(least, F.lit(i), F.lit(from_end), line.substr(start + shift + 1, size))
+    return sum((code(letter, i) for i, letter in enumerate(LETTERS)), F.lit(0))
 
-        def all_keys(edits: int) -> Column:
-            places = [(i, False) for i in range(edits // 2 + 1)] + [(i, True) for i in range((edits + 1) // 2)]
-            return F.array(*[key(edits, i, shift, end) for i, end in places for shift in (range(-i, i + 1) if shifted else [0])])
 
-        return F.coalesce(*[F.when(allowed_edits(least) == edits, all_keys(edits)) for edits in range(1, MOST_EDITS + 1)])
+def with_segment_keys(lines: DataFrame) -> DataFrame:
+    """``id``, ``key``, ``own``, ``edits`` and ``letters`` of ``lines``: a row for each of a line's segments, and for each place where one of another line may be found.
 
-    length = F.length(line)
-    shorter = F.filter(F.transform(F.sequence(F.lit(0), F.lit(MOST_EDITS)), lambda d: F.when(allowed_edits(length - d) >= F.greatest(d, F.lit(1)), least_length(length - d))), lambda n: n.isNotNull())
-    own = keys(least_length(length), False)
-    return own, F.array_except(F.flatten(F.transform(F.array_distinct(shorter), lambda n: keys(n, True))), own)
+    If each of the first i segments from one end holds an edit and the next one none, that one moves by at most i places; were there no such
+    segment from either end, there would be more edits than allowed.  Two lines that are near enough thus have a key in common that is a segment of its
+    ``own`` for the shorter one.  Longer lines look for it as well by the cut of the next shorter ones.
+    """
+    length, size = F.length("line"), F.floor(F.col("least") / (F.col("segments"))).cast("int")
+    cut = lambda least, own: F.struct(least.alias("least"), F.lit(own).alias("own_cut"), (allowed_edits(least) + 1).alias("segments"))
+    shorter = least_length(length - allowed_edits(length - allowed_edits(length)))
+    cuts = F.array(cut(least_length(length), True), F.when(shorter < least_length(length), cut(shorter, False)))
+    lines = lines.select("id", "line", allowed_edits(length).alias("edits"), letter_counts(F.col("line")).alias("letters"), F.explode(cuts).alias("cut"))
+    lines = lines.filter("cut is not null").select("id", "line", "edits", "letters", "cut.*")
+
+    def key(i: int, from_end: bool, shift: int) -> Column:
+        start = F.length("line") - size * (i + 1) if from_end else size * i
+        found = F.xxhash64("least", F.lit(2 * i + from_end), F.col("line").substr(start + shift + 1, size))
+        return F.when(F.col("segments") > 2 * i + from_end, F.struct(found.alias("key"), (F.col("own_cut") & F.lit(shift == 0)).alias("own")))
+
+    places = [(i, end, shift) for i in range(MOST_EDITS // 2 + 1) for end in (False, True) for shift in range(-i, i + 1)]
+    keys = lines.select("id", "edits", "letters", F.explode(F.array(*[key(*place) for place in places])).alias("found"))
+    return keys.filter("found is not null").select("id", "found.key", "found.own", "edits", "letters")
 
 
 def common_start(a: Column, b: Column) -> Column:
@@ -114,41 +123,70 @@ def within_edits(a: Column, b: Column, allowed: Column | int, edits: int = MOST_
     return F.when(near, trimmed(a, b, lambda x, y: trimmed(x, y, middles))).otherwise(False)
 
 
-def lines_of(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n`` (from 0 on) and ``line`` of every line with a word."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("n", "line"))
+def lines_of(documents: DataFrame, *kept: str) -> DataFrame:
+    """``doc_id``, ``n`` (from 0 on) and ``line`` of every line with a word, and the columns named in ``kept``."""
+    lines = documents.select("doc_id", *kept, F.posexplode(F.split("text", "\n")).alias("n", "line"))
     return lines.filter((F.length("line") >= SHORTEST) & F.col("line").rlike(WORD_CHARACTER))
 
 
+def near_lines(documents: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``: ids in ``lines``) whose texts are within the allowed edits."""
+    pairs = reliable_checkpoint(pairs.distinct(), "line-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = reliable_checkpoint(lines.join(ids, "id").groupBy("id").agg(F.min(F.struct("doc_id", "n")).alias("first")).select("id", "first.*"), "lines-to-compare")
+    texts = lines_of(documents.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")).join(wanted, ["doc_id", "n"]).select("id", "line")
+    texts = reliable_checkpoint(texts.dropDuplicates(["id"]), "line-texts")
+    near = within_edits(F.col("line_a"), F.col("line_b"), allowed_edits(F.least(F.length("line_a"), F.length("line_b"))))
+    return pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b").filter(near).select("a", "b")
+
+
+def line_groups(documents: DataFrame, lines: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of the lines that are linked to others by being within the allowed edits.
+
+    ``lines`` has the place of every ``id``, ``keyed`` the rows of :func:`with_segment_keys`.  All lines with a key are compared with the first one that has it as a segment of its
+    own.  That links the copies of a line, however many there are; only lines of one key that are still in different groups are then compared with each other.
+    """
+    same_key = Window.partitionBy("key")
+    first = F.min(F.when(F.col("own"), F.struct("id", "letters"))).over(same_key).alias("first")
+    met = keyed.select("*", first, F.count("*").over(same_key).alias("members")).filter("members > 1 and first is not null")
+    met = reliable_checkpoint(met, "lines-by-segment")
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("first.letters"))) <= F.col("edits") * 2
+    near = near_lines(documents, lines, met.filter(alike & (F.col("id") != F.col("first.id"))).select(F.col("first.id").alias("a"), F.col("id").alias("b")))
+    groups = reliable_checkpoint(with_first(connected_components(near)), "line-groups")
+
+    grouped = met.filter("members > 2").select("key", "id", "own", "edits", "letters").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    a, b = grouped.alias("a"), grouped.alias("b")
+    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & (F.col("a.own") | F.col("b.own"))
+    alike = F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= F.least("a.edits", "b.edits") * 2
+    others = near_lines(documents, lines, a.join(b, apart & alike).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
+    return with_first(connected_components(groups.toDF("a", "b").union(others)))
+
+
+def with_first(components: DataFrame) -> DataFrame:
+    """``components`` with a row for the smallest id of each as well."""
+    return components.union(components.select("component", "component").distinct())
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``n`` of every line of at least 20 characters that repeats an earlier one up to a few edits.
 
     The shorter of two lines allows one edit for every 20 characters, up to five.  Lines linked by such steps form a group, of which the first by ``doc_id`` and place stays.
     """
-    own, probes = segment_keys(F.col("line"))
-    lines = reliable_checkpoint(lines_of(documents).select("doc_id", "n", F.xxhash64("line").alias("id"), own.alias("own"), probes.alias("probes")), "lines")
-    first = lines.groupBy("id").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.min("own").alias("own"), F.min("probes").alias("probes"), F.count("*").alias("copies"))
-    first = reliable_checkpoint(first, "distinct-lines")
-
-    index = first.select("id", F.explode("own").alias("key"))
-    probing = index.withColumn("same", F.lit(True)).union(first.select("id", F.explode("probes").alias("key"), F.lit(False)))
-    met = index.withColumnRenamed("id", "a").join(probing.withColumnRenamed("id", "b"), "key")
-    pairs = reliable_checkpoint(met.filter("a <> b and (a < b or not same)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(first.select("id", "first.*"), "id")
-    wanted = reliable_checkpoint(wanted, "lines-to-compare")
-    texts = lines_of(documents.join(small(wanted.select("doc_id").distinct()), "doc_id")).join(small(wanted), ["doc_id", "n"]).select("id", "line")
-    texts = reliable_checkpoint(texts.dropDuplicates(["id"]), "line-texts")
-    links = (
-        pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-        .filter(within_edits(F.col("line_a"), F.col("line_b"), allowed_edits(F.least(F.length("line_a"), F.length("line_b"))))).select("a", "b")
-    )
-    near = connected_components(links)
-    near = near.union(near.select("component", "component").distinct())
-    groups = first.join(near, "id", "left").filter("copies > 1 or component is not null").select("id", "first", F.coalesce("component", "id").alias("component"))
-    earliest = groups.groupBy("component").agg(F.min("first").alias("stays"))
-    return lines.select("doc_id", "n", "id").join(groups.select("id", "component"), "id").join(earliest, "component").filter(
-        F.struct("doc_id", "n") != F.col("stays")).select("doc_id", "n")
+    every = lines_of(documents).withColumn("id", F.xxhash64("line"))
+    lines = reliable_checkpoint(every.select("doc_id", "n", "id"), "lines")
+    copied = lines.groupBy("id").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("copies")).filter("copies > 1")
+    copied = reliable_checkpoint(copied.select("id", "first"), "copied-lines")
+    copies = lines.join(copied, "id").filter(F.struct("doc_id", "n") != F.col("first"))
+    copies = reliable_checkpoint(copies.groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("n").alias("_copies")), "copies-by-document")
+
+    # Exact copies are known, so their segments needn't be compared.
+    marked = documents.select("doc_id", "text").join(copies, F.col("doc_id") == F.col("_doc_id"), "left")
+    fresh = lines_of(marked, "_copies").filter("_copies is null or not array_contains(_copies, n)").select(F.xxhash64("line").alias("id"), "line")
+    groups = line_groups(documents, lines, with_segment_keys(fresh))
+    groups = reliable_checkpoint(groups.join(copied.select("id"), "id", "full").select("id", F.coalesce("component", "id").alias("component")), "groups")
+    members = reliable_checkpoint(lines.join(groups, "id").select("doc_id", "n", "component"), "group-members")
+    earliest = members.groupBy("component").agg(F.min(F.struct("doc_id", "n")).alias("stays"))
+    return members.join(reliable_checkpoint(earliest, "lines-that-stay"), "component").filter(F.struct("doc_id", "n") != F.col("stays")).select("doc_id", "n")
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -164,7 +202,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     lines = F.split("text", "\n")
     stays = bind(lines, lambda all_lines: F.array_join(F.transform(
         F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_gone"))), lambda n: F.get(all_lines, n)), "\n"))
-    left = documents.join(small(gone.withColumnRenamed("doc_id", "_doc_id")), F.col("doc_id") == F.col("_doc_id"), "left")
+    left = documents.join(gone.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id") == F.col("_doc_id"), "left")
     left = left.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(stays))
     if "n_chars" in given:
         left = left.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
