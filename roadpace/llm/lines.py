@@ -21,8 +21,10 @@ from roadpace.session import reliable_checkpoint
 CHARACTERS_PER_EDIT, MOST_EDITS, SHORTEST = 20, 5, 20
 #: Up to so many characters Spark's own edit distance is faster; its time grows with the square of the length.
 PLAIN_CHARACTERS = 4000
-#: Frequent letters, by whose counts most unlike lines are told apart; at most 15, whose bits fit a positive integer.
-LETTERS = " eaionrstlduhcm"
+#: Frequent letters, by whose counts most unlike lines are told apart.
+LETTERS = "eainrtsl"
+#: Lines with so many exact copies are compared once, not once for each copy.
+MANY_COPIES = 100
 
 
 def allowed_edits(length: Column) -> Column:
@@ -48,27 +50,41 @@ def letter_counts(line: Column) -> Column:
 
 
 def with_segment_keys(lines: DataFrame) -> DataFrame:
-    """``id``, ``key``, ``own``, ``edits`` and ``letters`` of ``lines``: a row for each of a line's segments, and for each place where one of another line may be found.
+    """``key``, ``id`` and ``traits`` of ``lines``: a row for each of a line's segments, and for each place where one of another line may be found.
 
     If each of the first i segments from one end holds an edit and the next one none, that one moves by at most i places; were there no such
-    segment from either end, there would be more edits than allowed.  Two lines that are near enough thus have a key in common that is a segment of its
-    ``own`` for the shorter one.  Longer lines look for it as well by the cut of the next shorter ones.
+    segment from either end, there would be more edits than allowed.  Two lines that are near enough thus have a key in common that is a segment of
+    the shorter one's own.  Longer lines look for it as well by the cut of the next shorter ones.
+
+    ``traits`` is odd for a line's own segment; the next three bits hold the edits that it allows, the others its letter counts.
     """
-    length, size = F.length("line"), F.floor(F.col("least") / (F.col("segments"))).cast("int")
-    cut = lambda least, own: F.struct(least.alias("least"), F.lit(own).alias("own_cut"), (allowed_edits(least) + 1).alias("segments"))
+    length = F.length("line")
     shorter = least_length(length - allowed_edits(length - allowed_edits(length)))
-    cuts = F.array(cut(least_length(length), True), F.when(shorter < least_length(length), cut(shorter, False)))
-    lines = lines.select("id", "line", allowed_edits(length).alias("edits"), letter_counts(F.col("line")).alias("letters"), F.explode(cuts).alias("cut"))
-    lines = lines.filter("cut is not null").select("id", "line", "edits", "letters", "cut.*")
+    cut = lambda least, own: F.struct(least.alias("least"), (F.floor(least / (allowed_edits(least) + 1)) * 4).cast("int").alias("size"), allowed_edits(least).alias("edits"), F.lit(own).alias("own"))
+    cuts = F.array(cut(least_length(length), 1), F.when(shorter < least_length(length), cut(shorter, 0)))
+    # Four bytes for each character, so that a segment is found without reading what stands before it.
+    lines = lines.select("id", F.encode("line", "UTF-32").alias("line"), (letter_counts(F.col("line")) * 16 + allowed_edits(length) * 2).alias("traits"), F.explode(cuts).alias("cut"))
+    lines = lines.filter("cut is not null").select("id", "line", "traits", "cut.*")
 
     def key(i: int, from_end: bool, shift: int) -> Column:
-        start = F.length("line") - size * (i + 1) if from_end else size * i
-        found = F.xxhash64("least", F.lit(2 * i + from_end), F.col("line").substr(start + shift + 1, size))
-        return F.when(F.col("segments") > 2 * i + from_end, F.struct(found.alias("key"), (F.col("own_cut") & F.lit(shift == 0)).alias("own")))
+        start = F.octet_length("line") - F.col("size") * (i + 1) if from_end else F.col("size") * i
+        found = F.shiftright(F.xxhash64("least", F.lit(2 * i + from_end), F.col("line").substr(start + 4 * shift + 1, F.col("size"))), 16)
+        own = F.col("own") if shift == 0 else F.lit(0)
+        return F.when(F.col("edits") >= 2 * i + from_end, F.struct(found.alias("key"), (F.col("traits") + own).alias("traits")))
 
     places = [(i, end, shift) for i in range(MOST_EDITS // 2 + 1) for end in (False, True) for shift in range(-i, i + 1)]
-    keys = lines.select("id", "edits", "letters", F.explode(F.array(*[key(*place) for place in places])).alias("found"))
-    return keys.filter("found is not null").select("id", "found.key", "found.own", "edits", "letters")
+    return lines.select("id", F.explode(F.array(*[key(*place) for place in places])).alias("found")).filter("found is not null").select("found.key", "id", "found.traits")
+
+
+def is_own(traits: Column) -> Column:
+    """Whether a key is a segment of the line's own."""
+    return traits % 2 == 1
+
+
+def may_be_near(a: Column, b: Column) -> Column:
+    """False for lines whose letter counts differ by more than the allowed edits can change."""
+    edits = lambda traits: F.shiftright(traits, 1).bitwiseAND(7)
+    return F.bit_count(F.shiftright(a.bitwiseXOR(b), 4)) <= F.least(edits(a), edits(b)) * 2
 
 
 def common_start(a: Column, b: Column) -> Column:
@@ -123,9 +139,9 @@ def within_edits(a: Column, b: Column, allowed: Column | int, edits: int = MOST_
     return F.when(near, trimmed(a, b, lambda x, y: trimmed(x, y, middles))).otherwise(False)
 
 
-def lines_of(documents: DataFrame, *kept: str) -> DataFrame:
-    """``doc_id``, ``n`` (from 0 on) and ``line`` of every line with a word, and the columns named in ``kept``."""
-    lines = documents.select("doc_id", *kept, F.posexplode(F.split("text", "\n")).alias("n", "line"))
+def lines_of(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``n`` (from 0 on) and ``line`` of every line with a word."""
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("n", "line"))
     return lines.filter((F.length("line") >= SHORTEST) & F.col("line").rlike(WORD_CHARACTER))
 
 
@@ -147,19 +163,18 @@ def line_groups(documents: DataFrame, lines: DataFrame, keyed: DataFrame) -> Dat
     own.  That links the copies of a line, however many there are; only lines of one key that are still in different groups are then compared with each other.
     """
     same_key = Window.partitionBy("key")
-    first = F.min(F.when(F.col("own"), F.struct("id", "letters"))).over(same_key).alias("first")
+    first = F.min(F.when(is_own(F.col("traits")), F.struct("id", "traits"))).over(same_key).alias("first")
     met = keyed.select("*", first, F.count("*").over(same_key).alias("members")).filter("members > 1 and first is not null")
-    met = reliable_checkpoint(met, "lines-by-segment")
-    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("first.letters"))) <= F.col("edits") * 2
-    near = near_lines(documents, lines, met.filter(alike & (F.col("id") != F.col("first.id"))).select(F.col("first.id").alias("a"), F.col("id").alias("b")))
+    met = reliable_checkpoint(met.select("key", "id", "traits", F.col("first.id").alias("a"), F.col("first.traits").alias("first"), "members"), "lines-by-segment")
+    near = near_lines(documents, lines, met.filter((F.col("id") != F.col("a")) & may_be_near(F.col("traits"), F.col("first"))).select("a", F.col("id").alias("b")))
     groups = reliable_checkpoint(with_first(connected_components(near)), "line-groups")
 
-    grouped = met.filter("members > 2").select("key", "id", "own", "edits", "letters").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = met.filter("members > 2").select("key", "id", "traits").distinct()
+    grouped = several.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     a, b = grouped.alias("a"), grouped.alias("b")
-    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & (F.col("a.own") | F.col("b.own"))
-    alike = F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= F.least("a.edits", "b.edits") * 2
-    others = near_lines(documents, lines, a.join(b, apart & alike).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
-    return with_first(connected_components(groups.toDF("a", "b").union(others)))
+    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & (is_own(F.col("a.traits")) | is_own(F.col("b.traits")))
+    others = a.join(b, apart & may_be_near(F.col("a.traits"), F.col("b.traits"))).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    return with_first(connected_components(groups.toDF("a", "b").union(near_lines(documents, lines, others))))
 
 
 def with_first(components: DataFrame) -> DataFrame:
@@ -175,14 +190,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     every = lines_of(documents).withColumn("id", F.xxhash64("line"))
     lines = reliable_checkpoint(every.select("doc_id", "n", "id"), "lines")
     copied = lines.groupBy("id").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("copies")).filter("copies > 1")
-    copied = reliable_checkpoint(copied.select("id", "first"), "copied-lines")
-    copies = lines.join(copied, "id").filter(F.struct("doc_id", "n") != F.col("first"))
-    copies = reliable_checkpoint(copies.groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("n").alias("_copies")), "copies-by-document")
-
-    # Exact copies are known, so their segments needn't be compared.
-    marked = documents.select("doc_id", "text").join(copies, F.col("doc_id") == F.col("_doc_id"), "left")
-    fresh = lines_of(marked, "_copies").filter("_copies is null or not array_contains(_copies, n)").select(F.xxhash64("line").alias("id"), "line")
-    groups = line_groups(documents, lines, with_segment_keys(fresh))
+    copied = reliable_checkpoint(copied, "copied-lines")
+    many = reliable_checkpoint(copied.filter(F.col("copies") >= MANY_COPIES).select("id", "first"), "frequent-lines")
+    compared = every.join(many, "id", "left").filter(F.col("first").isNull() | (F.col("first") == F.struct("doc_id", "n")))
+    groups = line_groups(documents, lines, with_segment_keys(compared))
     groups = reliable_checkpoint(groups.join(copied.select("id"), "id", "full").select("id", F.coalesce("component", "id").alias("component")), "groups")
     members = reliable_checkpoint(lines.join(groups, "id").select("doc_id", "n", "component"), "group-members")
     earliest = members.groupBy("component").agg(F.min(F.struct("doc_id", "n")).alias("stays"))
