@@ -22,7 +22,7 @@ CHARACTERS_PER_EDIT, MOST_EDITS, SHORTEST = 20, 5, 20
 #: Up to so many characters Spark's own edit distance is faster; its time grows with the square of the length.
 PLAIN_CHARACTERS = 4000
 #: Frequent letters, by whose counts most unlike lines are told apart.
-LETTERS = "eainrtsl"
+LETTERS = "eainrts"
 #: Lines with so many exact copies are compared once, not once for each copy.
 MANY_COPIES = 100
 
@@ -38,13 +38,14 @@ def least_length(length: Column) -> Column:
 
 
 def letter_counts(line: Column) -> Column:
-    """How often the commonest letters occur, modulo four, in two bits each.
+    """How often frequent letters occur, modulo eight, in four bits each.
 
-    The bits are a Gray code: counts that differ by one differ in one bit, so an edit changes at most two bits in all.
+    The bits are cut from a row of ones between zeros, so counts that differ by one differ in one bit.  An edit, or one more character at an end and one less at the other, thus
+    changes at most two bits.
     """
     def code(letter: str, place: int) -> Column:
-        count = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))) % 4
-        return F.shiftleft(count.bitwiseXOR(F.shiftright(count, 1)), 2 * place)
+        count = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))) % 8
+        return F.call_function("shiftright", F.lit(0b11110000), count).bitwiseAND(15) * (1 << 4 * place)
 
     return sum((code(letter, i) for i, letter in enumerate(LETTERS)), F.lit(0))
 
@@ -56,21 +57,26 @@ def with_segment_keys(lines: DataFrame) -> DataFrame:
     segment from either end, there would be more edits than allowed.  Two lines that are near enough thus have a key in common that is a segment of
     the shorter one's own.  Longer lines look for it as well by the cut of the next shorter ones.
 
-    ``traits`` is odd for a line's own segment; the next three bits hold the edits that it allows, the others its letter counts.
+    ``traits`` is odd for a line's own segment, and its second bit tells whether the segment is counted from the end.  Three more bits hold the allowed edits, the others the
+    letter counts of the line's beginning and end, as far as segments are counted from there.
     """
     length = F.length("line")
     shorter = least_length(length - allowed_edits(length - allowed_edits(length)))
-    cut = lambda least, own: F.struct(least.alias("least"), (F.floor(least / (allowed_edits(least) + 1)) * 4).cast("int").alias("size"), allowed_edits(least).alias("edits"), F.lit(own).alias("own"))
+    size = lambda least: F.floor(least / (allowed_edits(least) + 1)).cast("int")
+    cut = lambda least, own: F.struct(least.alias("least"), size(least).alias("size"), allowed_edits(least).alias("edits"), F.lit(own).alias("own"))
     cuts = F.array(cut(least_length(length), 1), F.when(shorter < least_length(length), cut(shorter, 0)))
+    lines = lines.select("id", "line", F.explode(cuts).alias("cut")).filter("cut is not null").select("id", "line", "cut.*")
+    beginning = F.substring("line", F.lit(1), F.col("size") * (F.floor(F.col("edits") / 2).cast("int") + 1))
+    end = F.expr("right(line, size * ((edits + 1) div 2))")
+    traits = (letter_counts(beginning).cast("long") * (1 << 4 * len(LETTERS)) + letter_counts(end)) * 32 + F.col("edits") * 4
     # Four bytes for each character, so that a segment is found without reading what stands before it.
-    lines = lines.select("id", F.encode("line", "UTF-32").alias("line"), (letter_counts(F.col("line")) * 16 + allowed_edits(length) * 2).alias("traits"), F.explode(cuts).alias("cut"))
-    lines = lines.filter("cut is not null").select("id", "line", "traits", "cut.*")
+    lines = lines.select("id", F.encode("line", "UTF-32").alias("line"), traits.alias("traits"), "least", (F.col("size") * 4).alias("size"), "edits", "own")
 
     def key(i: int, from_end: bool, shift: int) -> Column:
         start = F.octet_length("line") - F.col("size") * (i + 1) if from_end else F.col("size") * i
         found = F.shiftright(F.xxhash64("least", F.lit(2 * i + from_end), F.col("line").substr(start + 4 * shift + 1, F.col("size"))), 16)
         own = F.col("own") if shift == 0 else F.lit(0)
-        return F.when(F.col("edits") >= 2 * i + from_end, F.struct(found.alias("key"), (F.col("traits") + own).alias("traits")))
+        return F.when(F.col("edits") >= 2 * i + from_end, F.struct(found.alias("key"), (F.col("traits") + own + 2 * from_end).alias("traits")))
 
     places = [(i, end, shift) for i in range(MOST_EDITS // 2 + 1) for end in (False, True) for shift in range(-i, i + 1)]
     return lines.select("id", F.explode(F.array(*[key(*place) for place in places])).alias("found")).filter("found is not null").select("found.key", "id", "found.traits")
@@ -82,9 +88,15 @@ def is_own(traits: Column) -> Column:
 
 
 def may_be_near(a: Column, b: Column) -> Column:
-    """False for lines whose letter counts differ by more than the allowed edits can change."""
-    edits = lambda traits: F.shiftright(traits, 1).bitwiseAND(7)
-    return F.bit_count(F.shiftright(a.bitwiseXOR(b), 4)) <= F.least(edits(a), edits(b)) * 2
+    """False for lines with a common key whose letter counts differ by more than the allowed edits can change.
+
+    They needn't be found by this key if there are more than half of the edits on the side from which the segment is counted: then one on the other side is unchanged.
+    """
+    bits, differ = 4 * len(LETTERS), F.shiftright(a.bitwiseXOR(b), 5)
+    beginning, end = F.bit_count(F.shiftright(differ, bits)), F.bit_count(differ.bitwiseAND((1 << bits) - 1))
+    edits, from_end = F.shiftright(a, 2).bitwiseAND(7), F.shiftright(a, 1) % 2 == 1
+    near_side = F.when(from_end, end <= F.floor((edits - 1) / 2) * 2).otherwise(beginning <= F.floor(edits / 2) * 2)
+    return near_side & (beginning + end <= edits * 2)
 
 
 def common_start(a: Column, b: Column) -> Column:
@@ -159,17 +171,18 @@ def near_lines(documents: DataFrame, lines: DataFrame, pairs: DataFrame) -> Data
 def line_groups(documents: DataFrame, lines: DataFrame, keyed: DataFrame) -> DataFrame:
     """``id`` and ``component`` of the lines that are linked to others by being within the allowed edits.
 
-    ``lines`` has the place of every ``id``, ``keyed`` the rows of :func:`with_segment_keys`.  All lines with a key are compared with the first one that has it as a segment of its
-    own.  That links the copies of a line, however many there are; only lines of one key that are still in different groups are then compared with each other.
+    ``lines`` has the place of every ``id``, ``keyed`` the rows of :func:`with_segment_keys`.  Each line is first compared with one other, the first of those that
+    have one of its keys as a segment of their own.  That links most copies of a line, however many there are; lines with a common key that are still in different groups are then compared with each other.
     """
     same_key = Window.partitionBy("key")
     first = F.min(F.when(is_own(F.col("traits")), F.struct("id", "traits"))).over(same_key).alias("first")
     met = keyed.select("*", first, F.count("*").over(same_key).alias("members")).filter("members > 1 and first is not null")
-    met = reliable_checkpoint(met.select("key", "id", "traits", F.col("first.id").alias("a"), F.col("first.traits").alias("first"), "members"), "lines-by-segment")
-    near = near_lines(documents, lines, met.filter((F.col("id") != F.col("a")) & may_be_near(F.col("traits"), F.col("first"))).select("a", F.col("id").alias("b")))
+    met = reliable_checkpoint(met.select("key", "id", "traits", F.col("first.id").alias("a"), F.col("first.traits").alias("first")), "lines-by-segment")
+    likely = met.filter((F.col("id") != F.col("a")) & may_be_near(F.col("traits"), F.col("first")))
+    near = near_lines(documents, lines, likely.groupBy(F.col("id").alias("b")).agg(F.min("a").alias("a")).select("a", "b"))
     groups = reliable_checkpoint(with_first(connected_components(near)), "line-groups")
 
-    several = met.filter("members > 2").select("key", "id", "traits").distinct()
+    several = met.select("key", "id", "traits").distinct()
     grouped = several.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     a, b = grouped.alias("a"), grouped.alias("b")
     apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & (is_own(F.col("a.traits")) | is_own(F.col("b.traits")))
