@@ -17,9 +17,6 @@ output exactly-once across restarts.
 
 from __future__ import annotations
 
-import json
-import math
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,71 +41,70 @@ OUTPUT = T.StructType([
     T.StructField("n_samples", T.LongType()),
 ])
 
+#: What is left of a buffered reading: its event time, its sensor, and the sum and number of its speeds.
 STATE = T.StructType([
     T.StructField("anchor_us", T.LongType()),
     T.StructField("flush_no", T.LongType()),
-    T.StructField("buffer", T.StringType()),
+    T.StructField("ts_us", T.ArrayType(T.LongType())),
+    T.StructField("sensor_id", T.ArrayType(T.StringType())),
+    T.StructField("total", T.ArrayType(T.DoubleType())),
+    T.StructField("n", T.ArrayType(T.LongType())),
 ])
 
 
 def buffer_step(window_us: int, columns: list[str]):
     """The per-route state function.  Built in a closure so it ships to the
     Python workers by value, together with everything it calls."""
+    kept = ["ts_us", "sensor_id", "total", "n"]
 
     def flush(route, flush_no, buffer):
-        t0 = min(r[0] for r in buffer)
-        t1 = max(r[0] for r in buffer)
-        n = max(1, math.ceil((t1 - t0) / window_us))
-        sums = {}
-        for ts, sensor, speeds in buffer:
-            d = ts - t0
-            if d <= 0 or d % window_us == 0 or d // window_us >= n:
-                continue
-            acc = sums.setdefault((d // window_us, sensor), [0.0, 0])
-            acc[0] += sum(v * 3.6 for v in speeds)
-            acc[1] += len(speeds)
-        rows = [
-            (route, flush_no, pd.Timestamp(t0 + k * window_us, unit="us"), sensor, total / count, count)
-            for (k, sensor), (total, count) in sorted(sums.items())
-        ]
-        return pd.DataFrame(rows, columns=columns)
+        start = buffer["ts_us"].min()
+        since = buffer["ts_us"] - start
+        windows = max(1, -(-since.max() // window_us))
+        inside = buffer.assign(k=since // window_us)[(since % window_us != 0) & (since // window_us < windows)]
+        sums = inside.groupby(["k", "sensor_id"], as_index=False)[["total", "n"]].sum()
+        return pd.DataFrame({
+            "route_code": route, "flush_no": flush_no, "window_start": pd.to_datetime(start + sums["k"] * window_us, unit="us"),
+            "sensor_id": sums["sensor_id"], "avg_speed": sums["total"] / sums["n"], "n_samples": sums["n"],
+        }, columns=columns)
 
     def step(key, batches, state):
-        route = key[0]
+        anchor, flush_no, buffer = None, 1, pd.DataFrame({c: [] for c in kept})
         if state.exists:
-            anchor, flush_no, raw = state.get
-            buffer = json.loads(raw)
-        else:
-            anchor, flush_no, buffer = None, 1, []
+            anchor, flush_no, *held = state.get
+            buffer = pd.DataFrame(dict(zip(kept, held)))
         arrived = pd.concat(list(batches), ignore_index=True)
-        arrived = arrived.sort_values(["arrival_us", "partition", "offset"], kind="stable")
-        for ts_us, sensor, speeds in zip(arrived["ts_us"], arrived["sensor_id"], arrived["speeds"]):
-            if not buffer:
-                anchor = int(ts_us)
-            buffer.append([int(ts_us), sensor, [float(v) for v in speeds]])
-        if buffer and max(r[0] for r in buffer) >= anchor + window_us:
-            yield flush(route, flush_no, buffer)
-            buffer, anchor, flush_no = [], None, flush_no + 1
-        state.update((anchor, flush_no, json.dumps(buffer)))
+        if anchor is None:
+            anchor = int(arrived.sort_values(["arrival_us", "partition", "offset"], kind="stable")["ts_us"].iloc[0])
+        buffer = pd.concat([buffer, arrived[kept]], ignore_index=True) if len(buffer) else arrived[kept]
+        if buffer["ts_us"].max() >= anchor + window_us:
+            yield flush(key[0], flush_no, buffer)
+            anchor, flush_no, buffer = None, flush_no + 1, buffer.iloc[:0]
+        state.update((anchor, flush_no, *[buffer[c].tolist() for c in kept]))
 
     return step
 
 
 def buffered_readings(records: DataFrame, sites: DataFrame) -> DataFrame:
-    """Valid readings of a record stream with their route (registered sensors only)."""
+    """Valid readings of a record stream, summed up in km/h, with their route; ``""`` for those of unregistered sensors."""
     parsed = rd.parse_wire(records).filter(F.col("status") == wire.STATUS_OK)
-    return parsed.join(sites, "sensor_id").select(
-        "route_code",
+    return parsed.join(sites, "sensor_id", "left").select(
+        F.coalesce("route_code", F.lit("")).alias("route_code"),
         F.unix_micros("timestamp").alias("arrival_us"),
         "partition", "offset",
         F.unix_micros("ts").alias("ts_us"),
-        "sensor_id", "speeds",
+        "sensor_id",
+        F.aggregate("speeds", F.lit(0.0), lambda total, v: total + rd.to_kmh(v)).alias("total"),
+        F.size("speeds").cast("long").alias("n"),
     )
 
 
 def stream_buffered_average(spark: SparkSession, base: str, folder: str | None = None,
                             max_files: int | None = None, trigger: dict | None = None) -> DataFrame:
-    """Per-route buffered, anchored 30 s sensor averages, flushed as polls arrive."""
+    """Per-route buffered, anchored 30 s sensor averages, flushed as polls arrive.
+
+    Sensors that the register doesn't know share a buffer of their own, with an empty route.
+    """
     sink = StreamSink(spark, "stream_buffered_average", folder)
     readings = buffered_readings(record_stream(spark, base, max_files).dropDuplicates(tables.RECORD_KEY), common.sites(spark, base))
     step = buffer_step(WINDOW_US, [f.name for f in OUTPUT.fields])

@@ -64,8 +64,6 @@ def _tumbling_job(spark, name, stream, prepare, order, sensor_type, lists=False,
     windows = ClosedWindows(sink, sensor_type, lists=lists)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return  # a no-data batch moves no watermark and closes nothing
         batch = prepare(batch).persist()
         if extra is not None:
             extra(batch, batch_id, sink)
@@ -165,8 +163,6 @@ def _rolling_job(spark, name, stream, prepare, order, sample_cols, sample_schema
     emitter = RollingEmitter(sink, sample_schema, sample_order, with_spread)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch = prepare(batch).persist()
         stamped, before, after = clock.stamp(batch, batch_id, order, "ts", F.col("_used"))
         kept = stamped.filter(F.col("_used") & ~wm.late_for_sample(F.col("ts"), F.col("watermark")))
@@ -226,16 +222,12 @@ def ingest_sensor_records_stream(spark: SparkSession, base: str, folder: str | N
                                  max_files: int | None = None) -> DataFrame:
     """Broker records landed continuously as typed readings with a status."""
     sink = StreamSink(spark, "ingest_sensor_records_stream", folder)
-    stream = rd.parse_wire(record_stream(spark, base, max_files, topic=None))
+    stream = record_stream(spark, base, max_files, topic=None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        if batch.isEmpty():
-            batch.unpersist()
-            return
-        sink.write(batch.select("topic", "partition", "offset", *PARSED_COLUMNS), "readings", batch_id)
-        _write_rejects(batch, batch_id, sink)
-        batch.unpersist()
+        parsed = rd.parse_wire(batch)
+        sink.write(parsed.select("topic", "partition", "offset", *PARSED_COLUMNS), "readings", batch_id)
+        _write_rejects(parsed, batch_id, sink)
 
     run(stream, handle, sink, key=_key(stream))
     schema = T.StructType([
@@ -257,19 +249,14 @@ def ingest_line_files_stream(spark: SparkSession, base: str, folder: str | None
     """
     sink = StreamSink(spark, "ingest_line_files_stream", folder)
     stream = stream_table(spark, base, "line_files", max_files)
-    parsed = rd.parse_wire(rd.clean_file_lines(stream), value="line")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        if batch.isEmpty():
-            batch.unpersist()
-            return
-        sink.write(batch.select("file_path", "line_no", *PARSED_COLUMNS), "readings", batch_id)
-        rejects = batch.filter(F.col("status") == wire.STATUS_MALFORMED).select("file_path", "line_no", "line", "reason")
+        parsed = rd.parse_wire(batch, value="line")
+        sink.write(parsed.select("file_path", "line_no", *PARSED_COLUMNS), "readings", batch_id)
+        rejects = parsed.filter(F.col("status") == wire.STATUS_MALFORMED).select("file_path", "line_no", "line", "reason")
         sink.write(rejects, "rejects", batch_id)
-        batch.unpersist()
 
-    run(parsed, handle, sink, key=tables.LINE_KEY)
+    run(rd.clean_file_lines(stream), handle, sink, key=tables.LINE_KEY)
     schema = T.StructType([
         T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType()),
         T.StructField("ts", T.TimestampType()), T.StructField("sensor_id", T.StringType()),
@@ -290,8 +277,6 @@ def stream_processing_time_average(spark: SparkSession, base: str, interval: str
     samples = stream.select(*raw_speeds(F.col("value")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         out = batch.groupBy("sensor_id").agg(F.avg("speed").alias("avg_speed"), F.count("*").alias("n_speeds"))
         out = out.select(F.lit(batch_id).cast("long").alias("fetch_no"), F.current_timestamp().alias("fetched_at"),
                          "sensor_id", "avg_speed", "n_speeds")

@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import run_folder, use_utc
@@ -84,44 +83,25 @@ class StreamSink:
         return rows if self.finished else rows.filter("batch <> 'final'")
 
 
-def first_deliveries(batch: DataFrame, batch_id: int, sink: StreamSink, key: list[str]) -> DataFrame:
-    """The rows of a micro-batch whose ``key`` no earlier batch delivered, one for each key.
-
-    However late a row comes, it is kept.  Keys are stored by range of their last
-    column, a number, or by a hash of the first where that is text, and only the folders of ranges that the
-    batch touches are listed and read back.
-    """
-    text = isinstance(batch.schema[key[0]].dataType, T.StringType) and len(key) == 2
-    part = F.pmod(F.xxhash64(key[0]), F.lit(1024)) if text else F.floor(F.col(key[-1]) / 100_000)
-    keys = batch.select(*key, part.cast("long").alias("part")).distinct()
-    parts = {str(r.part) for r in keys.select("part").distinct().collect()}.intersection(sink.folders("delivered", "part"))
-    schema = T.StructType([batch.schema[k] for k in key] + [T.StructField("part", T.LongType()), T.StructField("batch", T.LongType())])
-    path = sink.path("delivered")
-    earlier = sink.spark.createDataFrame([], schema)
-    if parts:
-        earlier = sink.spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/part={p}" for p in sorted(parts)])
-    # A failed attempt at this batch may have left its keys.
-    earlier = earlier.filter(F.col("batch") < batch_id).select(*key)
-    new = keys.join(earlier, key, "left_anti").withColumn("batch", F.lit(batch_id))
-    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "batch").parquet(path)
-    return batch.dropDuplicates(key).join(earlier, key, "left_anti").select(batch.columns)
-
-
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], sink: StreamSink,
         trigger: dict | None = None, key: list[str] | None = None) -> None:
     """Run a ``foreachBatch`` query to completion (``availableNow`` by default).
 
-    With ``key``, the handler gets each delivery once, whatever the order of arrival.
+    The handler gets the batches that have rows.  With ``key``, it gets each delivery once, however late it is repeated: Spark keeps the
+    keys in its state store.  For a long-running feed, let the session keep that store on disk (see :func:`roadpace.session.build_session`).
     """
     use_utc(sink.spark)
-    if key:
-        handle_all = handler
-        handler = lambda batch, batch_id: None if batch.isEmpty() else handle_all(first_deliveries(batch, batch_id, sink, key), batch_id)
-    trigger = trigger or {"availableNow": True}
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # the state store is asked once, whatever the handler does
+        if not batch.isEmpty():
+            handler(batch, batch_id)
+        batch.unpersist()
+
     query = (
-        stream.writeStream.foreachBatch(handler)
+        (stream.dropDuplicates(key) if key else stream).writeStream.foreachBatch(handle)
         .option("checkpointLocation", sink.checkpoint)
-        .trigger(**trigger)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
     query.awaitTermination()

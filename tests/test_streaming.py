@@ -80,56 +80,49 @@ def test_split_and_restart_match_duckdb_sql(spark, data_dir, tmp_path, name, tab
     assert not problems, problems
 
 
-def test_buffered_stream_flushes_each_route_like_the_consumer(spark, data_dir, tmp_path):
-    """One micro-batch is one poll: each route's readings form one buffer, which
-    is flushed when it spans 30 s, into anchored open windows."""
-    import math
+def test_buffered_stream_flushes_each_route_poll_by_poll(spark, tmp_path):
+    """Each file is one poll.  A route's readings form one buffer, which is flushed after the poll with which it
+    spans 30 s, into anchored open windows; those of unregistered sensors are buffered too, and a restart loses none."""
+    import datetime as dt
+    import random
     from collections import defaultdict
 
-    import duckdb
+    import pytest
 
+    from roadpace.sources import tables
     from roadpace.streaming.buffered import stream_buffered_average
-    from test_buffered_consumer import _valid
 
-    base = os.path.join(data_dir, "sf0.001")
-    got = {
-        (r.route_code, r.window_start, r.sensor_id): r.avg_speed
-        for r in stream_buffered_average(spark, base, folder=str(tmp_path / "job")).collect()
-    }
-    con = duckdb.connect()
-    sites = dict(con.execute(f"SELECT sensor_id, route_code FROM read_parquet('{base}/sensor_sites.parquet')").fetchall())
-    rows = con.execute(
-        f"SELECT DISTINCT topic, \"partition\", \"offset\", value FROM read_parquet('{base}/sensor_records.parquet') "
-        f"WHERE topic = 'speed-readings'").fetchall()
-    buffers = defaultdict(list)
-    for _, _, _, value in rows:
-        reading = _valid(value)
-        if reading and reading[1] in sites:
-            buffers[sites[reading[1]]].append(reading)
-    want = {}
-    window = 30_000_000
-    for route, buf in buffers.items():
-        t0, t1 = min(r[0] for r in buf), max(r[0] for r in buf)
-        first = buf and min(buf, key=lambda r: r[0])
-        if t1 < t0 + window or not first:
-            continue
-        n = max(1, math.ceil((t1 - t0) / window))
-        sums = defaultdict(list)
-        for ts, sensor, speeds in buf:
-            d = ts - t0
-            if d > 0 and d % window and d // window < n:
-                sums[(d // window, sensor)].extend(v * 3.6 for v in speeds)
-        for (k, sensor), vals in sums.items():
-            want[(route, k, sensor)] = sum(vals) / len(vals)
-    import datetime as dt
-    got_k = {}
-    for (route, start, sensor), value in got.items():
-        t0 = min(r[0] for r in buffers[route])
-        us = int(start.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 + start.microsecond
-        got_k[(route, (us - t0) // window, sensor)] = value
-    assert got_k.keys() == want.keys()
-    for key, value in want.items():
-        assert math.isclose(got_k[key], value, rel_tol=1e-9)
+    start, draw = dt.datetime(2026, 5, 4, 6), random.Random(8)
+    routes = {"1": "A", "2": "A", "3": "B"}
+    spark.createDataFrame([(s, r, "N", 0.0, 1, "", start, None) for s, r in routes.items()], tables.SENSOR_SITES).write.parquet(f"{tmp_path}/in/sensor_sites.parquet")
+    polls = [[(n * 100 + i, n * 20_000 + draw.randrange(20_000), draw.choice("1234"), [draw.randrange(1, 40) for _ in range(draw.randrange(1, 4))]) for i in range(12)] for n in range(8)]
+    buffers, flushes, want = defaultdict(list), defaultdict(int), {}
+    for n, poll in enumerate(polls):
+        for _, ms, sensor, speeds in poll:
+            buffers[routes.get(sensor, "")].append((ms, sensor, speeds))
+        for route, buffer in buffers.items():
+            if buffer and max(r[0] for r in buffer) >= buffer[0][0] + 30_000:
+                flushes[route] += 1
+                first, last = min(r[0] for r in buffer), max(r[0] for r in buffer)
+                sums = defaultdict(list)
+                for ms, sensor, speeds in buffer:
+                    k, rest = divmod(ms - first, 30_000)
+                    if rest and k * 30_000 < last - first:
+                        sums[k, sensor].extend(3.6 * v for v in speeds)
+                want.update({(route, flushes[route], start + dt.timedelta(milliseconds=first + 30_000 * k), sensor): (pytest.approx(sum(v) / len(v)), len(v)) for (k, sensor), v in sums.items()})
+                buffer.clear()
+    assert len(flushes) == 3 and min(flushes.values()) > 1
+
+    for part in (polls[:5], polls[5:]):
+        for poll in part:
+            n = polls.index(poll)
+            rows = [("speed-readings", 0, at, start + dt.timedelta(seconds=at), None, f"{(start + dt.timedelta(milliseconds=ms)).isoformat()}Z;{sensor};{';'.join(map(str, speeds))}") for at, ms, sensor, speeds in poll]
+            spark.createDataFrame(rows + rows[:2], tables.SENSOR_RECORDS).coalesce(1).write.parquet(f"{tmp_path}/new{n}")
+            written = next((tmp_path / f"new{n}").glob("part-*"))
+            os.utime(written, (1_700_000_000 + n * 10,) * 2)
+            written.rename(tmp_path / "in" / f"sensor_records{n}.parquet")
+        got = stream_buffered_average(spark, f"{tmp_path}/in", folder=f"{tmp_path}/job", max_files=1).collect()
+    assert {tuple(r[:4]): tuple(r[4:]) for r in got} == want and len(got) == len(want)
 
 
 def test_start_resumes_without_repeating_rows(spark, data_dir, tmp_path):
