@@ -25,6 +25,7 @@ FEATURES, LONGEST = 1 << 16, 3
 #: At most about so many documents of each language are trained on; every fifth of them sets the temperature.
 SAMPLE_PER_LANGUAGE = 2000
 UNDETERMINED = "und"
+#: Letters, and numbers such as ½ that are no decimal digits.
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -178,7 +179,7 @@ def identify(documents: DataFrame, model: Model | None) -> DataFrame:
         for batch in batches:
             for part in slices(batch, at, 1 << 20):
                 texts = [t or "" for t in part.column(at).to_pylist()]
-                known = np.array([model is not None and LETTER.search(t) is not None for t in texts])
+                known = np.array([model is not None and any(m[0].isalpha() for m in LETTER.finditer(t)) for t in texts])
                 p = model.probabilities(scores(model, texts)) if model else np.zeros((len(texts), 1))
                 names = np.array(model.languages if model else [UNDETERMINED], object)
                 pred = np.where(known, names[p.argmax(axis=1)], UNDETERMINED)

@@ -16,8 +16,8 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,8 +116,8 @@ class Lattice:
             if not room(new):
                 self.MOST_EDGES = 10 * sum(map(len, new))
                 self.__init__(self.pieces)
-        for i in range(0, len(new), 50_000):
-            self._build(new[i : i + 50_000])
+        for i in range(0, len(new), 5_000):
+            self._build(new[i : i + 5_000])
 
     def _build(self, words: list[str]) -> None:
         codes = np.frombuffer(END.join([*words, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -267,7 +267,7 @@ def sample(lattice: Lattice, texts: list[str], seeds: np.ndarray, k: int) -> Ite
     ends = np.cumsum(sizes)
     order = np.arange(len(begins)) - np.repeat(ends - sizes, sizes)
     searches = {int(i): _Search(mixed(seeds[i : i + 1])) for i in np.flatnonzero(sizes)}
-    moves = [(i, None, 0, [], -np.log(-np.log(uniform(search.seed, 0)[0]))) for i, search in searches.items()]
+    moves = [(i, None, 0, [], -np.log(-np.log(uniform(search.seed, 4000)[0]))) for i, search in searches.items()]
     starts, keys = begins, mixed(np.repeat(seeds, sizes) + order.astype(np.uint64))
     lengths = sizes[sizes > 0]
     for drawn in range(1, k + 1):
@@ -333,6 +333,21 @@ def in_bytes(pieces: Pieces, ids: np.ndarray, text: str) -> np.ndarray:
     return out
 
 
+@functools.cache
+def spellings(model: str) -> pa.Array:
+    """The bytes that each of the model's pieces stands for."""
+    from sentencepiece import SentencePieceProcessor
+
+    pieces = SentencePieceProcessor(model_file=model)
+
+    def spelling(i: int) -> bytes:
+        if pieces.is_byte(i):
+            return bytes([int(pieces.id_to_piece(i)[1:-1], 16)])
+        return b"" if pieces.is_control(i) else pieces.decode([i]).encode() if pieces.is_unknown(i) else pieces.id_to_piece(i).replace(SPACE, " ").encode()
+
+    return pa.array([spelling(i) for i in range(pieces.get_piece_size())], pa.binary())
+
+
 @functools.cache
 def shared_lattice(model: str) -> Lattice:
     """One lattice for all tasks of a worker process, with the words that earlier tasks met."""
@@ -367,13 +382,19 @@ def encode(documents: DataFrame, model: str, k: int = SAMPLES, seed: int = 0) ->
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` with the ``text`` that its ``ids`` spell; a column of that name is replaced, null ids give null."""
-    @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from sentencepiece import SentencePieceProcessor
-
-        processor = SentencePieceProcessor(model_file=model)
-        for ids in batches:
-            yield ids.map(lambda x: None if x is None else processor.decode(x.tolist()))
+    @F.arrow_udf("string")
+    def text(ids: pa.Array) -> pa.Array:
+        # The pieces of all rows, end to end: a row's text runs from its first piece to its last.
+        flat, begins = ids.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())])
+        pieces = spellings(model).take(flat)
+        ends = np.frombuffer(pieces.buffers()[1], np.int32)[: len(pieces) + 1] if len(pieces) else np.zeros(1, np.int32)
+        spelled = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends[begins].astype(np.int32)), pieces.buffers()[2]])
+        try:
+            texts = spelled.cast(pa.string())
+        except pa.ArrowInvalid:  # bytes that make no character
+            texts = pa.array([x.as_py().decode("utf-8", "replace") for x in spelled])
+        texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+        return pc.if_else(ids.is_null(), pa.scalar(None, pa.string()), texts)
 
     return encoded.withColumn("text", text("ids"))
 

@@ -35,10 +35,10 @@ def resolve_revisits(captures: DataFrame, smallest_payload: int = 0) -> DataFram
     response and the others become revisits that refer to it.  Payloads move once,
     by ``page_id``.  A null payload counts as empty.  Rows that repeat the
     response's ``page_id`` and payload are responses too; a null ``page_id`` is
-    always a response.
+    always a response.  Columns that have the names of the new ones are replaced.
     """
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
-    captures = captures.withColumns({"payload": payload, "payload_bytes": F.octet_length(payload).cast("long"), "payload_digest": base32_sha1(payload)})
+    captures = captures.drop("record_type", "refers_to").withColumns({"payload": payload, "payload_bytes": F.octet_length(payload).cast("long"), "payload_digest": base32_sha1(payload)})
     headers = captures.filter(F.col("payload_bytes") >= smallest_payload).filter("page_id is not null").select("page_id", "payload_digest")
     first = headers.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
     revisits = headers.join(first, "payload_digest").filter("page_id > refers_to").distinct()

@@ -158,3 +158,19 @@ def test_permutation(spark):
     for n in (1, 2, 7, 1000):
         got = [r.p for r in spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n), F.lit(3)).alias("p")).collect()]
         assert sorted(got) == list(range(n)) and (n < 1000 or got != sorted(got))
+
+
+def test_decoding_any_ids(spark, tokenizers):
+    from sentencepiece import SentencePieceProcessor
+
+    model = f"{tokenizers}/{segmentation.MODEL}"
+    pieces = SentencePieceProcessor(model_file=model)
+    rows = [(1, None, "x"), (2, [], "x"), (3, pieces.encode("a  b é"), "x"), (4, pieces.encode("\U0001F600 smile"), "x"), (5, [int(pieces.piece_to_id("<0xC3>"))], "x")]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>, text string")
+    assert {r.doc_id: r.text for r in segmentation.decode(encoded, model).collect()} == {1: None, 2: "", 3: "a  b é", 4: "\U0001F600 smile", 5: "\N{REPLACEMENT CHARACTER}"}
+
+
+def test_captures_may_already_tell_what_they_refer_to(spark):
+    captures = spark.createDataFrame([(1, "a", 9, "x"), (2, "a", None, None)], "page_id long, payload string, refers_to long, record_type string")
+    found = warc.resolve_revisits(captures).collect()
+    assert {r.page_id: (r.record_type, r.refers_to) for r in found} == {1: ("response", None), 2: ("revisit", 1)}

@@ -126,3 +126,5 @@ def test_texts_without_a_language(spark, odd):
     model = language.learn(odd.withColumn("lang", F.lit("en")))
     got = {r.doc_id: r.lang_pred for r in language.identify(odd, model).collect()}
     assert [i for i, lang in got.items() if lang == "und"] == [0, 1, 2]
+    numbers = spark.createDataFrame([(1, "½ ² ① Ⅷ"), (2, "½ x")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.lang_pred) for r in language.identify(numbers, model).collect()) == [(1, "und"), (2, "en")]
