@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -116,6 +116,10 @@ class TokenFile:
         return self.ids[self.ends.select(i - 1) if i else 0 : self.ends.select(i)]
 
 
+#: White space that stays part of a word, and a mark for the first word of a text, which no text cut into words holds.
+BREAKS, FIRST = "\t\n\x0b\x0c\r", "\x1c"
+
+
 class Encoder:
     """Ids of whole texts, put together from the ids of their words.
 
@@ -125,7 +129,7 @@ class Encoder:
     with white space beyond ASCII, are encoded whole.
     """
 
-    UNEVEN = re.compile(r"[ \t-\r][ \t-\r]|[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|<\|")
+    UNEVEN = "[ \t-\r][ \t-\r]|[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|<[|]"
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -137,18 +141,31 @@ class Encoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        # A tab or line break starts a word of its own; the space put before it marks the cut and is left out again.
-        split = [None if self.UNEVEN.search(t) else re.sub(r"(?=[\t-\r])", " ", t).split(" ") if t else [] for t in texts]
-        new = set().union(*(s[1:] for s in split if s)).difference(self.known)
+    def _words(self, words: list[str]) -> pa.Array:
+        """The ids of each word as bytes."""
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = set().union(*(s[1:] for s in split if s))
-        new = list(new)
-        self.known.update(zip(new, self._encode([w if w[:1] in "\t\n\x0b\x0c\r" and w else " " + w for w in new])))
-        first = iter(self._encode([t if s is None else s[0] for t, s in zip(texts, split) if s != []]))
-        word = self.known.__getitem__
-        return [b"" if s == [] else next(first) + (b"".join(map(word, s[1:])) if s else b"") for s in split]
+            new = words
+        # A first word is marked; a tab or line break begins a word of its own, without the space that other words have before them.
+        spelled = [w[1:] if w.startswith(FIRST) else w if w[:1] in BREAKS and w else " " + w for w in new]
+        self.known.update(zip(new, self._encode(spelled)))
+        return pa.array([self.known[w] for w in words], pa.binary())
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        whole = np.flatnonzero(pc.match_substring_regex(pa.array(texts, pa.string()), self.UNEVEN)).tolist()
+        out = dict(zip(whole, self._encode([texts[i] for i in whole])))
+        even = [i for i in range(len(texts)) if i not in out]
+        marked = pc.replace_substring_regex(pa.array([FIRST + texts[i] for i in even], pa.string()), rf"([{BREAKS}])", r" \1")
+        split = pc.split_pattern(marked, " ")
+        words = split.flatten().dictionary_encode()
+        ids = self._words(words.dictionary.to_pylist()).take(words.indices)
+        if len(ids):
+            # The ids of all words lie end to end; a text's run from its first word to its last.
+            places = np.frombuffer(ids.buffers()[1], np.int32)[split.offsets.to_numpy()].tolist()
+            content = memoryview(ids.buffers()[2] or b"")
+            out.update((i, bytes(content[begin:end])) for i, begin, end in zip(even, places, places[1:]))
+        return [out[i] for i in range(len(texts))]
 
 
 @functools.cache
