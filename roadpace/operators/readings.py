@@ -203,3 +203,16 @@ def encode_readings(readings: DataFrame, decimals: int | str = 2, id_col: str =
     speeds = F.array_join(F.transform("speeds", render), ";")
     line = F.concat(text.iso_millis(F.col("ts")), F.lit(";"), F.col(id_col).cast("string"), F.lit(";"), speeds)
     return readings.withColumn("line", line)
+
+
+def merged_feeds(**feeds: DataFrame) -> DataFrame:
+    """One row for each different reading in ``feeds`` (``sensor_id``, ``ts``, ``speeds``), with how many rows of each it stands for, as ``n_`` and the feed's name.
+
+    Readings are the same if their sensor, their time to the millisecond and their speeds in order are equal.
+    """
+    key = ["sensor_id", timecols.truncate_ms(F.col("ts")).alias("ts"), "speeds"]
+    each = None
+    for name, feed in feeds.items():
+        rows = feed.select(*key, F.lit(name).alias("_feed"))
+        each = rows if each is None else each.unionByName(rows)
+    return each.groupBy("sensor_id", "ts", "speeds").agg(*[F.count(F.when(F.col("_feed") == name, 1)).alias(f"n_{name}") for name in feeds])

@@ -4,6 +4,7 @@ the folder that holds the feed's Parquet tables, and returns its result."""
 from .consumer import (
     buffered_average,
     consumer_lag,
+    delivery_delay,
     realtime_poll_average,
     replay_route_report,
     repolled_offsets,
@@ -20,6 +21,7 @@ from .ingest import (
     ingest_sensor_records,
     ingest_typed_readings,
     keep_all_positive_readings,
+    merge_reading_feeds,
     parse_readings,
     parse_readings_int_ids,
     quarantine_malformed,
@@ -81,6 +83,7 @@ __all__ = [
     "consumer_lag",
     "current_average_store",
     "dedupe_redelivered_records",
+    "delivery_delay",
     "dense_route_average",
     "dense_route_average_by_route",
     "drop_empty_readings",
@@ -95,6 +98,7 @@ __all__ = [
     "keep_all_positive_readings",
     "late_readings",
     "latest_rolling_average",
+    "merge_reading_feeds",
     "parse_readings",
     "parse_readings_int_ids",
     "publish_sensor_records",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import wire
+from ..operators import delays
 from ..operators import polls as pl
 from ..operators import progress
 from ..operators import readings as rd
@@ -61,6 +62,12 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     return progress.consumer_lag(tables.read_table(spark, base, "sensor_records"), tables.read_table(spark, base, "offset_commits"))
 
 
+def delivery_delay(spark: SparkSession, base: str) -> DataFrame:
+    """How long readings took from the road to each consumer group, minute by minute."""
+    common.open_tables(spark)
+    return delays.delivery_delay(common.records(spark, base, columns=["timestamp", "value"]), _polls(spark, base))
+
+
 def restart_and_commit(spark: SparkSession, base: str, restart_at: dt.datetime = RESTART_AT) -> DataFrame:
     """Where each group resumes at ``restart_at``, the size of its backlog, and the offset that it commits behind it."""
     common.open_tables(spark)
@@ -224,3 +231,15 @@ RESTART_AND_COMMIT_SQL = """WITH c AS (
 SELECT group_id, c.topic, c."partition", resume_offset, count(DISTINCT r."offset") AS n_records, coalesce(max(r."offset") + 1, resume_offset) AS committed_offset
 FROM c LEFT JOIN sensor_records r ON r.topic = c.topic AND r."partition" = c."partition" AND r."offset" >= resume_offset
   AND r."timestamp" < TIMESTAMP '2026-05-04 10:17:00' GROUP BY group_id, c.topic, c."partition", resume_offset"""
+
+DELIVERY_DELAY_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS}, {_DELIVERED},
+r AS (SELECT topic, "partition", "offset", "timestamp" AS appended, {sql_parts.instant_expr("string_split(value, ';')[1]")} AS ts FROM dr),
+g AS (SELECT DISTINCT group_id, topic, "partition" FROM consumer_polls),
+f AS (SELECT group_id, topic, "partition", "offset", min(polled_at) AS got FROM dlv GROUP BY ALL),
+e AS (SELECT g.group_id, r.*, f.got, epoch_us(appended) - epoch_us(ts) AS send, epoch_us(got) - epoch_us(appended) AS wait, epoch_us(got) - epoch_us(ts) AS total
+      FROM r JOIN g USING (topic, "partition") LEFT JOIN f USING (group_id, topic, "partition", "offset") WHERE ts IS NOT NULL),
+p AS (SELECT group_id, topic, "partition", date_trunc('minute', appended) AS minute, count(*) AS n_readings, count(*) - count(got) AS n_undelivered,
+        list_sort(list(send) FILTER (got IS NOT NULL)) AS s, list_sort(list(wait) FILTER (got IS NOT NULL)) AS w, list_sort(list(total) FILTER (got IS NOT NULL)) AS t
+      FROM e GROUP BY ALL)
+SELECT group_id, topic, "partition", minute, n_readings, n_undelivered, s[(len(s) * 95 + 99) // 100] / 1e6 AS send_p95, w[(len(w) * 95 + 99) // 100] / 1e6 AS wait_p95,
+       t[(len(t) * 50 + 99) // 100] / 1e6 AS total_p50, t[(len(t) * 95 + 99) // 100] / 1e6 AS total_p95 FROM p"""

@@ -217,6 +217,22 @@ def sensor_register_check(spark: SparkSession, base: str) -> DataFrame:
     return quality.register_check(common.records(spark, base, columns=["value"]), tables.read_table(spark, base, "sensor_sites"))
 
 
+def merge_reading_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Valid readings of broker records, gateway files and typed readings in one table, each counted once however often and by whichever way it came."""
+    common.open_tables(spark)
+    valid = lambda parsed: rd.keep_where(parsed, F.col("status") == wire.STATUS_OK, ["sensor_id", "ts", "speeds"])
+    return rd.merged_feeds(
+        records=valid(rd.parse_wire(common.records(spark, base, columns=["value"]), id_type="int")),
+        lines=valid(rd.parse_wire(rd.clean_file_lines(common.lines(spark, base)), value="line", id_type="int")),
+        typed=rd.valid_typed(common.typed(spark, base, ["sensor_id", "ts", "speeds"])),
+    )
+
+
+def run_merge_reading_feeds(spark: SparkSession, base: str, out: str) -> None:
+    """Write the merged readings as a new table."""
+    merge_reading_feeds(spark, base).write.parquet(out)
+
+
 # ----------------------------------------------------------------- the same results in DuckDB SQL (for tests)
 
 PARSE_READINGS_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS}, {sql_parts.parse_cte("p", "dr")}
@@ -303,3 +319,11 @@ SELECT i.sensor_id, s.route_code, CASE WHEN s.sensor_id IS NULL THEN t.sensor_id
        coalesce(o.n, 0) AS n_out_of_service, first_ts, last_ts
 FROM i LEFT JOIN n USING (sensor_id) LEFT JOIN o USING (sensor_id) LEFT JOIN sensor_sites s USING (sensor_id)
 LEFT JOIN sensor_sites t ON regexp_full_match(i.sensor_id, '[+-]?[0-9]+') AND t.sensor_id = CAST(TRY_CAST(i.sensor_id AS HUGEINT) AS VARCHAR)"""
+
+MERGE_READING_FEEDS_SQL = f"""WITH {sql_parts.DISTINCT_RECORDS}, {sql_parts.DISTINCT_TYPED}, {sql_parts.VALID_TYPED}, {sql_parts.parse_cte("p", "dr", int_ids=True)},
+l AS (SELECT DISTINCT file_path, line_no, regexp_replace(regexp_replace(line, '^\ufeff', ''), '\r$', '') AS value FROM line_files),
+{sql_parts.parse_cte("q", "l", int_ids=True)},
+a AS (SELECT sensor_id, ts, speeds, 'r' AS feed FROM p WHERE status = 'ok' UNION ALL SELECT sensor_id, ts, speeds, 'l' FROM q WHERE status = 'ok'
+      UNION ALL SELECT sensor_id, ts, speeds, 't' FROM vt)
+SELECT sensor_id, make_timestamp(epoch_us(ts) // 1000 * 1000) AS ts, speeds, count(*) FILTER (feed = 'r') AS n_records,
+       count(*) FILTER (feed = 'l') AS n_lines, count(*) FILTER (feed = 't') AS n_typed FROM a GROUP BY ALL"""

@@ -7,9 +7,16 @@ reachable broker, so they are thin and kept apart.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 PUBLISH_KEY = "SpeedSensor"
 PARTITIONS = 2
 
@@ -48,8 +55,8 @@ def to_envelope(lines: DataFrame, value: str = "line", id_col: str = "reading_id
 def write_kafka(records: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
     """Publish records with leader acknowledgement (``acks=1``).
 
-    A batch write returns when the producer has flushed; the streaming form
-    keeps going after a failed send is logged by the producer.
+    A batch write returns when the producer has flushed, and raises if a send failed for
+    good; see :func:`send_or_keep` for jobs that go on.
     """
     out = records.select("key", "value", "partition")
     options = {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.acks": "1"}
@@ -60,3 +67,21 @@ def write_kafka(records: DataFrame, servers: str, topic: str, checkpoint: str |
         return writer.start()
     out.write.format("kafka").options(**options).save()
     return None
+
+
+def send_or_keep(records: DataFrame, send: Callable[[DataFrame], object], unsent: str) -> int:
+    """Sends records partition by partition; those of a partition whose sending fails are logged and appended to the folder ``unsent``.
+
+    Returns how many partitions failed.  Some records of a failed one may have reached the broker: sending the kept ones later repeats them,
+    and readers recognise them by their value.
+    """
+    failed = 0
+    for partition in range(PARTITIONS):
+        part = records.filter(F.col("partition") == partition)
+        try:
+            send(part)
+        except (Py4JJavaError, PySparkException) as error:
+            log.error("records of partition %d not sent, kept in %s: %s", partition, unsent, error)
+            part.withColumn("failed_at", F.current_timestamp()).write.mode("append").parquet(unsent)
+            failed += 1
+    return failed

@@ -8,7 +8,7 @@ import pytest
 
 from roadpace.operators import jams, progress, quality, travel
 from roadpace.plans import consumer, storage
-from roadpace.sources import tables
+from roadpace.sources import kafka, tables
 
 START = dt.datetime(2026, 5, 4, 6)
 
@@ -154,3 +154,16 @@ def test_register_check_matches_ids_by_value(spark):
         "silent": ("B", None, 0, 0, None, None), "099": ("C", None, 0, 0, None, None), "017": unregistered("17", 1), "+17": unregistered("17", 2), " 17": unregistered(None, 3),
         "-0": unregistered("0", 4), "S17": unregistered(None, 5), "99": unregistered(None, 6), "0" * 50 + "17": unregistered("17", 7), "": unregistered(None, 11),
     }
+
+
+def test_failed_sends_are_kept_and_the_rest_goes_out(spark, tmp_path):
+    records = spark.createDataFrame([(i, "SpeedSensor", f"line {i}", i % 2) for i in range(10)], "reading_id long, key string, value string, partition int")
+
+    def send(part):
+        if part.first().partition == 1:
+            part.selectExpr("raise_error('no leader')").collect()
+        part.write.parquet(f"{tmp_path}/sent")
+
+    assert kafka.send_or_keep(records, send, f"{tmp_path}/unsent") == 1
+    assert {r.reading_id for r in spark.read.parquet(f"{tmp_path}/sent").collect()} == {0, 2, 4, 6, 8}
+    assert {r.reading_id for r in spark.read.parquet(f"{tmp_path}/unsent").collect()} == {1, 3, 5, 7, 9}
