@@ -9,12 +9,12 @@ its keys.
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import timecols
 from ..session import reliable_checkpoint
@@ -23,6 +23,8 @@ from ..functions.timecols import WINDOW
 POLL_COLUMNS = ["poll_id", "group_id", "member_id", "polled_at", "topic", "partition", "first_offset", "last_offset"]
 #: Offsets whose polls are compared in one task.
 OFFSET_SPAN = 100_000
+#: Poll ids that are worked through in one task.
+POLL_SPAN = 20_000
 
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
@@ -116,35 +118,85 @@ def records_to_resume(records: DataFrame, commits: DataFrame, group: str) -> Dat
 
 # ---------------------------------------------------------------- buffered flushes
 
-_FLUSH_SCHEMA = T.StructType([
-    T.StructField("member_id", T.StringType()),
-    T.StructField("poll_id", T.LongType()),
-    T.StructField("flush_no", T.LongType()),
-])
-
-
-def _assign_flushes(size_us: int):
-    def scan(summary: pd.DataFrame) -> pd.DataFrame:
-        summary = summary.sort_values("poll_id", kind="stable")
-        out_poll, out_flush = [], []
-        flush_no, anchor, high, pending = 1, None, None, []
-        for poll_id, first_us, max_us in zip(summary["poll_id"], summary["first_us"], summary["max_us"]):
-            if anchor is None:
-                anchor, high = int(first_us), int(max_us)
-            else:
-                high = max(high, int(max_us))
-            pending.append(int(poll_id))
-            if high >= anchor + size_us:
-                out_poll.extend(pending)
-                out_flush.extend([flush_no] * len(pending))
-                flush_no, anchor, high, pending = flush_no + 1, None, None, []
-        member = summary["member_id"].iloc[0] if len(summary) else None
-        return pd.DataFrame({"member_id": member, "poll_id": out_poll, "flush_no": out_flush},
-                            columns=["member_id", "poll_id", "flush_no"])
+def _buffer_ends(size_us: int):
+    """What a stretch of polls leaves open, for any buffer that may be open when it begins.
+
+    A buffer is known by ``until``, the event time at which it is flushed.  The first row (``reached`` null) holds for no open
+    buffer, the others for one whose time is up to ``reached``; one with a later time stays open.
+    """
+    def summarise(key: tuple, polls: pd.DataFrame) -> pd.DataFrame:
+        polls = polls.sort_values("poll_id", kind="stable")
+        until, latest = (polls["first_us"] + size_us).tolist(), polls["max_us"].tolist()
+        # From the last poll back: polls behind which none as late is nearer, so the one that flushes a buffer is found by bisection.
+        later, places, left = [], [], [None] * (len(polls) + 1)
+        for i in range(len(polls) - 1, -1, -1):
+            while later and -later[-1] <= latest[i]:
+                later.pop(), places.pop()
+            later.append(-latest[i]), places.append(i)
+            found = bisect.bisect_right(later, -until[i])
+            left[i] = left[places[found - 1] + 1] if found else until[i]
+        rows = [(None, left[0])]
+        # What remains are the polls with a later event time than all before them.
+        for i in reversed(places):
+            if len(rows) > 1 and rows[-1][1] == left[i + 1]:
+                rows.pop()
+            rows.append((latest[i], left[i + 1]))
+        return pd.DataFrame({"member_id": key[0], "stretch": key[1], "step": range(len(rows)),
+                             "reached": pd.array([r[0] for r in rows], "Int64"), "until": pd.array([r[1] for r in rows], "Int64")})
+    return summarise
+
+
+def _open_buffers(key: tuple, ends: pd.DataFrame) -> pd.DataFrame:
+    """The buffer that is open when each stretch of a member's polls begins."""
+    out, stretch, now, new, settled = [], None, None, None, True
+    for row in ends.sort_values(["stretch", "step"]).astype({"reached": "Int64", "until": "Int64"}).itertuples(index=False):
+        until = None if pd.isna(row.until) else row.until
+        if row.stretch != stretch:
+            stretch, now, settled = row.stretch, new, new is None
+            out.append((stretch, now))
+            new = until if settled else now
+        elif not settled and now <= row.reached:
+            new, settled = until, True
+    return pd.DataFrame({"member_id": key[0], "stretch": [o[0] for o in out], "until": pd.array([o[1] for o in out], "Int64")})
+
+
+def _count_flushes(size_us: int):
+    """How many flushes of its stretch came before each poll, and whether it causes one."""
+    def scan(key: tuple, polls: pd.DataFrame) -> pd.DataFrame:
+        polls = polls.sort_values("poll_id", kind="stable")
+        until, flushes, before, causes = polls["until"].astype("Int64").iloc[0], 0, [], []
+        until = None if pd.isna(until) else until
+        for first, latest in zip(polls["first_us"].tolist(), polls["max_us"].tolist()):
+            until = first + size_us if until is None else until
+            before.append(flushes)
+            causes.append(int(latest >= until))
+            if latest >= until:
+                until, flushes = None, flushes + 1
+        return pd.DataFrame({"member_id": key[0], "stretch": key[1], "poll_id": polls["poll_id"].array, "before": before, "causes": causes})
     return scan
 
 
-def flushed_readings(valid: DataFrame, size: str | int = WINDOW) -> DataFrame:
+def poll_flushes(summary: DataFrame, size_us: int, span: int = POLL_SPAN) -> DataFrame:
+    """``member_id``, ``poll_id`` and ``flush_no`` (from 1 on) of every poll whose readings are flushed.
+
+    ``summary`` has the event times of the first-arrived and the latest reading of each poll, as ``first_us`` and ``max_us``.  A consumer works through its polls one by one,
+    but which buffer it has open matters little a few flushes later.  So stretches of ``span`` poll ids are worked out side by side for any open buffer, which leaves a few rows each;
+    going through these in order tells what was open at the start of each stretch, and all stretches are then scanned at once.
+    """
+    keys = ["member_id", "stretch"]
+    polls = summary.withColumn("stretch", F.floor(F.col("poll_id") / span))
+    ends = polls.groupBy(*keys).applyInPandas(_buffer_ends(size_us), "member_id string, stretch long, step int, reached long, until long")
+    opened = ends.groupBy("member_id").applyInPandas(_open_buffers, "member_id string, stretch long, until long")
+    counted = reliable_checkpoint(polls.join(opened, keys).groupBy(*keys).applyInPandas(
+        _count_flushes(size_us), "member_id string, stretch long, poll_id long, before long, causes long"), "poll-flushes")
+    so_far = Window.partitionBy("member_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = counted.groupBy(*keys).agg(F.sum("causes").alias("n")).select(
+        *keys, F.coalesce(F.sum("n").over(so_far), F.lit(0)).alias("earlier"), F.sum("n").over(Window.partitionBy("member_id")).alias("flushes"))
+    # Polls behind the last flush would belong to one that never came.
+    return counted.join(earlier, keys).withColumn("flush_no", F.col("earlier") + F.col("before") + 1).filter("flush_no <= flushes").select("member_id", "poll_id", "flush_no")
+
+
+def flushed_readings(valid: DataFrame, size: str | int = WINDOW, span: int = POLL_SPAN) -> DataFrame:
     """Assign each buffered reading the flush that emitted it.
 
     ``valid`` holds one row per delivered valid reading with ``member_id``,
@@ -153,17 +205,14 @@ def flushed_readings(valid: DataFrame, size: str | int = WINDOW) -> DataFrame:
     least ``size`` past the event time of its first-arrived reading, the buffer
     is flushed and cleared.  Readings of a buffer never flushed are dropped.
 
-    The decision is serial per consumer member, as the consumer itself is, so
-    it runs over a per-poll summary (first-arrived and latest event time, a
-    few numbers per poll) rather than over the readings; the flush numbers are
-    joined back to the readings by (member, poll).
+    The decision runs over a per-poll summary (first-arrived and latest event
+    time) rather than over the readings; the flush numbers are joined back to
+    the readings by (member, poll).
     """
-    size_us = timecols.duration_micros(size)
     # Used twice (summary and join back): materialise once in the checkpoint folder.
     valid = reliable_checkpoint(valid, "buffered-deliveries")
     summary = valid.groupBy("member_id", "poll_id").agg(
         F.unix_micros(F.min_by("ts", F.struct("partition", "offset"))).alias("first_us"),
         F.unix_micros(F.max("ts")).alias("max_us"),
     )
-    flushes = summary.groupBy("member_id").applyInPandas(_assign_flushes(size_us), _FLUSH_SCHEMA)
-    return valid.join(flushes, ["member_id", "poll_id"])
+    return valid.join(poll_flushes(summary, timecols.duration_micros(size), span), ["member_id", "poll_id"])

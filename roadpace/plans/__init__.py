@@ -39,7 +39,9 @@ from .monitor import (
     latest_rolling_average,
     rolling_sensor_average,
     rolling_speed_spread,
+    route_jams,
     speed_change_alerts,
+    speed_forecast,
     traffic_jam_monitor,
 )
 from .reports import (
@@ -114,6 +116,7 @@ __all__ = [
     "rolling_sensor_average",
     "rolling_speed_spread",
     "route_average_by_route",
+    "route_jams",
     "route_report_lines",
     "route_speed_report",
     "route_speed_report_by_route",
@@ -123,6 +126,7 @@ __all__ = [
     "sensor_register_check",
     "skew_check",
     "speed_change_alerts",
+    "speed_forecast",
     "speeds_to_kmh",
     "status_counts_by_sensor",
     "time_bounds",

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -11,6 +12,7 @@ import pytest
 
 from roadpace import plans
 from roadpace.functions.wire import DECIMAL_NUMBER, ISO_INSTANT
+from roadpace.operators import polls as pl
 
 WINDOW_US = 30_000_000
 
@@ -120,3 +122,32 @@ def test_buffered_jobs_match_serial_model(spark, data_dir, folder):
         assert math.isclose(got_sensors[key], value, rel_tol=1e-9)
     for key, value in want_routes.items():
         assert math.isclose(got_routes[key], value, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def serial_flushes(polls, size):
+    out, no, until, pending = [], 1, None, []
+    for poll, first, latest in polls:
+        until = first + size if until is None else until
+        pending.append(poll)
+        if latest >= until:
+            out += [(p, no) for p in pending]
+            no, until, pending = no + 1, None, []
+    return out
+
+
+@pytest.mark.parametrize("span", [1, 7, 50, 10_000])
+def test_flushes_do_not_depend_on_how_polls_are_dealt_out(spark, span):
+    draw = random.Random(span)
+    members = {}
+    for member, late in (("steady", 5), ("late", 400), ("stuck", 0)):
+        polls, now = [], 0
+        for poll in sorted(draw.sample(range(1000), 300)):
+            # "stuck" sends old event times for a long while, so its buffer stays open over many stretches.
+            now += draw.randrange(10) if late or poll > 700 else 0
+            first = now - draw.randrange(late + 1)
+            polls.append((poll, first, first + draw.randrange(20)))
+        members[member] = polls
+    members["never"] = [(5, 0, 10), (900, 0, 29)]
+    summary = spark.createDataFrame([(m, *p) for m, polls in members.items() for p in polls], "member_id string, poll_id long, first_us long, max_us long")
+    found = sorted(map(tuple, pl.poll_flushes(summary, 30, span).collect()))
+    assert found == sorted((m, *f) for m, polls in members.items() for f in serial_flushes(polls, 30))
