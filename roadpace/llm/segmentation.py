@@ -11,9 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +24,6 @@ from roadpace.llm.shingles import mixed
 
 MODEL, SAMPLES = "piece_bpe_32k.model", 2
 SPACE, END = "\N{LOWER ONE EIGHTH BLOCK}", "\0"
-RUN_OF_SPACES = re.compile(f"(?<!{SPACE}){SPACE}")
 ENCODED = "doc_id long, sample int, ids array<int>, log_probability double, inclusion double"
 
 
@@ -106,13 +103,13 @@ class Lattice:
         self.begins.clear()
         self.upto[0], self.places, self.edges, self.first[0] = 1.0, 0, 1, 1
 
-    def add(self, words: set[str]) -> None:
-        """Takes in words; all others may be forgotten to make room."""
-        new = list(words.difference(self.begins))
+    def add(self, words: list[str]) -> None:
+        """Takes in different words; all others may be forgotten to make room."""
+        new = [w for w in words if w not in self.begins]
         room = lambda new: sum(map(len, new)) * 8 < self.MOST_EDGES - max(self.edges, self.places)
         if not room(new):
             self._clear()
-            new = list(words)
+            new = words
             if not room(new):
                 self.MOST_EDGES = 10 * sum(map(len, new))
                 self.__init__(self.pieces)
@@ -205,10 +202,13 @@ def gumbel_below(location: np.ndarray, top: float, u: np.ndarray) -> np.ndarray:
         return location - np.log(np.exp(location - top) - np.log(u))
 
 
-def words_of(text: str) -> list[str]:
-    """A text in the model's spelling, cut before each run of spaces and each line break; no piece goes across one."""
-    text = (SPACE + text).replace(END, "\N{REPLACEMENT CHARACTER}").replace(" ", SPACE)
-    return RUN_OF_SPACES.sub(END + SPACE, text).replace("\n", END + "\n")[1:].split(END)
+def spelled(text: str) -> str:
+    """A text in the model's spelling, with a mark before each run of spaces and each line break; no piece goes across one."""
+    text = (SPACE + text).replace(END, "\N{REPLACEMENT CHARACTER}").replace(" ", SPACE).replace(SPACE, END + SPACE)
+    # The first pass joins spaces by twos, the second one joins these.
+    for _ in range(2):
+        text = text.replace(SPACE + END + SPACE, SPACE + SPACE)
+    return text.replace("\n", END + "\n")[1:]
 
 
 class _Search:
@@ -260,10 +260,14 @@ class _Search:
 
 def sample(lattice: Lattice, texts: list[str], seeds: np.ndarray, k: int) -> Iterator[tuple[int, int, np.ndarray, float, float]]:
     """Up to ``k`` different segmentations of each text: its number, the sample's, ids, log probability and inclusion probability."""
-    cut = [words_of(t) if t else [] for t in texts]
-    lattice.add(set().union(*cut))
-    sizes = np.array([len(c) for c in cut])
-    begins = np.fromiter(map(lattice.begins.__getitem__, chain.from_iterable(cut)), np.int64, sizes.sum())
+    marked = [spelled(t) if t else None for t in texts]
+    cut = pc.split_pattern(pa.array(marked, pa.large_string()), END)
+    words = cut.flatten().dictionary_encode()
+    different, which = words.dictionary.to_pylist(), words.indices.to_numpy()
+    lattice.add(different)
+    begins = np.fromiter(map(lattice.begins.__getitem__, different), np.int64, len(different))[which]
+    characters = np.fromiter(map(len, different), np.int64, len(different))[which]
+    sizes = pc.list_value_length(cut).fill_null(0).to_numpy()
     ends = np.cumsum(sizes)
     order = np.arange(len(begins)) - np.repeat(ends - sizes, sizes)
     searches = {int(i): _Search(mixed(seeds[i : i + 1])) for i in np.flatnonzero(sizes)}
@@ -295,13 +299,11 @@ def sample(lattice: Lattice, texts: list[str], seeds: np.ndarray, k: int) -> Ite
             head = np.append(search.paths[path][0][:step], edge)
             # Words up to this one are settled: each takes as many characters as its pieces have.
             done = int(lattice.pieces.lengths[lattice.piece[head]].sum())
-            own = cut[i]
-            word = 0
-            while done > 0:
-                done, word = done - len(own[word]), word + 1
-            open_at = begins[ends[i] - sizes[i] + word - 1] + len(own[word - 1]) + done
-            more = begins[ends[i] - sizes[i] + word : ends[i]]
-            rest.append(np.append(open_at, more) if done else more)
+            own = slice(ends[i] - sizes[i], ends[i])
+            behind = np.cumsum(characters[own])
+            word = int(np.searchsorted(behind, done))
+            left, more = behind[word] - done, begins[own][word + 1 :]
+            rest.append(np.append(begins[own][word] + characters[own][word] - left, more) if left else more)
             lengths.append(len(rest[-1]))
             moves.append((i, path, step, edge, value))
         if moves:
@@ -317,7 +319,7 @@ def sample(lattice: Lattice, texts: list[str], seeds: np.ndarray, k: int) -> Ite
                 inclusion = -np.expm1(-np.exp(log_p - threshold))
             ids = lattice.spell(edges)
             if (ids == lattice.pieces.missing).any():
-                ids = in_bytes(lattice.pieces, ids, "".join(cut[i]))
+                ids = in_bytes(lattice.pieces, ids, marked[i].replace(END, ""))
             yield i, s, ids, log_p, float(inclusion)
 
 
@@ -354,13 +356,28 @@ def shared_lattice(model: str) -> Lattice:
     return Lattice(Pieces(model))
 
 
-def encode(documents: DataFrame, model: str, k: int = SAMPLES, seed: int = 0) -> DataFrame:
+def spelled_texts(ids: pa.Array, model: str) -> pa.Array:
+    """The text that each list of ids stands for; null for null."""
+    # The pieces of all rows, end to end: a row's text runs from its first piece to its last.
+    flat, begins = ids.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())])
+    pieces = spellings(model).take(flat)
+    ends = np.frombuffer(pieces.buffers()[1], np.int32)[: len(pieces) + 1] if len(pieces) else np.zeros(1, np.int32)
+    spelled = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends[begins].astype(np.int32)), pieces.buffers()[2]])
+    try:
+        texts = spelled.cast(pa.string())
+    except pa.ArrowInvalid:  # bytes that make no character
+        texts = pa.array([x.as_py().decode("utf-8", "replace") for x in spelled], pa.string())
+    texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+    return pc.if_else(ids.is_null(), pa.scalar(None, pa.string()), texts)
+
+
+def encode(documents: DataFrame, model: str, k: int = SAMPLES, seed: int = 0, decoded: bool = False) -> DataFrame:
     """``k`` different segmentations of every text of ``documents`` (``doc_id``, ``text``), or all if there are fewer.
 
     Returns ``doc_id``, ``sample`` from 0 on, ``ids``, the segmentation's ``log_probability``, and ``inclusion``:
     its probability to be among the k drawn, given the threshold that the first one left out
     set.  Draws depend on ``seed``, ``doc_id`` and the text alone.  A null or empty text has one sample
-    without ids.
+    without ids.  If ``decoded``, the ``text`` that the ids spell follows, as :func:`decode` gives it, without handing them to Python again.
     """
     key: Column = F.xxhash64(F.lit(seed), F.col("doc_id"))
 
@@ -373,28 +390,18 @@ def encode(documents: DataFrame, model: str, k: int = SAMPLES, seed: int = 0) ->
                 found += [(i, 0, np.zeros(0, np.int32), 0.0, 1.0) for i, t in enumerate(texts) if not t]
                 rows, numbers, ids, logs, inclusion = zip(*found)
                 ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
-                yield pa.RecordBatch.from_arrays(
-                    [doc_ids.take(pa.array(rows)), pa.array(numbers, pa.int32()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32())), pa.array(logs), pa.array(inclusion)],
-                    ["doc_id", "sample", "ids", "log_probability", "inclusion"])
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
+                columns = {"doc_id": doc_ids.take(pa.array(rows)), "sample": pa.array(numbers, pa.int32()), "ids": ids, "log_probability": pa.array(logs), "inclusion": pa.array(inclusion)}
+                yield pa.RecordBatch.from_pydict(columns | ({"text": spelled_texts(ids, model)} if decoded else {}))
 
-    return in_small_batches(documents.select(F.col("doc_id").cast("long"), "text", key.alias("key"))).mapInArrow(segment, ENCODED)
+    return in_small_batches(documents.select(F.col("doc_id").cast("long"), "text", key.alias("key"))).mapInArrow(segment, ENCODED + (", text string" if decoded else ""))
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` with the ``text`` that its ``ids`` spell; a column of that name is replaced, null ids give null."""
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        # The pieces of all rows, end to end: a row's text runs from its first piece to its last.
-        flat, begins = ids.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())])
-        pieces = spellings(model).take(flat)
-        ends = np.frombuffer(pieces.buffers()[1], np.int32)[: len(pieces) + 1] if len(pieces) else np.zeros(1, np.int32)
-        spelled = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends[begins].astype(np.int32)), pieces.buffers()[2]])
-        try:
-            texts = spelled.cast(pa.string())
-        except pa.ArrowInvalid:  # bytes that make no character
-            texts = pa.array([x.as_py().decode("utf-8", "replace") for x in spelled])
-        texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
-        return pc.if_else(ids.is_null(), pa.scalar(None, pa.string()), texts)
+        return spelled_texts(ids, model)
 
     return encoded.withColumn("text", text("ids"))
 
@@ -402,4 +409,4 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, base: str, model: str | None = None) -> DataFrame:
     """Two different segmentations of every document, with their probabilities and the text that each decodes to."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    return decode(encode(spark.read.parquet(f"{base}/documents.parquet"), model), model)
+    return encode(spark.read.parquet(f"{base}/documents.parquet"), model, decoded=True)
