@@ -8,6 +8,7 @@ part is written again.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 from roadpace.session import run_folder
 
 BREAK = "\r\n"
+#: Compressed records are handed to the writer about so many bytes at a time, and a file takes so many of these pieces.
+PIECE_BYTES, FILE_PIECES = 4 << 20, 8
+#: An archive is unpacked so many bytes at a time.
+READ_BYTES = 16 << 10
 RECORD = "page_id long, uri string, date string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
 
@@ -46,8 +51,53 @@ def resolve_revisits(captures: DataFrame, smallest_payload: int = 0) -> DataFram
         "record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"))
 
 
+def compressed(record: bytes) -> bytes:
+    """A gzip member that ends with a zero byte.
+
+    Its last four bytes say how long the record is, so only one of 16 MB or more can end otherwise; an empty member follows that one.
+    """
+    def member(data: bytes) -> bytes:
+        packer = zlib.compressobj(wbits=31)
+        return packer.compress(data) + packer.flush()
+
+    packed = member(record)
+    return packed if packed.endswith(b"\0") else packed + member(b"")
+
+
+def unpacked(archive: bytes) -> Iterator[bytes]:
+    """What each gzip member of an archive holds."""
+    archive, at = memoryview(archive), 0
+    while at < len(archive):
+        unpacker, parts = zlib.decompressobj(wbits=31), []
+        while not unpacker.eof:
+            given = archive[at : at + READ_BYTES]
+            if not given:
+                raise EOFError("the archive ends within a record")
+            parts.append(unpacker.decompress(given))
+            at += len(given) - len(unpacker.unused_data)
+        yield b"".join(parts)
+
+
+def pack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compresses each record by itself and joins them to pieces, leaving out each piece's last byte, a zero."""
+    held, size = [], 0
+    piece = lambda: pa.RecordBatch.from_pydict({"piece": pa.array([b"".join(held)[:-1]], pa.binary())})
+    for batch in batches:
+        for record in batch.column(0):
+            held.append(compressed(record.as_py()))
+            size += len(held[-1])
+            if size >= PIECE_BYTES:
+                yield piece()
+                held, size = [], 0
+    if held:
+        yield piece()
+
+
 def write_archives(records: DataFrame, path: str, date: Column | None = None) -> None:
-    """Writes resolved captures as gzipped WARC 1.1 files into the new folder ``path``.
+    """Writes resolved captures as WARC 1.1 files into the new folder ``path``.
+
+    Each record is a gzip member of its own, so readers can start at any of them.  A file
+    ends at about 32 MB, or later if its records are larger than a piece.
 
     ``uri`` is the captured address; white space and control characters in it are
     dropped, as they would end the header, and a null address leaves the header
@@ -72,41 +122,35 @@ def write_archives(records: DataFrame, path: str, date: Column | None = None) ->
         F.concat(F.lit("Content-Length: "), (F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("payload_bytes"))).cast("string")),
     )
     body = F.when(revisit, F.lit("")).otherwise(F.col("payload").cast("string"))
-    # The writer ends each row with one line break; a record ends with two.
-    (records.select(F.concat(header, F.lit(BREAK * 2), http, body, F.lit(BREAK)).alias("value"))
-     .write.option("lineSep", BREAK).option("compression", "gzip").text(path))
+    packed = records.select(F.concat(header, F.lit(BREAK * 2), http, body, F.lit(BREAK * 2)).cast("binary").alias("record")).mapInArrow(pack_records, "piece binary")
+    # The writer puts back the zero byte that each piece ends with.
+    packed.select(F.col("piece").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", FILE_PIECES).text(path)
 
 
-def parse_records(archive: bytes) -> Iterator[dict]:
-    """The records of an unpacked archive, each cut by its own Content-Length."""
-    at = 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        fields = dict(line.split(": ", 1) for line in archive[at:end].decode().split(BREAK)[1:])
-        block = archive[end + 4 : end + 4 + int(fields["Content-Length"])]
-        http, _, payload = block.partition(b"\r\n\r\n")
-        page = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
-        yield {
-            "page_id": page("WARC-Record-ID"), "uri": fields.get("WARC-Target-URI"), "date": fields["WARC-Date"],
-            "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"), "record_type": fields["WARC-Type"],
-            "refers_to": page("WARC-Refers-To"), "payload": payload if fields["WARC-Type"] == "response" else None,
-        }
-        at = end + 4 + len(block) + 4
+def parse_record(record: bytes) -> dict:
+    """The header fields and the payload of one record."""
+    end = record.index(b"\r\n\r\n")
+    fields = dict(line.split(": ", 1) for line in record[:end].decode().split(BREAK)[1:])
+    http, _, payload = record[end + 4 : end + 4 + int(fields["Content-Length"])].partition(b"\r\n\r\n")
+    page = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
+    return {
+        "page_id": page("WARC-Record-ID"), "uri": fields.get("WARC-Target-URI"), "date": fields["WARC-Date"],
+        "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
+        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"), "record_type": fields["WARC-Type"],
+        "refers_to": page("WARC-Refers-To"), "payload": payload if fields["WARC-Type"] == "response" else None,
+    }
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """One row per record of the gzipped archives in ``path``; ``payload`` is null for revisits, and for all if not wanted."""
+    """One row per record of the archives in ``path``; ``payload`` is null for revisits, and for all if not wanted."""
     names = [f.split()[0] for f in RECORD.split(", ")]
     schema = pa.schema([(n, {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[f.split()[1]]) for n, f in zip(names, RECORD.split(", "))])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import gzip
-
         for batch in batches:
             for archive in batch.column(0):
                 rows, held = [], 0
-                for record in parse_records(gzip.decompress(archive.as_py())):
+                for record in map(parse_record, filter(None, unpacked(archive.as_py()))):
                     held += len(record["payload"] or b"")
                     rows.append(record if payloads else record | {"payload": None})
                     if len(rows) == 5000 or held > 16 << 20:

@@ -174,3 +174,27 @@ def test_captures_may_already_tell_what_they_refer_to(spark):
     captures = spark.createDataFrame([(1, "a", 9, "x"), (2, "a", None, None)], "page_id long, payload string, refers_to long, record_type string")
     found = warc.resolve_revisits(captures).collect()
     assert {r.page_id: (r.record_type, r.refers_to) for r in found} == {1: ("response", None), 2: ("revisit", 1)}
+
+
+def test_each_archived_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    import base64
+    import gzip
+    import hashlib
+
+    # Made-up pages: one is so long that its member doesn't end with a zero byte.
+    texts = {1: "a" * (17 << 20), 2: "", 3: "x\r\n\r\ny\0", 4: "x\r\n\r\ny\0", 5: None}
+    pages = spark.createDataFrame([(i, "http://a.example/", t) for i, t in texts.items()], "page_id long, uri string, payload string").coalesce(1)
+    path = tmp_path / "members"
+    warc.write_archives(warc.resolve_revisits(pages), str(path))
+    records = [r for f in sorted(path.glob("part-*")) for r in warc.unpacked(f.read_bytes()) if r]
+    assert len(records) == 5 and all(r.startswith(b"WARC/1.1\r\n") and r.endswith(b"\r\n\r\n") for r in records)
+    assert b"".join(gzip.decompress(f.read_bytes()) for f in sorted(path.glob("part-*"))) == b"".join(records)
+    for r in warc.read_archives(spark, str(path)).collect():
+        text = (texts[r.page_id] or "").encode()
+        assert r.payload_digest == base64.b32encode(hashlib.sha1(text).digest()).decode() and r.payload_bytes == len(text)
+        assert (r.record_type, r.refers_to) == {4: ("revisit", 3), 5: ("revisit", 2)}.get(r.page_id, ("response", None))
+
+
+def test_archives_of_no_pages(spark, tmp_path):
+    warc.write_archives(warc.resolve_revisits(spark.createDataFrame([], "page_id long, uri string, payload string")), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
