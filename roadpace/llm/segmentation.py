@@ -54,19 +54,30 @@ class Pieces:
         for piece, i in pieces:
             self.lengths[i] = len(piece)
         self.longest = int(self.lengths.max())
-        hashes, ids = zip(*sorted((self.hash(piece), i) for piece, i in pieces + spelled))
+        hashed = [(self.hashes_of(piece), i) for piece, i in pieces + spelled]
+        hashes, ids = zip(*sorted((h[-1], i) for h, i in hashed))
         self.hashes, self.ids = np.array(hashes, np.uint64), np.array(ids)
+        # Where hashes with the same first 20 bits begin, and how many there are at most.
+        bits = (self.hashes >> np.uint64(44)).astype(np.int64)
         self.marked = np.zeros(1 << 20, bool)
-        self.marked[self.hashes >> np.uint64(44)] = True
+        self.marked[bits] = True
+        self.begins = np.searchsorted(bits, np.arange(1 << 20)).astype(np.uint16 if size < 1 << 16 else np.uint32)
+        self.alike = int(np.bincount(bits).max())
+        # Beginnings of longer pieces, by the same bits: behind any other text no piece needs to be looked for.
+        self.goes_on = np.zeros(1 << 20, bool)
+        self.goes_on[[start >> 44 for h, _ in hashed for start in h[:-1]]] = True
         self.weights = np.append(1.0 / (np.arange(size) + 1.0), 1.0 / size**2)
         self.weights[self.bytes] = 1.0 / size**2
 
     @staticmethod
-    def hash(piece: str) -> int:
-        h = np.zeros(1, np.uint64)
+    def hashes_of(piece: str) -> list[int]:
+        """What :meth:`step` gives after each character of a piece."""
+        h, out = 0, []
         for c in piece:
-            h = Pieces.step(h, np.array([ord(c)], np.uint32))
-        return int(h[0])
+            h = (h + ord(c) + 1) * 0x9E3779B97F4A7C15 % 2**64
+            h ^= h >> 29
+            out.append(h)
+        return out
 
     @staticmethod
     def step(h: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -77,9 +88,13 @@ class Pieces:
         """The piece of each hash, or ``missing``."""
         out = np.full(len(hashes), self.missing)
         maybe = np.flatnonzero(self.marked[hashes >> np.uint64(44)])
-        place = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
-        found = self.hashes[place] == hashes[maybe]
-        out[maybe[found]] = self.ids[place[found]]
+        wanted = hashes[maybe]
+        place = self.begins[wanted >> np.uint64(44)].astype(np.int64)
+        for _ in range(self.alike):
+            found = self.hashes[place] == wanted
+            out[maybe[found]] = self.ids[place[found]]
+            others = np.flatnonzero(~found)
+            maybe, wanted, place = maybe[others], wanted[others], np.minimum(place[others] + 1, len(self.hashes) - 1)
         return out
 
 
@@ -125,7 +140,7 @@ class Lattice:
         places, pieces = [], []
         for k in range(self.pieces.longest):
             if k:
-                inside = left[at] > k
+                inside = (left[at] > k) & self.pieces.goes_on[h >> np.uint64(44)]
                 at, h = at[inside], h[inside]
             h = Pieces.step(h, codes[at + k])
             found = self.pieces.find(h)
