@@ -29,7 +29,8 @@ def delivery_delay(records: DataFrame, polls: DataFrame) -> DataFrame:
     readings = rd.keep_where(stamped, F.col("ts").isNotNull(), ["topic", "partition", "offset", "timestamp", "ts"])
     polls = pl.distinct_polls(polls)
     received = pl.delivered_offsets(polls).groupBy(*OFFSET).agg(F.min("polled_at").alias("received_at"))
-    expected = readings.join(polls.select(*GROUP_PARTITION).distinct(), ["topic", "partition"]).join(received, OFFSET, "left")
+    # Partitions are few, offsets are many: Spark takes the latter for as small as the table of polls, but they are never gathered for a broadcast.
+    expected = readings.join(F.broadcast(polls.select(*GROUP_PARTITION).distinct()), ["topic", "partition"]).join(received.hint("merge"), OFFSET, "left")
     seconds = lambda later, earlier: F.when(F.col("received_at").isNotNull(), (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6)
     return expected.select(
         *GROUP_PARTITION, timecols.floor_to(F.col("timestamp"), 60_000_000).alias("minute"), "received_at",
