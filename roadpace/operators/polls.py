@@ -2,9 +2,8 @@
 event-time consumer's buffered flushes.
 
 A poll log row says "poll P of member M returned offsets first..last of one
-partition".  Deliveries are those ranges expanded to offsets and joined to the
-records on (topic, partition, offset), a plain equi-join Spark partitions on
-its keys.
+partition".  Deliveries are the records in those ranges: ranges are cut at every
+``OFFSET_BLOCK`` offsets, and each block of records is joined to the few ranges in it.
 """
 
 from __future__ import annotations
@@ -21,6 +20,8 @@ from ..session import reliable_checkpoint
 from ..functions.timecols import WINDOW
 
 POLL_COLUMNS = ["poll_id", "group_id", "member_id", "polled_at", "topic", "partition", "first_offset", "last_offset"]
+#: Offsets whose records are each compared with all polls that reach into them.
+OFFSET_BLOCK = 64
 #: Offsets whose polls are compared in one task.
 OFFSET_SPAN = 100_000
 #: Poll ids that are worked through in one task.
@@ -42,10 +43,25 @@ def delivered_offsets(polls: DataFrame) -> DataFrame:
     )
 
 
+def by_offset_block(records: DataFrame) -> DataFrame:
+    """``records`` with their ``offset_block``, and the records of a block in one partition.
+
+    Removing copies and joining the polls then need no further shuffle.
+    """
+    return records.withColumn("offset_block", F.floor(F.col("offset") / OFFSET_BLOCK)).repartition("topic", "partition", "offset_block")
+
+
 def deliveries(polls: DataFrame, records: DataFrame, record_cols: Sequence[str] = ("value",)) -> DataFrame:
-    """Delivered offsets joined to the (distinct) records they carry."""
-    recs = records.select("topic", "partition", "offset", *record_cols)
-    return delivered_offsets(polls).join(recs, ["topic", "partition", "offset"])
+    """One row per (poll, offset) with the (distinct) record that the poll returned.
+
+    ``records`` come from :func:`by_offset_block`.
+    """
+    recs = records.select("topic", "partition", "offset_block", "offset", *record_cols)
+    blocks = F.sequence(F.floor(F.col("first_offset") / OFFSET_BLOCK), F.floor(F.col("last_offset") / OFFSET_BLOCK))
+    cut = polls.filter("first_offset <= last_offset").withColumn("offset_block", F.explode(blocks))
+    # Spark takes the ranges for as small as the table of polls; they are never gathered for a broadcast.
+    met = recs.join(cut.hint("merge"), ["topic", "partition", "offset_block"])
+    return met.filter(F.col("offset").between(F.col("first_offset"), F.col("last_offset"))).drop("offset_block", "first_offset", "last_offset")
 
 
 def overlapping_ranges(polls: DataFrame, span: int = OFFSET_SPAN) -> DataFrame:

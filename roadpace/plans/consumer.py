@@ -32,6 +32,12 @@ def _polls(spark: SparkSession, base: str, group: str | None = None) -> DataFram
     return pl.distinct_polls(polls)
 
 
+def _deliveries(spark: SparkSession, base: str, group: str) -> DataFrame:
+    """The values that the group's polls returned."""
+    recs = tables.read_table(spark, base, "sensor_records").select(*tables.RECORD_KEY, "value")
+    return pl.deliveries(_polls(spark, base, group), tables.distinct_records(pl.by_offset_block(recs)))
+
+
 def repolled_offsets(spark: SparkSession, base: str) -> DataFrame:
     """Offsets each group received in two or more polls."""
     common.open_tables(spark)
@@ -103,9 +109,7 @@ def realtime_poll_average(spark: SparkSession, base: str, group: str = REALTIME_
     record that cannot be split into id and numeric speeds is left out.
     """
     common.open_tables(spark)
-    recs = common.records(spark, base, columns=["topic", "partition", "offset", "value"])
-    delivered = pl.deliveries(_polls(spark, base, group), recs)
-    samples = delivered.select("poll_id", "polled_at", *raw_speeds(F.col("value")))
+    samples = _deliveries(spark, base, group).select("poll_id", "polled_at", *raw_speeds(F.col("value")))
     return samples.groupBy("poll_id", "sensor_id").agg(
         F.min("polled_at").alias("polled_at"), F.avg("speed").alias("avg_speed"), F.count("*").alias("n_speeds")
     ).select("poll_id", "polled_at", "sensor_id", "avg_speed", "n_speeds")
@@ -125,9 +129,7 @@ def raw_speeds(value):
 def _buffered(spark: SparkSession, base: str) -> DataFrame:
     """Valid readings as the event-time consumer buffers them, tagged with the
     flush that emitted them."""
-    recs = common.records(spark, base, columns=["topic", "partition", "offset", "value"])
-    delivered = pl.deliveries(_polls(spark, base, EVENT_GROUP), recs)
-    parsed = rd.parse_wire(delivered)
+    parsed = rd.parse_wire(_deliveries(spark, base, EVENT_GROUP))
     valid = rd.keep_where(parsed, F.col("status") == wire.STATUS_OK,
                           ["member_id", "poll_id", "partition", "offset", "ts", "sensor_id", "speeds"])
     return pl.flushed_readings(valid)
