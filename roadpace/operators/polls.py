@@ -24,6 +24,8 @@ POLL_COLUMNS = ["poll_id", "group_id", "member_id", "polled_at", "topic", "parti
 OFFSET_BLOCK = 64
 #: Offsets whose polls are compared in one task.
 OFFSET_SPAN = 100_000
+#: Poll ids whose readings are each compared with all flushes that reach into them.
+POLL_BLOCK = 1_000
 #: Poll ids that are worked through in one task.
 POLL_SPAN = 20_000
 
@@ -176,8 +178,8 @@ def _open_buffers(key: tuple, ends: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"member_id": key[0], "stretch": [o[0] for o in out], "until": pd.array([o[1] for o in out], "Int64")})
 
 
-def _count_flushes(size_us: int):
-    """How many flushes of its stretch came before each poll, and whether it causes one."""
+def _count_flushes(size_us: int, kept: Sequence[str]):
+    """How many flushes of its stretch came before each poll, and whether it causes one; the columns ``kept`` stay."""
     def scan(key: tuple, polls: pd.DataFrame) -> pd.DataFrame:
         polls = polls.sort_values("poll_id", kind="stable")
         until, flushes, before, causes = polls["until"].astype("Int64").iloc[0], 0, [], []
@@ -188,12 +190,13 @@ def _count_flushes(size_us: int):
             causes.append(int(latest >= until))
             if latest >= until:
                 until, flushes = None, flushes + 1
-        return pd.DataFrame({"member_id": key[0], "stretch": key[1], "poll_id": polls["poll_id"].array, "before": before, "causes": causes})
+        return pd.DataFrame({"member_id": key[0], "stretch": key[1], "poll_id": polls["poll_id"].array, "before": before, "causes": causes,
+                             **{c: polls[c].array for c in kept}})
     return scan
 
 
-def poll_flushes(summary: DataFrame, size_us: int, span: int = POLL_SPAN) -> DataFrame:
-    """``member_id``, ``poll_id`` and ``flush_no`` (from 1 on) of every poll whose readings are flushed.
+def poll_flushes(summary: DataFrame, size_us: int, span: int = POLL_SPAN, kept: Sequence[str] = ()) -> DataFrame:
+    """``member_id``, ``poll_id`` and ``flush_no`` (from 1 on) of every poll whose readings are flushed, and its columns ``kept`` (long).
 
     ``summary`` has the event times of the first-arrived and the latest reading of each poll, as ``first_us`` and ``max_us``.  A consumer works through its polls one by one,
     but which buffer it has open matters little a few flushes later.  So stretches of ``span`` poll ids are worked out side by side for any open buffer, which leaves a few rows each;
@@ -204,31 +207,40 @@ def poll_flushes(summary: DataFrame, size_us: int, span: int = POLL_SPAN) -> Dat
     ends = polls.groupBy(*keys).applyInPandas(_buffer_ends(size_us), "member_id string, stretch long, step int, reached long, until long")
     opened = ends.groupBy("member_id").applyInPandas(_open_buffers, "member_id string, stretch long, until long")
     counted = reliable_checkpoint(polls.join(opened, keys).groupBy(*keys).applyInPandas(
-        _count_flushes(size_us), "member_id string, stretch long, poll_id long, before long, causes long"), "poll-flushes")
+        _count_flushes(size_us, kept), "member_id string, stretch long, poll_id long, before long, causes long" + "".join(f", {c} long" for c in kept)), "poll-flushes")
     so_far = Window.partitionBy("member_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     earlier = counted.groupBy(*keys).agg(F.sum("causes").alias("n")).select(
         *keys, F.coalesce(F.sum("n").over(so_far), F.lit(0)).alias("earlier"), F.sum("n").over(Window.partitionBy("member_id")).alias("flushes"))
     # Polls behind the last flush would belong to one that never came.
-    return counted.join(earlier, keys).withColumn("flush_no", F.col("earlier") + F.col("before") + 1).filter("flush_no <= flushes").select("member_id", "poll_id", "flush_no")
+    return counted.join(earlier, keys).withColumn("flush_no", F.col("earlier") + F.col("before") + 1).filter("flush_no <= flushes").select("member_id", "poll_id", "flush_no", *kept)
 
 
-def flushed_readings(valid: DataFrame, size: str | int = WINDOW, span: int = POLL_SPAN) -> DataFrame:
-    """Assign each buffered reading the flush that emitted it.
+def flushed_polls(valid: DataFrame, size: str | int = WINDOW, span: int = POLL_SPAN) -> DataFrame:
+    """The flush that emitted each poll's readings, with their earliest and latest event time as ``t0`` and ``t1``.
 
     ``valid`` holds one row per delivered valid reading with ``member_id``,
     ``poll_id``, ``partition``, ``offset`` and ``ts``.  A poll's valid readings
     join the buffer; after the poll, once the buffer's latest event time is at
     least ``size`` past the event time of its first-arrived reading, the buffer
-    is flushed and cleared.  Readings of a buffer never flushed are dropped.
-
-    The decision runs over a per-poll summary (first-arrived and latest event
-    time) rather than over the readings; the flush numbers are joined back to
-    the readings by (member, poll).
+    is flushed and cleared.  Polls of a buffer never flushed are left out.
     """
-    # Used twice (summary and join back): materialise once in the checkpoint folder.
-    valid = reliable_checkpoint(valid, "buffered-deliveries")
-    summary = valid.groupBy("member_id", "poll_id").agg(
+    summary = reliable_checkpoint(valid.groupBy("member_id", "poll_id").agg(
         F.unix_micros(F.min_by("ts", F.struct("partition", "offset"))).alias("first_us"),
+        F.unix_micros(F.min("ts")).alias("min_us"),
         F.unix_micros(F.max("ts")).alias("max_us"),
-    )
-    return valid.join(poll_flushes(summary, timecols.duration_micros(size), span), ["member_id", "poll_id"])
+    ), "polls-with-readings")
+    flushed = poll_flushes(summary, timecols.duration_micros(size), span, ["min_us", "max_us"])
+    return flushed.select("member_id", "poll_id", "flush_no", F.timestamp_micros("min_us").alias("t0"), F.timestamp_micros("max_us").alias("t1"))
+
+
+def flushed_readings(valid: DataFrame, polls: DataFrame, bounds: DataFrame) -> DataFrame:
+    """``valid`` readings with the flush that emitted them and its ``bounds``; those never flushed are dropped.
+
+    A flush empties the buffer of consecutive polls, so its first and last one in each
+    block of poll ids stand for all of ``polls``, and a reading meets only the few flushes of its block.
+    """
+    block = F.floor(F.col("poll_id") / POLL_BLOCK).alias("poll_block")
+    runs = polls.groupBy("member_id", "flush_no", block).agg(F.min("poll_id").alias("first_poll"), F.max("poll_id").alias("last_poll"))
+    runs = reliable_checkpoint(runs.join(bounds, ["member_id", "flush_no"]), "flushed-polls")
+    met = valid.withColumn("poll_block", block).join(runs, ["member_id", "poll_block"])
+    return met.filter(F.col("poll_id").between(F.col("first_poll"), F.col("last_poll"))).drop("poll_block", "first_poll", "last_poll")

@@ -127,22 +127,24 @@ def raw_speeds(value):
 
 
 def _buffered(spark: SparkSession, base: str) -> DataFrame:
-    """Valid readings as the event-time consumer buffers them, tagged with the
-    flush that emitted them."""
+    """Valid readings as the event-time consumer buffers them."""
     parsed = rd.parse_wire(_deliveries(spark, base, EVENT_GROUP))
     valid = rd.keep_where(parsed, F.col("status") == wire.STATUS_OK,
                           ["member_id", "poll_id", "partition", "offset", "ts", "sensor_id", "speeds"])
-    return pl.flushed_readings(valid)
+    # Used twice, to find the flushes and to average: materialise once in the checkpoint folder.
+    return reliable_checkpoint(valid, "buffered-deliveries")
 
 
 def _flush_averages(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    buffered = _buffered(spark, base)
-    samples = rd.explode_speeds(buffered.select("member_id", "flush_no", "ts", "sensor_id", "speeds"),
-                                ["member_id", "flush_no", "ts", "sensor_id"])
-    samples = samples.withColumn("speed", rd.to_kmh(F.col("speed")))
     keys = ["member_id", "flush_no"]
-    bounds = win.time_bounds(samples, by=keys)
-    return win.anchored_average(samples, bounds, by=keys), bounds
+    valid = _buffered(spark, base)
+    polls = pl.flushed_polls(valid)
+    bounds = reliable_checkpoint(win.time_bounds(polls, by=keys, ts="t0", latest="t1"), "flush-bounds")
+    kept = [*keys, "t0", "t1", "ts", "sensor_id"]
+    flushed = pl.flushed_readings(valid.select("member_id", "poll_id", "ts", "sensor_id", "speeds"), polls, bounds)
+    samples = rd.explode_speeds(flushed.select(*kept, "speeds"), kept)
+    samples = samples.withColumn("speed", rd.to_kmh(F.col("speed")))
+    return win.anchored_average(samples, None, by=keys), bounds
 
 
 def buffered_average(spark: SparkSession, base: str) -> DataFrame:

@@ -151,3 +151,36 @@ def test_flushes_do_not_depend_on_how_polls_are_dealt_out(spark, span):
     summary = spark.createDataFrame([(m, *p) for m, polls in members.items() for p in polls], "member_id string, poll_id long, first_us long, max_us long")
     found = sorted(map(tuple, pl.poll_flushes(summary, 30, span).collect()))
     assert found == sorted((m, *f) for m, polls in members.items() for f in serial_flushes(polls, 30))
+
+
+def _made_feed(spark, path):
+    """A made-up feed of one reading a second, polled three at a time under ids that are far apart."""
+    records = spark.range(600).selectExpr(
+        "'t' AS topic", "0 AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp", "'k' AS key",
+        "date_format(timestamp_seconds(id), \"yyyy-MM-dd'T'HH:mm:ss'Z'\") || ';s' || (id % 2) || ';' || (1 + id % 7) AS value")
+    records.write.parquet(f"{path}/sensor_records.parquet")
+    spark.range(200).selectExpr(
+        "id * 701 AS poll_id", "'jam-monitor' AS group_id", "'m' AS member_id", "timestamp_seconds(3 * id) AS polled_at", "'t' AS topic", "0 AS partition",
+        "3 * id AS first_offset", "3 * id + 2 AS last_offset").write.parquet(f"{path}/consumer_polls.parquet")
+    return str(path)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_readings_are_shuffled_once_to_find_their_flush(spark, tmp_path, no_broadcasts):
+    base = _made_feed(spark, tmp_path)
+    found = plans.buffered_average(spark, base)
+    # The readings, the flushes, and the sums of each task.
+    assert _shuffles(found) == 3
+    want, _ = model(base)
+    assert {(r.member_id, r.flush_no, _us(r.window_start), r.sensor_id): round(r.avg_speed, 9) for r in found.collect()} == {k: round(v, 9) for k, v in want.items()}
