@@ -184,3 +184,11 @@ def test_readings_are_shuffled_once_to_find_their_flush(spark, tmp_path, no_broa
     assert _shuffles(found) == 3
     want, _ = model(base)
     assert {(r.member_id, r.flush_no, _us(r.window_start), r.sensor_id): round(r.avg_speed, 9) for r in found.collect()} == {k: round(v, 9) for k, v in want.items()}
+
+
+def test_route_report_shuffles_no_more_than_one_row_a_window_on_top(spark, tmp_path, no_broadcasts):
+    base = _made_feed(spark, tmp_path)
+    found = plans.replay_route_report(spark, base)
+    assert _shuffles(found) <= _shuffles(plans.buffered_average(spark, base)) + 2
+    _, want = model(base)
+    assert {(r.member_id, r.flush_no, _us(r.window_start)): round(r.route_avg, 9) for r in found.collect()} == {k: round(v, 9) for k, v in want.items()}
