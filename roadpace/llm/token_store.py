@@ -30,7 +30,7 @@ from roadpace.session import reliable_checkpoint, run_folder
 MAGIC = b"TOKIDS1\0"
 TOKENIZER = "byte_bpe_50k.json"
 #: Ids after which a file ends with the document at hand; distinct words whose ids a worker remembers; characters encoded at once.
-FILE_IDS, REMEMBERED, AT_ONCE = 8 << 20, 1_200_000, 1 << 20
+FILE_IDS, REMEMBERED, AT_ONCE = 8 << 20, 1_200_000, 4 << 20
 
 
 class EliasFano:
