@@ -56,11 +56,12 @@ def by_offset_block(records: DataFrame) -> DataFrame:
 def deliveries(polls: DataFrame, records: DataFrame, record_cols: Sequence[str] = ("value",)) -> DataFrame:
     """One row per (poll, offset) with the (distinct) record that the poll returned.
 
-    ``records`` come from :func:`by_offset_block`.
+    ``records`` come from :func:`by_offset_block`.  Copies among ``polls`` are removed where their ranges meet the records, without a shuffle of their own.
     """
     recs = records.select("topic", "partition", "offset_block", "offset", *record_cols)
     blocks = F.sequence(F.floor(F.col("first_offset") / OFFSET_BLOCK), F.floor(F.col("last_offset") / OFFSET_BLOCK))
-    cut = polls.filter("first_offset <= last_offset").withColumn("offset_block", F.explode(blocks))
+    cut = polls.select(*POLL_COLUMNS).filter("first_offset <= last_offset").withColumn("offset_block", F.explode(blocks))
+    cut = cut.repartition("topic", "partition", "offset_block").distinct()
     # Spark takes the ranges for as small as the table of polls; they are never gathered for a broadcast.
     met = recs.join(cut.hint("merge"), ["topic", "partition", "offset_block"])
     return met.filter(F.col("offset").between(F.col("first_offset"), F.col("last_offset"))).drop("offset_block", "first_offset", "last_offset")

@@ -35,7 +35,8 @@ def _polls(spark: SparkSession, base: str, group: str | None = None) -> DataFram
 def _deliveries(spark: SparkSession, base: str, group: str) -> DataFrame:
     """The values that the group's polls returned."""
     recs = tables.read_table(spark, base, "sensor_records").select(*tables.RECORD_KEY, "value")
-    return pl.deliveries(_polls(spark, base, group), tables.distinct_records(pl.by_offset_block(recs)))
+    polls = tables.read_table(spark, base, "consumer_polls").filter(F.col("group_id") == group)
+    return pl.deliveries(polls, tables.distinct_records(pl.by_offset_block(recs)))
 
 
 def repolled_offsets(spark: SparkSession, base: str) -> DataFrame:
@@ -131,6 +132,8 @@ def _buffered(spark: SparkSession, base: str) -> DataFrame:
     parsed = rd.parse_wire(_deliveries(spark, base, EVENT_GROUP))
     valid = rd.keep_where(parsed, F.col("status") == wire.STATUS_OK,
                           ["member_id", "poll_id", "partition", "offset", "ts", "sensor_id", "speeds"])
+    # A mean needs no more of a reading than the sum and number of its speeds, which take less room than the list.
+    valid = valid.withColumns({"total": F.aggregate("speeds", F.lit(0.0), lambda total, v: total + rd.to_kmh(v)), "n": F.size("speeds")}).drop("speeds")
     # Used twice, to find the flushes and to average: materialise once in the checkpoint folder.
     return reliable_checkpoint(valid, "buffered-deliveries")
 
@@ -140,11 +143,10 @@ def _flush_averages(spark: SparkSession, base: str) -> tuple[DataFrame, DataFram
     valid = _buffered(spark, base)
     polls = pl.flushed_polls(valid)
     bounds = reliable_checkpoint(win.time_bounds(polls, by=keys, ts="t0", latest="t1"), "flush-bounds")
-    kept = [*keys, "t0", "t1", "ts", "sensor_id"]
-    flushed = pl.flushed_readings(valid.select("member_id", "poll_id", "ts", "sensor_id", "speeds"), polls, bounds)
-    samples = rd.explode_speeds(flushed.select(*kept, "speeds"), kept)
-    samples = samples.withColumn("speed", rd.to_kmh(F.col("speed")))
-    return win.anchored_average(samples, None, by=keys), bounds
+    flushed = pl.flushed_readings(valid.select("member_id", "poll_id", "ts", "sensor_id", "total", "n"), polls, bounds)
+    averages = win.anchored_samples(flushed, None, by=keys).groupBy(*keys, "k", "window_start", "sensor_id").agg(
+        (F.sum("total") / F.sum("n")).alias("avg_speed"))
+    return averages, bounds
 
 
 def buffered_average(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from roadpace import plans
 from roadpace.functions.wire import DECIMAL_NUMBER, ISO_INSTANT
 from roadpace.operators import polls as pl
+from roadpace.plans import consumer
 
 WINDOW_US = 30_000_000
 
@@ -192,3 +193,10 @@ def test_route_report_shuffles_no_more_than_one_row_a_window_on_top(spark, tmp_p
     assert _shuffles(found) <= _shuffles(plans.buffered_average(spark, base)) + 2
     _, want = model(base)
     assert {(r.member_id, r.flush_no, _us(r.window_start)): round(r.route_avg, 9) for r in found.collect()} == {k: round(v, 9) for k, v in want.items()}
+
+
+def test_polls_and_lists_of_speeds_are_not_shuffled_on_their_own(spark, tmp_path, no_broadcasts):
+    base = _made_feed(spark, tmp_path)
+    # The records and the polls' ranges that meet them.
+    assert _shuffles(consumer._deliveries(spark, base, consumer.EVENT_GROUP)) == 2
+    assert "speeds" not in plans.replay_route_report(spark, base)._jdf.queryExecution().executedPlan().toString()
