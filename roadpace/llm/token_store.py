@@ -15,6 +15,7 @@ ids; a line feed.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -30,7 +31,7 @@ from roadpace.session import reliable_checkpoint, run_folder
 MAGIC = b"TOKIDS1\0"
 TOKENIZER = "byte_bpe_50k.json"
 #: Ids after which a file ends with the document at hand; distinct words whose ids a worker remembers; characters encoded at once.
-FILE_IDS, REMEMBERED, AT_ONCE = 8 << 20, 1_200_000, 4 << 20
+FILE_IDS, REMEMBERED, AT_ONCE = 8 << 20, 400_000, 4 << 20
 
 
 class EliasFano:
@@ -116,7 +117,7 @@ class TokenFile:
         return self.ids[self.ends.select(i - 1) if i else 0 : self.ends.select(i)]
 
 
-#: White space that stays part of a word, and a mark for the first word of a text, which no text cut into words holds.
+#: White space that stays part of a word, and a mark for words without a space before them, which no text cut into words holds.
 BREAKS, FIRST = "\t\n\x0b\x0c\r", "\x1c"
 
 
@@ -124,9 +125,10 @@ class Encoder:
     """Ids of whole texts, put together from the ids of their words.
 
     A byte-level tokenizer never joins characters across the start of a run of white
-    space, so the ids of a text are those of its words with the space before each.
-    Ids of frequent words are remembered.  Texts in which white space follows white space, or
-    with white space beyond ASCII, are encoded whole.
+    space, nor a letter and a mark behind it, so the ids of a text are those of its words with the space before each,
+    full stops and commas at their ends apart.
+    Ids of words are remembered in Arrow arrays; when these are full, words that were met only once go.  Texts in which white space
+    follows white space, or with white space beyond ASCII, are encoded whole.
     """
 
     UNEVEN = "[ \t-\r][ \t-\r]|[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|<[|]"
@@ -135,31 +137,44 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _words(self, words: list[str]) -> pa.Array:
-        """The ids of each word as bytes."""
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = words
-        # A first word is marked; a tab or line break begins a word of its own, without the space that other words have before them.
-        spelled = [w[1:] if w.startswith(FIRST) else w if w[:1] in BREAKS and w else " " + w for w in new]
-        self.known.update(zip(new, self._encode(spelled)))
-        return pa.array([self.known[w] for w in words], pa.binary())
+        self.known, self.ids, self.met_again = pa.array([], pa.string()), pa.array([], pa.binary()), np.zeros(0, bool)
+
+    def _encode(self, texts: list[str]) -> pa.Array:
+        """The ids of each text as bytes."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ends = np.cumsum([0, *map(len, found)])
+        ids = np.fromiter(itertools.chain.from_iterable(found), self.dtype, int(ends[-1]))
+        return pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer((ends * self.dtype.itemsize).astype(np.int32)), pa.py_buffer(ids)])
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these different words as bytes."""
+        place = pc.index_in(words, value_set=self.known)
+        new = words.filter(place.is_null())
+        # A marked word has no space before it; a tab or line break begins a word of its own, without the space that other words have before them.
+        spelled = [w[1:] if w.startswith(FIRST) else w if w[:1] in BREAKS and w else " " + w for w in new.to_pylist()]
+        at = place.fill_null(-1).to_numpy()
+        self.met_again[at[at >= 0]] = True
+        at = np.where(at < 0, len(self.known) + np.cumsum(at < 0) - 1, at)
+        self.known, self.ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.ids, self._encode(spelled)])
+        self.met_again = np.append(self.met_again, np.zeros(len(new), bool))
+        ids = self.ids.take(pa.array(at))
+        if len(self.known) > REMEMBERED:
+            stay = pa.array(self.met_again)
+            self.known, self.ids = self.known.filter(stay), self.ids.filter(stay)
+            self.met_again = np.zeros(len(self.known), bool)
+        return ids
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         whole = np.flatnonzero(pc.match_substring_regex(pa.array(texts, pa.string()), self.UNEVEN)).tolist()
-        out = dict(zip(whole, self._encode([texts[i] for i in whole])))
+        out = dict(zip(whole, self._encode([texts[i] for i in whole]).to_pylist()))
         even = [i for i in range(len(texts)) if i not in out]
         marked = pc.replace_substring_regex(pa.array([FIRST + texts[i] for i in even], pa.string()), rf"([{BREAKS}])", r" \1")
+        marked = pc.replace_substring_regex(marked, r"(\p{L})([.,]+)( |$)", rf"\1 {FIRST}\2\3")
         split = pc.split_pattern(marked, " ")
         words = split.flatten().dictionary_encode()
-        ids = self._words(words.dictionary.to_pylist()).take(words.indices)
+        ids = self._words(words.dictionary).take(words.indices)
         if len(ids):
             # The ids of all words lie end to end; a text's run from its first word to its last.
             places = np.frombuffer(ids.buffers()[1], np.int32)[split.offsets.to_numpy()].tolist()

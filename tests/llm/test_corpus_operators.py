@@ -50,6 +50,19 @@ def test_token_files(spark, documents, tokenizers, tmp_path):
     assert token_store.read_tokens(spark, str(tmp_path / "t")).filter(F.element_at("ids", -1) == 0).count() == len(TEXTS) + 1
 
 
+def test_words_are_encoded_once_whatever_mark_follows(tokenizers, monkeypatch):
+    encoder = token_store.Encoder(f"{tokenizers}/{token_store.TOKENIZER}")
+    plain = lambda text: np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, encoder.dtype).tobytes()
+    texts = ["We see, they see. All see", "see.. é, 1. a.b. it's."]
+    assert encoder(texts[:1]) == [plain(texts[0])]
+    assert sum("see" in word for word in encoder.known.to_pylist()) == 1
+    # Only words met again stay when there are too many.
+    monkeypatch.setattr(token_store, "REMEMBERED", 6)
+    for text in [texts[0], texts[1], texts[0]]:
+        assert encoder([text]) == [plain(text)]
+    assert len(encoder.known) <= 6
+
+
 def test_elias_fano_selects_every_number():
     for values in ([0], [0, 0, 0], [5, 5, 9, 1000, 10**12], np.cumsum(np.arange(3000) % 97)):
         coded, _ = token_store.EliasFano.read(memoryview(token_store.EliasFano.of(np.array(values)).to_bytes()), 0)
