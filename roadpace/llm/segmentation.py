@@ -23,6 +23,8 @@ from roadpace.llm.arrow_runs import in_small_batches, slices
 from roadpace.llm.shingles import mixed
 
 MODEL, SAMPLES = "piece_bpe_32k.model", 2
+#: Edges of the words that a worker remembers, in ten bytes each.
+MOST_EDGES = 8 << 20
 SPACE, END = "\N{LOWER ONE EIGHTH BLOCK}", "\0"
 ENCODED = "doc_id long, sample int, ids array<int>, log_probability double, inclusion double"
 
@@ -106,12 +108,10 @@ class Lattice:
     which piece an edge stands for.
     """
 
-    MOST_EDGES = 8 << 20
-
-    def __init__(self, pieces: Pieces):
-        self.pieces, self.begins = pieces, {}
-        self.upto, self.piece = np.empty(self.MOST_EDGES, np.float32), np.empty(self.MOST_EDGES, np.uint16 if pieces.missing < 1 << 16 else np.uint32)
-        self.first = np.empty(self.MOST_EDGES, np.int32)
+    def __init__(self, pieces: Pieces, most_edges: int = MOST_EDGES):
+        self.pieces, self.begins, self.most_edges = pieces, {}, most_edges
+        self.upto, self.piece = np.empty(most_edges, np.float32), np.empty(most_edges, np.uint16 if pieces.missing < 1 << 16 else np.uint32)
+        self.first = np.empty(most_edges, np.int32)
         self._clear()
 
     def _clear(self) -> None:
@@ -121,13 +121,12 @@ class Lattice:
     def add(self, words: list[str]) -> None:
         """Takes in different words; all others may be forgotten to make room."""
         new = [w for w in words if w not in self.begins]
-        room = lambda new: sum(map(len, new)) * 8 < self.MOST_EDGES - max(self.edges, self.places)
+        room = lambda new: sum(map(len, new)) * 8 < self.most_edges - max(self.edges, self.places)
         if not room(new):
             self._clear()
             new = words
             if not room(new):
-                self.MOST_EDGES = 10 * sum(map(len, new))
-                self.__init__(self.pieces)
+                self.__init__(self.pieces, 10 * sum(map(len, new)))
         for i in range(0, len(new), 5_000):
             self._build(new[i : i + 5_000])
 
@@ -366,9 +365,9 @@ def spellings(model: str) -> pa.Array:
 
 
 @functools.cache
-def shared_lattice(model: str) -> Lattice:
+def shared_lattice(model: str, most_edges: int = MOST_EDGES) -> Lattice:
     """One lattice for all tasks of a worker process, with the words that earlier tasks met."""
-    return Lattice(Pieces(model))
+    return Lattice(Pieces(model), most_edges)
 
 
 def spelled_texts(ids: pa.Array, model: str) -> pa.Array:
@@ -386,18 +385,19 @@ def spelled_texts(ids: pa.Array, model: str) -> pa.Array:
     return pc.if_else(ids.is_null(), pa.scalar(None, pa.string()), texts)
 
 
-def encode(documents: DataFrame, model: str, k: int = SAMPLES, seed: int = 0, decoded: bool = False) -> DataFrame:
+def encode(documents: DataFrame, model: str, k: int = SAMPLES, seed: int = 0, decoded: bool = False, most_edges: int = MOST_EDGES) -> DataFrame:
     """``k`` different segmentations of every text of ``documents`` (``doc_id``, ``text``), or all if there are fewer.
 
     Returns ``doc_id``, ``sample`` from 0 on, ``ids``, the segmentation's ``log_probability``, and ``inclusion``:
     its probability to be among the k drawn, given the threshold that the first one left out
     set.  Draws depend on ``seed``, ``doc_id`` and the text alone.  A null or empty text has one sample
     without ids.  If ``decoded``, the ``text`` that the ids spell follows, as :func:`decode` gives it, without handing them to Python again.
+    Fewer than ``most_edges`` take less memory and more time.
     """
     key: Column = F.xxhash64(F.lit(seed), F.col("doc_id"))
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = shared_lattice(model)
+        lattice = shared_lattice(model, most_edges)
         for batch in batches:
             for part in slices(batch, 1, 1 << 20):
                 doc_ids, texts = part.column(0), [t or "" for t in part.column(1).to_pylist()]

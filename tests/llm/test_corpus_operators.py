@@ -50,6 +50,12 @@ def test_token_files(spark, documents, tokenizers, tmp_path):
     assert token_store.read_tokens(spark, str(tmp_path / "t")).filter(F.element_at("ids", -1) == 0).count() == len(TEXTS) + 1
 
 
+def test_segmentations_do_not_depend_on_how_many_words_are_remembered(spark, documents, tokenizers):
+    model = f"{tokenizers}/{segmentation.MODEL}"
+    rows = lambda **limit: sorted((str(r.doc_id), r.sample, r.ids, r.log_probability) for r in segmentation.encode(documents, model, **limit).collect())
+    assert rows(most_edges=64) == rows()
+
+
 def test_words_are_encoded_once_whatever_mark_follows(tokenizers, monkeypatch):
     encoder = token_store.Encoder(f"{tokenizers}/{token_store.TOKENIZER}")
     plain = lambda text: np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, encoder.dtype).tobytes()
