@@ -23,6 +23,8 @@ CHARACTERS_PER_EDIT, MOST_EDITS, SHORTEST = 20, 5, 20
 PLAIN_CHARACTERS = 4000
 #: Frequent letters, by whose counts most unlike lines are told apart.
 LETTERS = "eainrts"
+#: From this length on, a segment that may have moved is known by most of it, from its first word on: the same words are then found wherever it is looked for.
+LONG_SEGMENT = 32
 #: Lines with so many exact copies are compared once, not once for each copy.
 MANY_COPIES = 100
 
@@ -43,11 +45,11 @@ def letter_counts(line: Column) -> Column:
     The bits are cut from a row of ones between zeros, so counts that differ by one differ in one bit.  An edit, or one more character at an end and one less at the other, thus
     changes at most two bits.
     """
-    def code(letter: str, place: int) -> Column:
-        count = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))) % 8
-        return F.call_function("shiftright", F.lit(0b11110000), count).bitwiseAND(15) * (1 << 4 * place)
+    def with_count(codes: Column, letter: Column) -> Column:
+        count = (F.octet_length(line) - F.octet_length(F.replace(line, letter, F.lit("")))) % 8
+        return codes * 16 + F.call_function("shiftright", F.lit(0b11110000), count).bitwiseAND(15)
 
-    return sum((code(letter, i) for i, letter in enumerate(LETTERS)), F.lit(0))
+    return F.aggregate(F.array(*map(F.lit, LETTERS)), F.lit(0), with_count)
 
 
 def with_segment_keys(lines: DataFrame) -> DataFrame:
@@ -57,6 +59,9 @@ def with_segment_keys(lines: DataFrame) -> DataFrame:
     segment from either end, there would be more edits than allowed.  Two lines that are near enough thus have a key in common that is a segment of
     the shorter one's own.  Longer lines look for it as well by the cut of the next shorter ones.
 
+    Of a long segment that may have moved, three quarters stand for it, from the first space on if that leaves enough.  Most places where it may be found then give
+    the same text, which is written once.
+
     ``traits`` is odd for a line's own segment, and its second bit tells whether the segment is counted from the end.  Three more bits hold the allowed edits, the others the
     letter counts of the line's beginning and end, as far as segments are counted from there.
     """
@@ -66,20 +71,28 @@ def with_segment_keys(lines: DataFrame) -> DataFrame:
     cut = lambda least, own: F.struct(least.alias("least"), size(least).alias("size"), allowed_edits(least).alias("edits"), F.lit(own).alias("own"))
     cuts = F.array(cut(least_length(length), 1), F.when(shorter < least_length(length), cut(shorter, 0)))
     lines = lines.select("id", "line", F.explode(cuts).alias("cut")).filter("cut is not null").select("id", "line", "cut.*")
-    beginning = F.substring("line", F.lit(1), F.col("size") * (F.floor(F.col("edits") / 2).cast("int") + 1))
-    end = F.expr("right(line, size * ((edits + 1) div 2))")
-    traits = (letter_counts(beginning).cast("long") * (1 << 4 * len(LETTERS)) + letter_counts(end)) * 32 + F.col("edits") * 4
-    # Four bytes for each character, so that a segment is found without reading what stands before it.
-    lines = lines.select("id", F.encode("line", "UTF-32").alias("line"), traits.alias("traits"), "least", (F.col("size") * 4).alias("size"), "edits", "own")
-
-    def key(i: int, from_end: bool, shift: int) -> Column:
-        start = F.octet_length("line") - F.col("size") * (i + 1) if from_end else F.col("size") * i
-        found = F.shiftright(F.xxhash64("least", F.lit(2 * i + from_end), F.col("line").substr(start + 4 * shift + 1, F.col("size"))), 16)
-        own = F.col("own") if shift == 0 else F.lit(0)
-        return F.when(F.col("edits") >= 2 * i + from_end, F.struct(found.alias("key"), (F.col("traits") + own + 2 * from_end).alias("traits")))
-
-    places = [(i, end, shift) for i in range(MOST_EDITS // 2 + 1) for end in (False, True) for shift in range(-i, i + 1)]
-    return lines.select("id", F.explode(F.array(*[key(*place) for place in places])).alias("found")).filter("found is not null").select("found.key", "id", "found.traits")
+    lines = lines.select("*", F.expr("substr(line, 1, size * (edits div 2 + 1))").alias("beginning"), F.expr("right(line, size * ((edits + 1) div 2))").alias("end"))
+    traits = (letter_counts(F.col("beginning")).cast("long") * (1 << 4 * len(LETTERS)) + letter_counts(F.col("end"))) * 32 + F.col("edits") * 4
+    # A row for each segment, then for each place: one short expression for all of them runs much faster than a long one for each.
+    lines = lines.select("id", "line", "least", "size", "edits", "own", traits.alias("traits"))
+    lines = lines.select("*", F.explode(F.sequence(F.lit(0), "edits")).alias("segment"))
+    lines = lines.withColumn("before", F.expr("int(segment div 2)")).withColumn("from_end", F.col("segment") % 2)
+    begin = F.when(F.col("from_end") == 1, F.length("line") - F.col("size") * (F.col("before") + 1)).otherwise(F.col("size") * F.col("before"))
+    around = F.col("line").substr(begin - F.col("before") + 1, F.col("size") + 2 * F.col("before"))
+    spare = F.when((F.col("before") > 0) & (F.col("size") >= LONG_SEGMENT), F.expr("int(size div 4)")).otherwise(0)
+    lines = lines.select("id", "least", "size", "own", "segment", "before", (F.col("traits") + 2 * F.col("from_end")).alias("traits"), around.alias("around"), spare.alias("spare"))
+    lines = lines.select("*", F.explode(F.sequence(-F.col("before"), F.col("before"))).alias("shift"))
+
+    first = F.col("shift") + F.col("before") + 1
+    lines = lines.withColumn("first", first).withColumn("space", F.call_function("locate", F.lit(" "), F.col("around"), first))
+    # The place before this one leads to the same space, unless it is one itself.
+    known = (F.col("space") >= F.col("first")) & (F.col("space") <= F.col("first") + F.col("spare") - 2) & (F.col("around").substr(F.col("first") - 1, F.lit(1)) != " ")
+    lines = lines.filter((F.col("shift") == -F.col("before")) | ~known)
+    start = F.when((F.col("space") >= F.col("first")) & (F.col("space") < F.col("first") + F.col("spare")), F.col("space")).otherwise(F.col("first"))
+    lines = lines.withColumn("start", start)
+    found = F.xxhash64("least", "segment", F.col("around").substr(F.col("start"), F.col("size") - F.col("spare")))
+    own = F.when((F.col("shift") <= 0) & (F.col("start") > F.col("before")), F.col("own")).otherwise(0)
+    return lines.select(F.shiftright(found, 16).alias("key"), "id", (F.col("traits") + own).alias("traits"))
 
 
 def is_own(traits: Column) -> Column:
@@ -157,12 +170,25 @@ def lines_of(documents: DataFrame) -> DataFrame:
     return lines.filter((F.length("line") >= SHORTEST) & F.col("line").rlike(WORD_CHARACTER))
 
 
+def may_have_id(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` with ``_met``, which is false only if ``doc_id`` is not in ``ids``.
+
+    A bitmap with eight bits for each id is small enough to be sent to all tasks, so that only the texts which are likely to be needed are shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(8 * ids.count() + 1)) + 1
+    bits = ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.col("_bits").substr(F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    met = F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+    return documents.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "_bucket", "left").withColumn("_met", met).drop("_bucket", "_bits")
+
+
 def near_lines(documents: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``: ids in ``lines``) whose texts are within the allowed edits."""
     pairs = reliable_checkpoint(pairs.distinct(), "line-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = reliable_checkpoint(lines.join(ids, "id").groupBy("id").agg(F.min(F.struct("doc_id", "n")).alias("first")).select("id", "first.*"), "lines-to-compare")
-    texts = lines_of(documents.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")).join(wanted, ["doc_id", "n"]).select("id", "line")
+    texts = lines_of(may_have_id(documents, wanted.select("doc_id").distinct()).filter("_met")).join(wanted, ["doc_id", "n"]).select("id", "line")
     texts = reliable_checkpoint(texts.dropDuplicates(["id"]), "line-texts")
     near = within_edits(F.col("line_a"), F.col("line_b"), allowed_edits(F.least(F.length("line_a"), F.length("line_b"))))
     return pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b").filter(near).select("a", "b")
@@ -205,7 +231,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     copied = lines.groupBy("id").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("copies")).filter("copies > 1")
     copied = reliable_checkpoint(copied, "copied-lines")
     many = reliable_checkpoint(copied.filter(F.col("copies") >= MANY_COPIES).select("id", "first"), "frequent-lines")
-    compared = every.join(many, "id", "left").filter(F.col("first").isNull() | (F.col("first") == F.struct("doc_id", "n")))
+    compared = every.join(F.broadcast(many), "id", "left").filter(F.col("first").isNull() | (F.col("first") == F.struct("doc_id", "n")))
     groups = line_groups(documents, lines, with_segment_keys(compared))
     groups = reliable_checkpoint(groups.join(copied.select("id"), "id", "full").select("id", F.coalesce("component", "id").alias("component")), "groups")
     members = reliable_checkpoint(lines.join(groups, "id").select("doc_id", "n", "component"), "group-members")
@@ -226,8 +252,10 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     lines = F.split("text", "\n")
     stays = bind(lines, lambda all_lines: F.array_join(F.transform(
         F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_gone"))), lambda n: F.get(all_lines, n)), "\n"))
-    left = documents.join(gone.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id") == F.col("_doc_id"), "left")
+    marked = may_have_id(documents, gone.select("doc_id"))
+    left = marked.filter("_met").join(gone.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id") == F.col("_doc_id"), "left")
     left = left.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(stays))
+    left = left.unionByName(marked.filter("not _met"), allowMissingColumns=True)
     if "n_chars" in given:
         left = left.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return left.select(*[F.col(f"`{c}`") for c in given], F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))

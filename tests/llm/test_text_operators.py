@@ -114,6 +114,20 @@ def test_lines_that_repeat_up_to_an_edit_go(spark):
     assert lines.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_moved_segments_of_long_lines_are_written_once(spark):
+    words = " ".join(f"word{i}" for i in range(60))
+    lines_given = spark.createDataFrame([(1, words), (2, words.replace(" ", "-"))], "id long, line string")
+    keys = {r["id"]: r["count"] for r in lines.with_segment_keys(lines_given).groupBy("id").count().collect()}
+    assert keys[2] >= 18 and keys[1] <= keys[2] * 3 / 4
+
+
+def test_few_other_documents_are_read_for_their_ids(spark):
+    docs = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"))
+    met = {r.doc_id for r in lines.may_have_id(docs, docs.filter("doc_id % 10 = 3")).filter("_met").collect()}
+    assert met >= set(range(3, 20_000, 10)) and len(met) < 5000
+    assert lines.may_have_id(docs, docs.limit(0)).filter("not _met").count() == 20_000
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     got = language.document_languages(spark, f"{data_dir}/sf0.01").join(docs.select("doc_id", "lang"), "doc_id").filter("held_out and lang is not null").collect()
